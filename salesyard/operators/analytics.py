@@ -185,17 +185,18 @@ def revenue_by_product_name(fact: DataFrame, products: Keyed) -> DataFrame:
     return per_key.groupBy("product_name").agg(F.sum("s").cast("long").alias("total_revenue"))
 
 
-_TOP_ORDER = [F.desc_nulls_last("total_revenue"), F.asc_nulls_first("product_name")]
+def _top_order() -> list[Column]:
+    return [F.desc_nulls_last("total_revenue"), F.asc_nulls_first("product_name")]
 
 
 def top_products(fact: DataFrame, products: Keyed, n: int = 5) -> DataFrame:
     """The ``n`` product names with the highest revenue; ties by name, NULL first."""
-    return top_n(revenue_by_product_name(fact, products), _TOP_ORDER, n)
+    return top_n(revenue_by_product_name(fact, products), _top_order(), n)
 
 
 def ranked_products(fact: DataFrame, products: Keyed, n: int = 5) -> DataFrame:
     """:func:`top_products` with a gapless rank column."""
-    return rank_top_n(revenue_by_product_name(fact, products), _TOP_ORDER, n, "rank_products")
+    return rank_top_n(revenue_by_product_name(fact, products), _top_order(), n, "rank_products")
 
 
 def least_active_customers(fact: DataFrame, customers: Keyed, n: int = 3) -> DataFrame:
