@@ -12,14 +12,20 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesyard.operators import analytics, reports
-from salesyard.operators import cleanse
-from salesyard.operators.gold import Star
-from salesyard.plans.warehouse import star_from_bronze
-from salesyard.sources.bronze import read_bronze
+from salesyard.operators import analytics, cleanse, quality, reports
+from salesyard.operators.gold import Star, customers_enriched, products_enriched
+from salesyard.plans import loads, quality_run, upsert
+from salesyard.plans.storage import root_for
+from salesyard.plans.warehouse import silver_from_bronze, star_from_bronze
+from salesyard.sources.bronze import BRONZE_TABLES, read_bronze, read_bronze_tables, table_path
+from salesyard.sources.extracts import classify_lines, quarantine, typed_rows
+from salesyard.streaming import sales_stream
 
 AS_OF = _dt.date(2024, 1, 1)
 
+# The raw inputs of the warehouse: six bronze tables and the newer extract drop.
+RAW_TABLES = [*BRONZE_TABLES, "extract_lines"]
+
 
 def _star(spark: SparkSession, base_dir: str, as_written: bool = False) -> Star:
     return star_from_bronze(spark, base_dir, AS_OF, as_written=as_written)
@@ -197,3 +203,176 @@ def product_cost_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.customer_segments(_star(spark, base_dir).fact)
+
+
+# ------------------------------------------------------------ quality checks
+
+
+def _bronze(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return read_bronze_tables(spark, base_dir)
+
+
+def _silver(spark: SparkSession, base_dir: str):
+    return silver_from_bronze(_bronze(spark, base_dir), AS_OF)
+
+
+def check_customer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_customer_ids(read_bronze(spark, base_dir, "crm_cust_info"))
+
+
+def check_product_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_product_ids(read_bronze(spark, base_dir, "crm_prd_info"))
+
+
+def check_name_whitespace(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_name_whitespace(_bronze(spark, base_dir))
+
+
+def check_sales_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_sales_nulls(read_bronze(spark, base_dir, "crm_sales_details"))
+
+
+def check_product_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_product_dates(read_bronze(spark, base_dir, "crm_prd_info"))
+
+
+def check_int_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_int_dates(read_bronze(spark, base_dir, "crm_sales_details"))
+
+
+def check_future_birthdates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_future_birthdates(read_bronze(spark, base_dir, "erp_cust_az12"), AS_OF)
+
+
+def check_amount_rule(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_amount_rule(read_bronze(spark, base_dir, "crm_sales_details"))
+
+
+def check_sales_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    silver = _silver(spark, base_dir)
+    return quality.check_sales_orphans(read_bronze(spark, base_dir, "crm_sales_details"),
+                                       silver.products, silver.customers)
+
+
+def check_erp_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    silver = _silver(spark, base_dir)
+    return quality.check_erp_orphans(read_bronze(spark, base_dir, "crm_cust_info"),
+                                     silver.demographics, silver.locations)
+
+
+def check_join_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    silver = _silver(spark, base_dir)
+    return quality.check_join_fanout(
+        customers_enriched(silver.customers, silver.demographics, silver.locations),
+        products_enriched(silver.products, silver.categories))
+
+
+def gender_source_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    silver = _silver(spark, base_dir)
+    return quality.gender_source_agreement(silver.customers, silver.demographics)
+
+
+def check_star_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_star_integrity(_star(spark, base_dir).fact)
+
+
+def check_value_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_value_ranges(read_bronze(spark, base_dir, "crm_prd_info"),
+                                      read_bronze(spark, base_dir, "crm_sales_details"))
+
+
+def value_domains(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.value_domains(_bronze(spark, base_dir))
+
+
+def length_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.length_profile(_bronze(spark, base_dir))
+
+
+def check_text_widths(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_text_widths(_bronze(spark, base_dir))
+
+
+def quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = root_for(spark, base_dir, "quality")
+    return quality_run.quality_summary(spark, _bronze(spark, base_dir), root, AS_OF)
+
+
+# ------------------------------------------------------------------ profiling
+
+
+def _raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The warehouse inputs exactly as stored (types as read, no projection)."""
+    return {name: spark.read.parquet(table_path(base_dir, name)) for name in RAW_TABLES}
+
+
+def profile_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.profile_tables(_raw_tables(spark, base_dir))
+
+
+def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.profile_columns(_raw_tables(spark, base_dir))
+
+
+# ------------------------------------------------------------ extract loading
+
+
+def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(base_dir, "extract_lines")).select("extract", "line_no", "line")
+
+
+def parse_sales_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    return typed_rows(classify_lines(_lines(spark, base_dir)), "crm_sales_details")
+
+
+def parse_customer_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    return typed_rows(classify_lines(_lines(spark, base_dir)), "crm_cust_info")
+
+
+def quarantine_extract_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quarantine(classify_lines(_lines(spark, base_dir)))
+
+
+def load_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = root_for(spark, base_dir, "warehouse")
+    return loads.load_bronze(spark, _lines(spark, base_dir), root)
+
+
+def load_silver(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = root_for(spark, base_dir, "warehouse")
+    summary, _ = loads.load_silver(spark, _bronze(spark, base_dir), root, AS_OF)
+    return summary
+
+
+def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = root_for(spark, base_dir, "warehouse")
+    return loads.refresh_warehouse(spark, _bronze(spark, base_dir), root, AS_OF)
+
+
+def upsert_silver_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merges bronze customers, then the newer customer extract, into the stored table."""
+    target = root_for(spark, base_dir, "upsert") + "/silver_customers"
+    bronze = read_bronze(spark, base_dir, "crm_cust_info")
+    extract = parse_customer_extract(spark, base_dir).drop("extract", "line_no")
+    upsert.merge_customers(spark, bronze, target)
+    upsert.merge_customers(spark, extract, target)
+    return upsert.read_customers(spark, target)
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def stream_sales_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the ingestion stream over the extract lines until caught up; returns all landed lines."""
+    root = root_for(spark, base_dir, "stream-lines")
+    sales_stream.ingest_sales_lines(spark, base_dir, f"{root}/out", f"{root}/checkpoint",
+                                    file_glob="extract_lines.parquet")
+    return sales_stream.read_ingested(spark, f"{root}/out")
+
+
+def streaming_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the monthly-totals stream until caught up; returns the current totals."""
+    root = root_for(spark, base_dir, "stream-monthly")
+    sales_stream.run_monthly_sales(spark, base_dir, f"{root}/out", f"{root}/checkpoint",
+                                   file_glob="extract_lines.parquet")
+    return sales_stream.read_monthly_sales(spark, f"{root}/out")
