@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from salesyard.sources.bronze import BRONZE_SCHEMAS, EXTRACT_PREFIXES, TEXT_WIDTH
 
-_INT_RE = r"^[+-]?[0-9]+$"
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT_RE = r"^[+-]?[0-9]+\z"
+_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _table_of(path: Column) -> Column:
