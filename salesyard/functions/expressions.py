@@ -100,13 +100,18 @@ def parse_int_date(column) -> Column:
     """A ``yyyyMMdd`` integer as a date.
 
     NULL when the value is NULL, not positive, not exactly eight digits, or
-    names no real day (``20130231``).
+    names no real day (``20130231``).  Pure integer arithmetic: the digits are
+    split with division and checked against the month's last day, so no text
+    is formatted or parsed per row.
     """
     c = _c(column)
-    return F.when(
-        c.between(10_000_000, 99_999_999),
-        F.try_to_date(c.cast("string"), "yyyyMMdd"),
-    )
+    year = F.floor(c / 10_000).cast("int")
+    month = (F.floor(c / 100) % 100).cast("int")
+    day = (c % 100).cast("int")
+    first = F.make_date(year, month, F.lit(1))
+    plausible = c.between(10_000_000, 99_999_999) & month.between(1, 12) & day.between(1, 31)
+    # Nested so that the month's first day is only built from a valid month.
+    return F.when(plausible, F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, day - 1)))
 
 
 def null_after(column, as_of) -> Column:

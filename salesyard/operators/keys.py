@@ -57,8 +57,8 @@ def _range_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
 
 
 def add_surrogate_key(df: DataFrame, order: Sequence[str], name: str,
-                      rows_per_range: int = 1_000_000, sample_per_range: int = 64,
-                      seed: int = 7) -> Keyed:
+                      rows_per_range: int = 1_000_000, max_ranges: int = 4096,
+                      sample_per_range: int = 64, seed: int = 7) -> Keyed:
     """Numbers the rows of ``df`` 1..n by ``order`` ascending, NULLs first.
 
     ``order`` should make rows unique (add tie-breaking columns); rows equal

@@ -16,7 +16,7 @@ from salesyard.operators import analytics, cleanse, quality, reports
 from salesyard.operators.gold import Star, customers_enriched, products_enriched
 from salesyard.plans import loads, quality_run, upsert
 from salesyard.plans.storage import root_for
-from salesyard.plans.warehouse import silver_from_bronze, star_from_bronze
+from salesyard.plans.warehouse import session_star, silver_from_bronze
 from salesyard.sources.bronze import BRONZE_TABLES, read_bronze, read_bronze_tables, table_path
 from salesyard.sources.extracts import classify_lines, quarantine, typed_rows
 from salesyard.streaming import sales_stream
@@ -28,7 +28,7 @@ RAW_TABLES = [*BRONZE_TABLES, "extract_lines"]
 
 
 def _star(spark: SparkSession, base_dir: str, as_written: bool = False) -> Star:
-    return star_from_bronze(spark, base_dir, AS_OF, as_written=as_written)
+    return session_star(spark, base_dir, AS_OF, as_written=as_written)
 
 
 # --------------------------------------------------------------------- silver

@@ -61,6 +61,23 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def file_signature(spark: SparkSession, paths: list[str]) -> tuple:
+    """Name, size and modification time of every file under ``paths`` (one listing each)."""
+    out = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            out.append((path, None))
+            continue
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        out.append((path, tuple(sorted(entries))))
+    return tuple(out)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

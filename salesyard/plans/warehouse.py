@@ -1,9 +1,16 @@
 """Assembling the layers: bronze tables -> silver tables -> gold star.
 
 These builders return lazy DataFrames (the dimensions run their small
-numbering jobs eagerly).  The refresh job in :mod:`salesyard.plans.refresh`
+numbering jobs eagerly).  The refresh job in :mod:`salesyard.plans.loads`
 stores each layer; ad-hoc queries may also build the star straight from
 bronze, in which case Catalyst prunes every column the query does not use.
+
+:func:`session_star` keeps the numbered dimensions of one input snapshot
+cached for the life of the Spark application, the way a warehouse keeps its
+gold tables: every query over the same, unchanged bronze files reuses them
+instead of renumbering both dimensions, while the fact stays a lazy plan
+over the bronze order lines, read afresh by each query.  A change to any input file (size or
+modification time) makes the next query build and cache the star afresh.
 """
 
 from __future__ import annotations
@@ -11,11 +18,13 @@ from __future__ import annotations
 import datetime as _dt
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from salesyard.operators import cleanse
 from salesyard.operators.gold import Star, dim_customers, dim_products, fact_sales
-from salesyard.sources.bronze import read_bronze
+from salesyard.plans.storage import file_signature
+from salesyard.sources.bronze import BRONZE_TABLES, read_bronze, table_path
 
 DEFAULT_AS_OF = _dt.date(2024, 1, 1)
 
@@ -51,9 +60,7 @@ def silver_from_bronze(bronze: dict[str, DataFrame], as_of=DEFAULT_AS_OF, loaded
 def read_silver_inputs(spark: SparkSession, bronze_dir: str, as_of=DEFAULT_AS_OF,
                        as_written: bool = False) -> Silver:
     """Silver tables computed from the bronze Parquet tables under ``bronze_dir``."""
-    names = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
-             "erp_loc_a101", "erp_px_cat_g1v2"]
-    bronze = {n: read_bronze(spark, bronze_dir, n) for n in names}
+    bronze = {n: read_bronze(spark, bronze_dir, n) for n in BRONZE_TABLES}
     return silver_from_bronze(bronze, as_of, as_written=as_written)
 
 
@@ -67,3 +74,36 @@ def star_from_silver(silver: Silver) -> Star:
 def star_from_bronze(spark: SparkSession, bronze_dir: str, as_of=DEFAULT_AS_OF,
                      as_written: bool = False) -> Star:
     return star_from_silver(read_silver_inputs(spark, bronze_dir, as_of, as_written))
+
+
+# Stars kept per application, input folder and options; few, as each pins cached dimensions.
+_SESSION_STARS: dict[tuple, tuple[tuple, Star]] = {}
+_MAX_SESSION_STARS = 4
+
+
+def _release(star: Star) -> None:
+    star.customers.df.unpersist()
+    star.products.df.unpersist()
+
+
+def session_star(spark: SparkSession, bronze_dir: str, as_of=DEFAULT_AS_OF, as_written: bool = False) -> Star:
+    """The star over ``bronze_dir`` with its dimensions cached for this application.
+
+    The dimensions are persisted in memory and on disk; a lost executor's
+    blocks are recomputed from the plan.  The fact stays a lazy plan, so each
+    query still prunes it to its own columns and pushes its filters down.
+    """
+    key = (spark.sparkContext.applicationId, bronze_dir.rstrip("/"), as_of, as_written)
+    signature = file_signature(spark, [table_path(bronze_dir, n) for n in BRONZE_TABLES])
+    held = _SESSION_STARS.get(key)
+    if held is not None and held[0] == signature:
+        return held[1]
+    if held is not None:
+        _release(_SESSION_STARS.pop(key)[1])
+    star = star_from_bronze(spark, bronze_dir, as_of, as_written)
+    star.customers.df.persist(StorageLevel.MEMORY_AND_DISK)
+    star.products.df.persist(StorageLevel.MEMORY_AND_DISK)
+    while len(_SESSION_STARS) >= _MAX_SESSION_STARS:
+        _release(_SESSION_STARS.pop(next(iter(_SESSION_STARS)))[1])
+    _SESSION_STARS[key] = (signature, star)
+    return star

@@ -69,7 +69,7 @@ def read_bronze(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     runs on the driver and only referenced columns are read.
     """
     schema = BRONZE_SCHEMAS[name]
-    return conform(spark.read.parquet(table_path(base_dir, name)), schema)
+    return conform(spark.read.schema(schema).parquet(table_path(base_dir, name)), schema)
 
 
 def read_bronze_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

@@ -38,6 +38,15 @@ def test_dense_keys_across_many_ranges_equal_global_numbering(spark):
     assert sorted(got.values()) == list(range(1, 3001))
 
 
+def test_dense_keys_with_capped_range_count_equal_global_numbering(spark):
+    df = _people(spark, 1200)
+    order = ["a", "b", "c", "id"]
+    keyed = add_surrogate_key(df, order, "k", rows_per_range=10, max_ranges=5, sample_per_range=16)
+    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    expected = {r["id"]: r["k"] for r in df.withColumn("k", F.row_number().over(w)).collect()}
+    assert {r["id"]: r["k"] for r in keyed.df.collect()} == expected
+
+
 def test_dense_keys_do_not_depend_on_partitioning(spark):
     df = _people(spark, 1000)
     a = {r["id"]: r["k"] for r in add_surrogate_key(df.repartition(7), ["c", "b", "id"], "k", 50).df.collect()}
