@@ -93,7 +93,13 @@ def sales_measures(fact: DataFrame) -> DataFrame:
                     F.count_distinct("customer_key").alias("customers_placed_orders"))
 
 
-def approx_sales_measures(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+# Relative standard deviation of the HyperLogLog++ distinct counts: 8,192
+# registers per sketch, a standard error near 1.2%, so an estimate within 5% of
+# the exact count is a better than four-sigma event.
+APPROX_RSD = 0.015
+
+
+def approx_sales_measures(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """:func:`sales_measures` with HyperLogLog++ distinct counts (relative error ``rsd``).
 
     Each distinct count is a fixed-size sketch merged map-side, so the cost no
@@ -225,7 +231,7 @@ def sales_by_year(fact: DataFrame) -> DataFrame:
             .orderBy("order_year"))
 
 
-def approx_sales_by_year(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_sales_by_year(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """:func:`sales_by_year` with a HyperLogLog++ estimate of buying customers."""
     return (_dated(fact).groupBy(F.year("order_date").alias("order_year"))
             .agg(F.sum("sales_amount").cast("long").alias("total_sales"),
