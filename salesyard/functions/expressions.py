@@ -114,12 +114,17 @@ def parse_int_date(column) -> Column:
     return F.when(plausible, F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, day - 1)))
 
 
-def null_after(column, as_of) -> Column:
-    """Keeps a date on or before ``as_of``; later dates become NULL."""
+def null_future_dates(column, as_of) -> Column:
+    """Keeps a date on or before ``as_of``; later dates become NULL (no lower bound)."""
     c = _c(column)
     return F.when(c <= lit_date(as_of), c)
 
 
+def fill_default(column, value) -> Column:
+    """The column, or ``value`` where it is NULL; other values (negatives too) are kept."""
+    return F.coalesce(_c(column), F.lit(value))
+
+
 # ---------------------------------------------------------------------- text
 
 

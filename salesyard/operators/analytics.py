@@ -12,24 +12,24 @@ import datetime as _dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesyard.functions.expressions import (
-    COST_BAND_DEFAULT, COST_BANDS, band, full_name, int_avg, lit_date, month_diff,
-    percent_of, spend_segment, year_diff,
+    COST_BAND_DEFAULT, COST_BANDS, band, full_name, int_avg, lit_date, month_diff, spend_segment, year_diff,
 )
-from salesyard.operators.joins import lookup_left
+from salesyard.operators.cleanse import drop_null_rows
+from salesyard.operators.gold import star_join
 from salesyard.operators.keys import Keyed
 from salesyard.operators.windows import (
-    compare_to_average, compare_to_previous, rank_top_n, running_int_average, running_total, top_n,
+    compare_to_average, compare_to_previous, rank_top_n, running_average, running_total, share_of_total, top_n,
 )
 
 DEFAULT_AS_OF = _dt.date(2024, 1, 1)
 
 
 def _dated(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("order_date").isNotNull())
+    return drop_null_rows(fact, ["order_date"])
 
 
 def combine_single_rows(frames: Sequence[DataFrame]) -> DataFrame:
@@ -45,9 +45,7 @@ def combine_single_rows(frames: Sequence[DataFrame]) -> DataFrame:
 def _by_key_then_dim(fact: DataFrame, dim: Keyed, key: str, measures: Sequence[Column],
                      attrs: Sequence[str]) -> DataFrame:
     """Aggregates the fact per surrogate key, then attaches dimension attributes."""
-    per_key = fact.groupBy(key).agg(*measures)
-    d = dim.df.select(key, *attrs)
-    return lookup_left(per_key, d, key, key, dim_rows=dim.rows)
+    return star_join(fact.groupBy(key).agg(*measures), dim, key, attrs)
 
 
 # ----------------------------------------------------------------- exploration
@@ -212,9 +210,8 @@ def least_active_customers(fact: DataFrame, customers: Keyed, n: int = 3) -> Dat
     ties go to the smaller key, NULL first.
     """
     per_key = fact.groupBy("customer_key").agg(F.count_distinct("order_number").alias("total_orders"))
-    d = customers.df.select("customer_key", "first_name", "last_name")
     best = top_n(per_key, [F.asc("total_orders"), F.asc_nulls_first("customer_key")], n)
-    named = lookup_left(best, d, "customer_key", "customer_key", dim_rows=customers.rows)
+    named = star_join(best, customers, "customer_key", ["first_name", "last_name"])
     return named.select("customer_key", "first_name", "last_name", "total_orders") \
         .orderBy(F.asc("total_orders"), F.asc_nulls_first("customer_key"))
 
@@ -257,7 +254,7 @@ def monthly_running_price(fact: DataFrame) -> DataFrame:
     """Monthly truncated mean price and the cumulative truncated mean of those means."""
     monthly = (_dated(fact).groupBy(F.trunc("order_date", "month").alias("month"))
                .agg(int_avg("price").alias("avg_price")))
-    return running_int_average(monthly, "avg_price", "month", "moving_average") \
+    return running_average(monthly, "avg_price", "month", "moving_average") \
         .select("month", "avg_price", "moving_average").orderBy("month")
 
 
@@ -265,8 +262,7 @@ def product_yearly_performance(fact: DataFrame, products: Keyed) -> DataFrame:
     """Each product name's yearly sales against its own mean year and previous year with sales."""
     dated = _dated(fact).withColumn("order_year", F.year("order_date"))
     per_key = dated.groupBy("order_year", "product_key").agg(F.sum("sales_amount").alias("s"))
-    d = products.df.select("product_key", "product_name")
-    named = lookup_left(per_key, d, "product_key", "product_key", dim_rows=products.rows)
+    named = star_join(per_key, products, "product_key", ["product_name"])
     yearly = named.groupBy("order_year", "product_name").agg(F.sum("s").cast("long").alias("current_sales"))
     with_avg = compare_to_average(yearly, ["product_name"], "current_sales", "avg_sales_year", "difference_avg")
     with_prev = compare_to_previous(with_avg, ["product_name"], "order_year", "current_sales",
@@ -280,8 +276,7 @@ def category_share(fact: DataFrame, products: Keyed) -> DataFrame:
     """Each category's revenue and percentage of all revenue, to two places."""
     per_cat = revenue_by_category(fact, products).select(
         F.col("category").alias("prod_category"), F.col("total_revenue").alias("total_sales"))
-    grand = F.sum("total_sales").over(Window.partitionBy())
-    return per_cat.withColumn("percent_contribution", percent_of(F.col("total_sales"), grand)) \
+    return share_of_total(per_cat, "total_sales", "percent_contribution") \
         .orderBy(F.desc_nulls_last("percent_contribution"), F.asc_nulls_first("prod_category"))
 
 

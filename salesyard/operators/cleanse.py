@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesyard.functions.expressions import (
-    decode_codes, int_div, normalize_gender, null_after, parse_int_date, remove_separator,
+    decode_codes, fill_default, int_div, normalize_gender, null_future_dates, parse_int_date, remove_separator,
     split_category_id, split_product_number, strip_key_prefix, strip_line_breaks, trim_spaces,
 )
 from salesyard.operators.windows import close_validity, latest_per_key
@@ -28,6 +28,30 @@ PRODUCT_LINE = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"
 DEFAULT_AS_OF = _dt.date(2024, 1, 1)
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Projects the source columns named in ``mapping`` under their new names, in its order."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def drop_null_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows where every listed column is present (the filter reaches the Parquet scan)."""
+    cond = None
+    for c in columns:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def trim_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Leading and trailing spaces removed from the listed text columns, others untouched."""
+    wanted = set(columns)
+    return df.select(*[trim_spaces(c).alias(c) if c in wanted else F.col(c) for c in df.columns])
+
+
+def current_versions(df: DataFrame, end_column: str) -> DataFrame:
+    """Versions still open: those whose end date is NULL."""
+    return df.where(F.col(end_column).isNull())
+
+
 def load_stamp(loaded_at=None) -> Column:
     """The load time as ``TIMESTAMP_NTZ``; one value for a whole run."""
     if loaded_at is None:
@@ -35,6 +59,11 @@ def load_stamp(loaded_at=None) -> Column:
     return F.lit(loaded_at).cast("timestamp_ntz").alias("dwh_create_date")
 
 
+def stamp_load_time(df: DataFrame, loaded_at=None) -> DataFrame:
+    """Appends the ``dwh_create_date`` load stamp to every row."""
+    return df.select("*", load_stamp(loaded_at))
+
+
 def silver_customers(df: DataFrame, loaded_at=None) -> DataFrame:
     """Latest version per ``cst_id``, names trimmed, codes decoded.
 
@@ -42,7 +71,7 @@ def silver_customers(df: DataFrame, loaded_at=None) -> DataFrame:
     dates lose); ties go to the smallest remaining columns, NULLs first.
     """
     latest = latest_per_key(
-        df.where(F.col("cst_id").isNotNull()), ["cst_id"], ["cst_create_date"],
+        drop_null_rows(df, ["cst_id"]), ["cst_id"], ["cst_create_date"],
         ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"])
     return latest.select(
         "cst_id", "cst_key",
@@ -66,7 +95,7 @@ def silver_products(df: DataFrame, loaded_at=None) -> DataFrame:
         split_category_id("prd_key").alias("cat_id"),
         split_product_number("prd_key").alias("prd_key"),
         "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
+        fill_default("prd_cost", 0).alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINE, trim_left=True).alias("prd_line"),
         start.alias("prd_start_dt"))
     closed = close_validity(staged, ["_raw_key"], "prd_start_dt", ["prd_id"], "prd_end_dt")
@@ -118,7 +147,7 @@ def silver_demographics(df: DataFrame, as_of=DEFAULT_AS_OF, loaded_at=None,
     """Strips the ``NAS`` key prefix, nulls birth dates after ``as_of``, normalizes gender."""
     return df.select(
         strip_key_prefix("cid").alias("cid"),
-        null_after("bdate", as_of).alias("bdate"),
+        null_future_dates("bdate", as_of).alias("bdate"),
         normalize_gender("gen", as_written=as_written).alias("gen"),
         load_stamp(loaded_at))
 
@@ -135,7 +164,7 @@ def silver_locations(df: DataFrame, loaded_at=None) -> DataFrame:
 def silver_categories(df: DataFrame, loaded_at=None) -> DataFrame:
     """Cleans the maintenance flag, then keeps each distinct row once."""
     cleaned = df.select("id", "cat", "subcat", strip_line_breaks("maintenance").alias("maintenance"))
-    return cleaned.distinct().select("*", load_stamp(loaded_at))
+    return stamp_load_time(cleaned.distinct(), loaded_at)
 
 
 SILVER_BUILDERS = {

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesyard.functions.expressions import prefer_source
+from salesyard.operators.cleanse import current_versions, rename_columns
 from salesyard.operators.joins import enrich, lookup_left
 from salesyard.operators.keys import Keyed, add_surrogate_key
 
@@ -24,6 +25,13 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
                 "due_date", "sales_amount", "quantity", "price"]
 
 
+# Silver product columns and their business names in the dimension.
+PRODUCT_NAMES = {"prd_id": "product_id", "prd_key": "product_number", "prd_nm": "product_name",
+                 "cat_id": "category_id", "cat": "category", "subcat": "subcategory",
+                 "maintenance": "maintenance", "prd_cost": "cost", "prd_line": "product_line",
+                 "prd_start_dt": "start_date"}
+
+
 def customers_enriched(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Silver customers with ERP birth date, country and reconciled gender, before numbering.
 
@@ -57,19 +65,8 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 def products_enriched(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with category attributes, before numbering."""
     cats = categories.select(F.col("id").alias("_cid"), "cat", "subcat", "maintenance")
-    current = products.where(F.col("prd_end_dt").isNull())
-    joined = lookup_left(current, cats, "cat_id", "_cid", dim_rows=cats.count())
-    return joined.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        F.col("maintenance"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"))
+    joined = lookup_left(current_versions(products, "prd_end_dt"), cats, "cat_id", "_cid", dim_rows=cats.count())
+    return rename_columns(joined, PRODUCT_NAMES)
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> Keyed:
@@ -81,6 +78,25 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Keyed:
     return Keyed(keyed.df.select(*PRODUCT_COLUMNS), keyed.rows)
 
 
+def lookup_surrogate_keys(df: DataFrame, dim: Keyed, natural_key: str, dim_natural_key: str,
+                          surrogate_key: str) -> DataFrame:
+    """Adds the dimension's surrogate key for each row's natural key; no match gives NULL.
+
+    The natural key column stays; a natural key on k dimension rows yields k rows.
+    """
+    keys = dim.df.select(dim_natural_key, surrogate_key)
+    return lookup_left(df, keys, natural_key, dim_natural_key, dim_rows=dim.rows)
+
+
+def star_join(df: DataFrame, dim: Keyed, key: str, attributes: list[str] | tuple[str, ...]) -> DataFrame:
+    """Attaches dimension attributes by surrogate key; unmatched rows get NULLs.
+
+    Meant for rows already aggregated per key, so the join sees one row per
+    key rather than one per order line.
+    """
+    return lookup_left(df, dim.df.select(key, *attributes), key, key, dim_rows=dim.rows)
+
+
 def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame:
     """Every silver order line with both surrogate keys, three dates and three measures.
 
@@ -89,10 +105,8 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame
     """
     lines = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
                          "sls_due_dt", "sls_sales", "sls_quantity", "sls_price")
-    prod = products.df.select(F.col("product_number"), F.col("product_key"))
-    cust = customers.df.select(F.col("customer_id"), F.col("customer_key"))
-    with_prod = lookup_left(lines, prod, "sls_prd_key", "product_number", dim_rows=products.rows)
-    with_both = lookup_left(with_prod, cust, "sls_cust_id", "customer_id", dim_rows=customers.rows)
+    with_prod = lookup_surrogate_keys(lines, products, "sls_prd_key", "product_number", "product_key")
+    with_both = lookup_surrogate_keys(with_prod, customers, "sls_cust_id", "customer_id", "customer_key")
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
         F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),

@@ -13,7 +13,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesyard.functions.expressions import lit_date, parse_int_date, prefer_source
@@ -33,18 +33,78 @@ def _melt(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(cells)).select(F.lit(table).alias("table_name"), "column_name", "value")
 
 
-def check_key_counts(df: DataFrame, key: str) -> DataFrame:
-    """Keys that repeat, and the NULL key whatever its count, with row counts."""
+def check_primary_key(df: DataFrame, key: str) -> DataFrame:
+    """Keys that repeat, and the NULL key whatever its count, with row counts.
+
+    A grouped count (combined map-side) followed by a filter on the groups.
+    """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
     return counts.where((F.col("row_count") > 1) | F.col(key).isNull())
 
 
 def check_customer_ids(customers: DataFrame) -> DataFrame:
-    return check_key_counts(customers, "cst_id").select("cst_id", "row_count")
+    return check_primary_key(customers, "cst_id").select("cst_id", "row_count")
 
 
 def check_product_ids(products: DataFrame) -> DataFrame:
-    return check_key_counts(products, "prd_id").select("prd_id", "row_count")
+    return check_primary_key(products, "prd_id").select("prd_id", "row_count")
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    return reduce(lambda a, b: a | b, conditions)
+
+
+def check_whitespace(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows where any listed text column differs from its space-trimmed form."""
+    return df.where(_any([F.col(c) != F.trim(F.col(c)) for c in columns]))
+
+
+def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows with any listed column NULL."""
+    return df.where(_any([F.col(c).isNull() for c in columns]))
+
+
+def check_range(df: DataFrame, columns: Sequence[str], minimum, inclusive: bool = True,
+                allow_null: bool = False) -> DataFrame:
+    """Rows where any listed column is below ``minimum`` (or at it when not
+    ``inclusive``), or NULL unless ``allow_null``."""
+    def bad(c):
+        low = F.col(c) < minimum if inclusive else F.col(c) <= minimum
+        return low if allow_null else low | F.col(c).isNull()
+    return df.where(_any([bad(c) for c in columns]))
+
+
+def check_date_order(df: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows that end before they start (both dates present)."""
+    return df.where(F.col(end) < F.col(start))
+
+
+def check_int_date(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose non-NULL ``yyyyMMdd`` integer names no calendar day."""
+    return df.where(F.col(column).isNotNull() & parse_int_date(F.col(column)).isNull())
+
+
+def check_future_dates(df: DataFrame, column: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rows whose date lies after ``as_of``."""
+    return df.where(F.col(column) > lit_date(as_of))
+
+
+def check_foreign_key(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
+    """Child rows whose non-NULL key matches no parent row (a left anti join)."""
+    return anti_join(child, parent, child_key, parent_key)
+
+
+def value_domain(df: DataFrame, column: str) -> DataFrame:
+    """Distinct values of one column (NULL included) with their row counts."""
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def source_agreement(df: DataFrame, primary: str, fallback: str, chosen: str = "chosen",
+                     count_name: str = "rows") -> DataFrame:
+    """Distinct (primary, fallback) pairs, the value the fallback rule keeps, and row counts."""
+    pairs = df.groupBy(primary, fallback).agg(F.count(F.lit(1)).alias(count_name))
+    return pairs.select(primary, fallback, prefer_source(F.col(primary), F.col(fallback)).alias(chosen),
+                        count_name)
 
 
 # Text columns checked for stray outer spaces, by bronze table.
@@ -77,7 +137,7 @@ def check_sales_nulls(sales: DataFrame) -> DataFrame:
 
 def check_product_dates(products: DataFrame) -> DataFrame:
     """Raw product versions that end before they start (both dates present)."""
-    return products.where(F.col("prd_end_dt") < F.col("prd_start_dt"))
+    return check_date_order(products, "prd_start_dt", "prd_end_dt")
 
 
 INT_DATE_COLUMNS = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
@@ -94,7 +154,7 @@ def check_int_dates(sales: DataFrame, columns: Sequence[str] = INT_DATE_COLUMNS)
 
 def check_future_birthdates(demographics: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Raw ERP rows whose birth date lies after ``as_of``."""
-    return demographics.where(F.col("bdate") > lit_date(as_of)).select("cid", "bdate", "gen")
+    return check_future_dates(demographics, "bdate", as_of).select("cid", "bdate", "gen")
 
 
 def check_amount_rule(sales: DataFrame) -> DataFrame:
@@ -109,7 +169,7 @@ def _orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: st
     per_key = child.where(F.col(child_key).isNotNull()).groupBy(child_key) \
         .agg(F.count(F.lit(1)).alias("occurrences"))
     parents = parent.select(F.col(parent_key).alias("_p")).where(F.col("_p").isNotNull()).distinct()
-    missing = anti_join(per_key, parents, child_key, "_p")
+    missing = check_foreign_key(per_key, parents, child_key, "_p")
     return missing.select(F.lit(label).alias(label_col), F.col(child_key).cast("string").alias(value_name),
                           "occurrences")
 
@@ -142,11 +202,9 @@ def check_join_fanout(customers_enriched: DataFrame, products_enriched: DataFram
 def gender_source_agreement(silver_customers: DataFrame, silver_demographics: DataFrame) -> DataFrame:
     """Distinct (CRM, ERP) gender pairs, the value the dimension keeps, and customer counts."""
     demo = silver_demographics.select(F.col("cid").alias("_cid"), F.col("gen").alias("erp_gender"))
-    joined = silver_customers.join(demo, F.col("cst_key") == F.col("_cid"), "left")
-    return (joined.groupBy(F.col("cst_gndr").alias("crm_gender"), "erp_gender")
-            .agg(F.count(F.lit(1)).alias("customers"))
-            .select("crm_gender", "erp_gender",
-                    prefer_source(F.col("crm_gender"), F.col("erp_gender")).alias("chosen"), "customers"))
+    joined = silver_customers.join(demo, F.col("cst_key") == F.col("_cid"), "left") \
+        .withColumnRenamed("cst_gndr", "crm_gender")
+    return source_agreement(joined, "crm_gender", "erp_gender", "chosen", "customers")
 
 
 def check_star_integrity(fact: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from salesyard.functions.expressions import (
     AGE_BAND_DEFAULT, AGE_BANDS, avg_ratio, band, full_name, int_div, lit_date, month_diff,
     product_segment, spend_segment, year_diff,
 )
-from salesyard.operators.joins import lookup_left
+from salesyard.operators.cleanse import drop_null_rows
+from salesyard.operators.gold import star_join
 from salesyard.operators.keys import Keyed
 
 DEFAULT_AS_OF = _dt.date(2024, 1, 1)
@@ -43,15 +44,15 @@ def customer_report(fact: DataFrame, customers: Keyed, as_of=DEFAULT_AS_OF,
     real lifespan (segment and monthly spend still use the real one).
     """
     today = lit_date(as_of)
-    per_key = (fact.where(F.col("order_date").isNotNull()).groupBy("customer_key").agg(
+    per_key = (drop_null_rows(fact, ["order_date"]).groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.count_distinct("product_key").alias("total_products"),
         F.max("order_date").alias("last_order_date"),
         F.min("order_date").alias("first_order_date")))
-    dim = customers.df.select("customer_key", "customer_number", "first_name", "last_name", "birthdate")
-    joined = lookup_left(per_key, dim, "customer_key", "customer_key", dim_rows=customers.rows)
+    joined = star_join(per_key, customers, "customer_key",
+                       ["customer_number", "first_name", "last_name", "birthdate"])
     base = joined.select(
         "customer_key", "customer_number",
         full_name("first_name", "last_name").alias("customer_name"),
@@ -79,7 +80,7 @@ def customer_report(fact: DataFrame, customers: Keyed, as_of=DEFAULT_AS_OF,
 def product_report(fact: DataFrame, products: Keyed, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per product key with a dated sale; unmatched facts form a NULL row."""
     today = lit_date(as_of)
-    per_key = (fact.where(F.col("order_date").isNotNull()).groupBy("product_key").agg(
+    per_key = (drop_null_rows(fact, ["order_date"]).groupBy("product_key").agg(
         F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
@@ -87,8 +88,7 @@ def product_report(fact: DataFrame, products: Keyed, as_of=DEFAULT_AS_OF) -> Dat
         F.max("order_date").alias("last_sale_date"),
         F.min("order_date").alias("first_sale_date"),
         avg_ratio("sales_amount", "quantity", 1).alias("avg_selling_price")))
-    dim = products.df.select("product_key", "product_name", "category", "subcategory", "cost")
-    joined = lookup_left(per_key, dim, "product_key", "product_key", dim_rows=products.rows)
+    joined = star_join(per_key, products, "product_key", ["product_name", "category", "subcategory", "cost"])
     base = joined.withColumn("lifespan", month_diff("first_sale_date", "last_sale_date").cast("int"))
     return base.select(
         "product_key", "product_name", "category", "subcategory", "cost", "last_sale_date",

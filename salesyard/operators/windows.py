@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesyard.functions.expressions import int_div
+from salesyard.functions.expressions import int_div, percent_of
 
 _FAR = 1 << 62
 
@@ -80,12 +80,22 @@ def running_total(df: DataFrame, measure: str, order_by: str, name: str) -> Data
     return df.withColumn(name, F.sum(measure).over(w))
 
 
-def running_int_average(df: DataFrame, measure: str, order_by: str, name: str) -> DataFrame:
+def running_average(df: DataFrame, measure: str, order_by: str, name: str) -> DataFrame:
     """Cumulative truncated mean in ``order_by`` order over an aggregated frame."""
     w = Window.orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn(name, int_div(F.sum(measure).over(w), F.count(measure).over(w)))
 
 
+def share_of_total(df: DataFrame, measure: str, name: str, digits: int = 2) -> DataFrame:
+    """Adds each row's percentage of the grand total of ``measure``, rounded.
+
+    The unpartitioned window is meant for aggregated frames (one row per
+    category or period); the percentage is exact decimal arithmetic.
+    """
+    grand = F.sum(measure).over(Window.partitionBy())
+    return df.withColumn(name, percent_of(F.col(measure), grand, digits))
+
+
 def compare_to_average(df: DataFrame, keys: Sequence[str], measure: str,
                        avg_name: str, diff_name: str) -> DataFrame:
     """Adds the truncated mean of ``measure`` per key and each row's difference from it."""

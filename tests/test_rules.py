@@ -119,3 +119,48 @@ def test_silver_sales_keeps_every_line(spark):
                                      "sls_quantity int, sls_price int")
     assert cleanse.silver_sales(df).count() == 3
     assert cleanse.silver_sales(df).where(F.col("dwh_create_date").isNull()).count() == 0
+
+
+def test_generic_row_checks(spark):
+    from salesyard.operators import quality
+    rows = [(1, " a", 5, dt.date(2020, 1, 1), dt.date(2019, 1, 1), 20200230),
+            (2, "b", -1, dt.date(2020, 1, 1), dt.date(2021, 1, 1), 20200228),
+            (2, None, None, None, dt.date(2030, 1, 1), None),
+            (None, "c ", 0, dt.date(2020, 1, 1), None, 0)]
+    df = spark.createDataFrame(rows, "id int, name string, cost int, start date, stop date, d int")
+    ids = lambda frame: sorted((r["id"] for r in frame.collect()), key=lambda v: (v is not None, v))
+    assert {(r["id"], r["row_count"]) for r in quality.check_primary_key(df, "id").collect()} == {(2, 2), (None, 1)}
+    assert ids(quality.check_whitespace(df, ["name"])) == [None, 1]
+    assert ids(quality.check_not_null(df, ["name", "stop"])) == [None, 2]
+    assert ids(quality.check_range(df, ["cost"], 0)) == [2, 2]
+    assert ids(quality.check_range(df, ["cost"], 0, allow_null=True)) == [2]
+    assert ids(quality.check_range(df, ["cost"], 0, inclusive=False, allow_null=True)) == [None, 2]
+    assert ids(quality.check_date_order(df, "start", "stop")) == [1]
+    assert ids(quality.check_int_date(df, "d")) == [None, 1]
+    assert ids(quality.check_future_dates(df, "stop", dt.date(2024, 1, 1))) == [2]
+    parent = spark.createDataFrame([(1,), (None,)], "pid int")
+    assert ids(quality.check_foreign_key(df, parent, "id", "pid")) == [2, 2]
+    assert {(r["cost"], r["occurrences"]) for r in quality.value_domain(df, "cost").collect()} \
+        == {(5, 1), (-1, 1), (None, 1), (0, 1)}
+
+
+def test_source_agreement_prefers_primary(spark):
+    from salesyard.operators import quality
+    df = spark.createDataFrame([("MALE", "Female"), ("N/A", "Female"), ("N/A", None), ("N/A", None)],
+                               "crm string, erp string")
+    got = {(r["crm"], r["erp"], r["chosen"], r["rows"]) for r in quality.source_agreement(df, "crm", "erp").collect()}
+    assert got == {("MALE", "Female", "MALE", 1), ("N/A", "Female", "FEMALE", 1), ("N/A", None, "N/A", 2)}
+
+
+def test_generic_cleansing_steps(spark):
+    from salesyard.functions.expressions import fill_default, null_future_dates
+    df = spark.createDataFrame([(1, " x ", None, dt.date(2030, 1, 1), None), (None, "y", -3, dt.date(2000, 1, 1),
+                                                                         dt.date(2001, 1, 1))],
+                               "id int, name string, cost int, born date, ended date")
+    assert [r["name"] for r in cleanse.trim_columns(df, ["name"]).collect()] == ["x", "y"]
+    assert [r["id"] for r in cleanse.drop_null_rows(df, ["id"]).collect()] == [1]
+    assert [r["id"] for r in cleanse.current_versions(df, "ended").collect()] == [1]
+    assert cleanse.rename_columns(df, {"cost": "price", "id": "key"}).columns == ["price", "key"]
+    out = df.select(fill_default("cost", 0).alias("c"), null_future_dates("born", dt.date(2024, 1, 1)).alias("b"))
+    assert [tuple(r) for r in out.collect()] == [(0, None), (-3, dt.date(2000, 1, 1))]
+    assert "dwh_create_date" in cleanse.stamp_load_time(df).columns
