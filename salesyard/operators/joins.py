@@ -27,45 +27,62 @@ def enrich(master: DataFrame, lookup: DataFrame, master_key: str, lookup_key: st
     return master.join(right, master[master_key] == right["_lk"], "left").drop("_lk")
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.02, sample_rows: int = 200_000,
-             seed: int = 11) -> list:
-    """Keys holding at least ``share`` of the rows, estimated from a sample.
+def hot_key_rows(df: DataFrame, key: str, share: float = 0.02, sample_rows: int = 200_000,
+                 seed: int = 11) -> dict:
+    """Keys holding at least ``share`` of the rows, with their estimated row counts.
 
-    At most ``1 / share`` keys can qualify, so the returned list is bounded.
+    Estimated from a sample of about ``sample_rows`` rows; at most
+    ``1 / share`` keys can qualify, so the result is bounded.
     """
     rows = df.count()
     if rows == 0:
-        return []
+        return {}
     fraction = min(1.0, sample_rows / rows)
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     seen = max(1, int(rows * fraction))
     found = (sample.groupBy(key).count()
              .where(F.col("count") >= F.lit(max(2, int(share * seen))))
              .orderBy(F.desc("count")).limit(int(1 / share)).collect())
-    return [r[0] for r in found]
+    return {r[0]: int(r[1] / fraction) for r in found}
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.02, sample_rows: int = 200_000,
+             seed: int = 11) -> list:
+    """Keys holding at least ``share`` of the rows, estimated from a sample."""
+    return list(hot_key_rows(df, key, share, sample_rows, seed))
+
+
+def salt_count(hot_rows: dict, rows_per_task: int, max_salts: int = 4096) -> int:
+    """Tasks to spread the hottest key over so that each gets about ``rows_per_task`` rows."""
+    largest = max(hot_rows.values(), default=0)
+    return max(2, min(max_salts, -(-largest // max(1, rows_per_task))))
 
 
 def lookup_left(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                dim_rows: int | None = None, salts: int = 32,
+                dim_rows: int | None = None, salts: int | None = None,
+                rows_per_task: int = 2_000_000,
                 broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Left-joins ``dim`` (already projected to the wanted columns) onto ``fact``.
 
     With ``dim_rows`` known and within ``broadcast_limit`` the dimension is
     broadcast and the fact is never shuffled.  Otherwise keys found hot in a
-    sample of the fact are spread over ``salts`` tasks, their dimension rows
-    are replicated to each, and all other keys join normally.
+    sample of the fact are spread over ``salts`` tasks (by default enough for
+    about ``rows_per_task`` rows of the hottest key each), their dimension
+    rows are replicated to each, and all other keys join normally.
     """
     right = dim.withColumnRenamed(dim_key, "_dk")
     if dim_rows is not None and dim_rows <= broadcast_limit:
         return fact.join(F.broadcast(right), fact[fact_key] == right["_dk"], "left").drop("_dk")
-    hot = hot_keys(fact, fact_key)
-    if not hot:
+    hot_rows = hot_key_rows(fact, fact_key)
+    if not hot_rows:
         return fact.join(right, fact[fact_key] == right["_dk"], "left").drop("_dk")
+    hot = list(hot_rows)
+    n = salts if salts is not None else salt_count(hot_rows, rows_per_task)
     is_hot_fact = F.col(fact_key).isin(hot)
-    salt = F.when(is_hot_fact, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))) \
+    salt = F.when(is_hot_fact, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(n))) \
         .otherwise(F.lit(0))
     left = fact.withColumn("_salt", salt.cast("int"))
-    fan = F.when(F.col("_dk").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    fan = F.when(F.col("_dk").isin(hot), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
     right = right.withColumn("_rsalt", F.explode(fan))
     cond = (left[fact_key] == right["_dk"]) & (left["_salt"] == right["_rsalt"])
     return left.join(right, cond, "left").drop("_dk", "_salt", "_rsalt")

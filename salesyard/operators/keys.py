@@ -65,10 +65,13 @@ def add_surrogate_key(df: DataFrame, order: Sequence[str], name: str,
     on all of it receive consecutive numbers in an unspecified order.  The new
     column comes first.  Runs one count, and for more than ``rows_per_range``
     rows a bounded sample and a per-range count, all of which are small
-    aggregates returned to the driver.
+    aggregates returned to the driver.  At most ``max_ranges`` ranges are
+    made, which bounds the boundary literals in the plan and the sample
+    (``max_ranges x sample_per_range`` rows); past that, ranges simply grow
+    and their sorts spill to disk.
     """
     rows = df.count()
-    ranges = max(1, math.ceil(rows / rows_per_range))
+    ranges = min(max_ranges, max(1, math.ceil(rows / rows_per_range)))
     key = _struct_of(df, order)
     if ranges == 1:
         rng = F.lit(0)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salesyard.operators.joins import hot_keys, lookup_left
+from salesyard.operators.joins import hot_keys, lookup_left, salt_count
 from salesyard.operators.keys import add_surrogate_key
 from salesyard.operators.windows import latest_per_key
 
@@ -47,6 +47,13 @@ def test_dense_keys_with_capped_range_count_equal_global_numbering(spark):
     assert {r["id"]: r["k"] for r in keyed.df.collect()} == expected
 
 
+def test_salt_count_follows_the_hottest_key():
+    assert salt_count({"a": 10_000_000, "b": 3}, 1_000_000) == 10
+    assert salt_count({"a": 5}, 1_000_000) == 2
+    assert salt_count({"a": 10**12}, 1_000_000) == 4096
+    assert salt_count({}, 1_000_000) == 2
+
+
 def test_dense_keys_do_not_depend_on_partitioning(spark):
     df = _people(spark, 1000)
     a = {r["id"]: r["k"] for r in add_surrogate_key(df.repartition(7), ["c", "b", "id"], "k", 50).df.collect()}
@@ -60,10 +67,11 @@ def test_salted_join_equals_plain_join(spark):
                                  "k int, v int")
     dim = spark.createDataFrame([(i, f"d{i}") for i in range(40)] + [(7, "again")], "k int, name string")
     assert 7 in hot_keys(fact, "k", share=0.1)
-    salted = lookup_left(fact, dim, "k", "k", dim_rows=None)
+    salted = lookup_left(fact, dim, "k", "k", dim_rows=None, rows_per_task=100)
     plain = fact.join(dim.withColumnRenamed("k", "dk"), F.col("k") == F.col("dk"), "left").drop("dk")
     norm = lambda d: sorted((tuple(r) for r in d.select("k", "v", "name").collect()), key=str)
     assert norm(salted) == norm(plain)
+    assert norm(lookup_left(fact, dim, "k", "k", dim_rows=None, salts=32)) == norm(plain)
     broadcast = lookup_left(fact, dim, "k", "k", dim_rows=41)
     assert norm(broadcast) == norm(plain)
 
