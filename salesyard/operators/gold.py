@@ -79,13 +79,14 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Keyed:
 
 
 def lookup_surrogate_keys(df: DataFrame, dim: Keyed, natural_key: str, dim_natural_key: str,
-                          surrogate_key: str) -> DataFrame:
+                          surrogate_key: str, fold_case: bool = False) -> DataFrame:
     """Adds the dimension's surrogate key for each row's natural key; no match gives NULL.
 
-    The natural key column stays; a natural key on k dimension rows yields k rows.
+    The natural key column stays; a natural key on k dimension rows yields k
+    rows.  With ``fold_case`` text keys match ignoring case and trailing spaces.
     """
     keys = dim.df.select(dim_natural_key, surrogate_key)
-    return lookup_left(df, keys, natural_key, dim_natural_key, dim_rows=dim.rows)
+    return lookup_left(df, keys, natural_key, dim_natural_key, dim_rows=dim.rows, fold_case=fold_case)
 
 
 def star_join(df: DataFrame, dim: Keyed, key: str, attributes: list[str] | tuple[str, ...]) -> DataFrame:

@@ -10,21 +10,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup side, in rows, that is ever broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def enrich(master: DataFrame, lookup: DataFrame, master_key: str, lookup_key: str) -> DataFrame:
-    """Left-joins lookup attributes onto every master row (exact key match).
+def folded_key(column) -> Column:
+    """A text key compared the way the source systems compare it: case and trailing spaces ignored."""
+    c = F.col(column) if isinstance(column, str) else column
+    return F.upper(F.rtrim(c))
 
-    A repeated lookup key yields one row per match; no match gives NULLs.
-    The lookup's key column is not kept.
+
+def enrich(master: DataFrame, lookup: DataFrame, master_key: str, lookup_key: str,
+           fold_case: bool = False) -> DataFrame:
+    """Left-joins lookup attributes onto every master row.
+
+    Keys match exactly, or with ``fold_case`` ignoring case and trailing
+    spaces.  A repeated lookup key yields one row per match; no match gives
+    NULLs.  The lookup's key column is not kept.
     """
-    right = lookup.withColumnRenamed(lookup_key, "_lk")
-    return master.join(right, master[master_key] == right["_lk"], "left").drop("_lk")
+    lk = folded_key(lookup_key) if fold_case else F.col(lookup_key)
+    right = lookup.withColumn("_lk", lk).drop(lookup_key)
+    mk = folded_key(master[master_key]) if fold_case else master[master_key]
+    return master.join(right, mk == right["_lk"], "left").drop("_lk")
 
 
 def hot_key_rows(df: DataFrame, key: str, share: float = 0.02, sample_rows: int = 200_000,
@@ -61,15 +71,21 @@ def salt_count(hot_rows: dict, rows_per_task: int, max_salts: int = 4096) -> int
 def lookup_left(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 dim_rows: int | None = None, salts: int | None = None,
                 rows_per_task: int = 2_000_000,
-                broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                broadcast_limit: int = BROADCAST_ROW_LIMIT, fold_case: bool = False) -> DataFrame:
     """Left-joins ``dim`` (already projected to the wanted columns) onto ``fact``.
 
     With ``dim_rows`` known and within ``broadcast_limit`` the dimension is
     broadcast and the fact is never shuffled.  Otherwise keys found hot in a
     sample of the fact are spread over ``salts`` tasks (by default enough for
     about ``rows_per_task`` rows of the hottest key each), their dimension
-    rows are replicated to each, and all other keys join normally.
+    rows are replicated to each, and all other keys join normally.  With
+    ``fold_case`` text keys match ignoring case and trailing spaces.
     """
+    if fold_case:
+        keyed = fact.withColumn("_fk", folded_key(fact_key))
+        dim = dim.withColumn(dim_key, folded_key(dim_key))
+        return lookup_left(keyed, dim, "_fk", dim_key, dim_rows, salts, rows_per_task,
+                           broadcast_limit).drop("_fk")
     right = dim.withColumnRenamed(dim_key, "_dk")
     if dim_rows is not None and dim_rows <= broadcast_limit:
         return fact.join(F.broadcast(right), fact[fact_key] == right["_dk"], "left").drop("_dk")
@@ -88,14 +104,18 @@ def lookup_left(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     return left.join(right, cond, "left").drop("_dk", "_salt", "_rsalt")
 
 
-def anti_join(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
+def anti_join(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
+              fold_case: bool = False) -> DataFrame:
     """Child rows whose non-NULL key is absent from the parent.
 
     Unlike ``NOT IN``, a NULL parent key hides nothing; NULL child keys are
-    left to the NULL checks.
+    left to the NULL checks.  With ``fold_case`` text keys match ignoring
+    case and trailing spaces.
     """
-    p = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull())
-    return child.where(F.col(child_key).isNotNull()).join(p, F.col(child_key) == F.col("_pk"), "left_anti")
+    pk = folded_key(parent_key) if fold_case else F.col(parent_key)
+    ck = folded_key(child_key) if fold_case else F.col(child_key)
+    p = parent.select(pk.alias("_pk")).where(F.col("_pk").isNotNull())
+    return child.where(F.col(child_key).isNotNull()).join(p, ck == F.col("_pk"), "left_anti")
 
 
 def key_counts(df: DataFrame, keys: Sequence[str], name: str = "occurrences") -> DataFrame:

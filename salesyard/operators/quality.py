@@ -89,9 +89,10 @@ def check_future_dates(df: DataFrame, column: str, as_of=DEFAULT_AS_OF) -> DataF
     return df.where(F.col(column) > lit_date(as_of))
 
 
-def check_foreign_key(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
+def check_foreign_key(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
+                      fold_case: bool = False) -> DataFrame:
     """Child rows whose non-NULL key matches no parent row (a left anti join)."""
-    return anti_join(child, parent, child_key, parent_key)
+    return anti_join(child, parent, child_key, parent_key, fold_case)
 
 
 def value_domain(df: DataFrame, column: str) -> DataFrame:

@@ -82,3 +82,17 @@ def test_latest_per_key_equals_window_form(spark):
     w = Window.partitionBy("a").orderBy(F.col("c").desc_nulls_last(), F.col("b").asc_nulls_first(), "id")
     ref = df.withColumn("rn", F.row_number().over(w)).where("rn = 1").drop("rn")
     assert got == sorted(tuple(r) for r in ref.collect())
+
+
+def test_folded_key_matching(spark):
+    from salesyard.operators.joins import anti_join, enrich
+    facts = spark.createDataFrame([("ab ", 1), ("AB", 2), ("x", 3), (None, 4), (" ab", 5)], "k string, v int")
+    dim = spark.createDataFrame([("ab", "found")], "k string, label string")
+    labels = lambda d: {r["v"]: r["label"] for r in d.collect()}
+    assert labels(lookup_left(facts, dim, "k", "k", dim_rows=1)) == {1: None, 2: None, 3: None, 4: None, 5: None}
+    folded = {1: "found", 2: "found", 3: None, 4: None, 5: None}
+    assert labels(lookup_left(facts, dim, "k", "k", dim_rows=1, fold_case=True)) == folded
+    assert labels(lookup_left(facts, dim, "k", "k", dim_rows=None, salts=4, fold_case=True)) == folded
+    assert labels(enrich(facts, dim, "k", "k", fold_case=True)) == folded
+    assert sorted(r["v"] for r in anti_join(facts, dim, "k", "k", fold_case=True).collect()) == [3, 5]
+    assert sorted(r["v"] for r in anti_join(facts, dim, "k", "k").collect()) == [1, 2, 3, 5]
