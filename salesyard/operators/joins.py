@@ -2,8 +2,9 @@
 
 Every join in the model is a left outer equi-join on one column.  A lookup
 side is broadcast only when its row count is known and under a limit; beyond
-that the join is shuffled, and keys that dominate the large side are salted
-so that no single task receives a third of the fact table.
+that the join is shuffled, and keys that dominate the large side are split
+over many tasks (by adaptive execution's skew join, or by salting where that
+is off) so that no single task receives a third of the fact table.
 """
 
 from __future__ import annotations
@@ -68,27 +69,39 @@ def salt_count(hot_rows: dict, rows_per_task: int, max_salts: int = 4096) -> int
     return max(2, min(max_salts, -(-largest // max(1, rows_per_task))))
 
 
+def adaptive_skew_join(spark) -> bool:
+    """True when adaptive execution will split skewed shuffle-join partitions at run time."""
+    on = lambda key: str(spark.conf.get(key, "true")).lower() == "true"
+    return on("spark.sql.adaptive.enabled") and on("spark.sql.adaptive.skewJoin.enabled")
+
+
 def lookup_left(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 dim_rows: int | None = None, salts: int | None = None,
                 rows_per_task: int = 2_000_000,
-                broadcast_limit: int = BROADCAST_ROW_LIMIT, fold_case: bool = False) -> DataFrame:
+                broadcast_limit: int = BROADCAST_ROW_LIMIT, fold_case: bool = False,
+                skew: str = "auto") -> DataFrame:
     """Left-joins ``dim`` (already projected to the wanted columns) onto ``fact``.
 
     With ``dim_rows`` known and within ``broadcast_limit`` the dimension is
-    broadcast and the fact is never shuffled.  Otherwise keys found hot in a
-    sample of the fact are spread over ``salts`` tasks (by default enough for
-    about ``rows_per_task`` rows of the hottest key each), their dimension
-    rows are replicated to each, and all other keys join normally.  With
-    ``fold_case`` text keys match ignoring case and trailing spaces.
+    broadcast and the fact is never shuffled.  Otherwise the join is shuffled
+    and hot keys are split across tasks: by adaptive execution's skew join
+    when the session has it on (``skew="auto"``, no extra pass over the
+    fact), or by salting (``skew="salt"``, or "auto" with it off): keys found
+    hot in a sample of the fact are spread over ``salts`` tasks (by default
+    enough for about ``rows_per_task`` rows of the hottest key each), their
+    dimension rows are replicated to each, and all other keys join normally.
+    With ``fold_case`` text keys match ignoring case and trailing spaces.
     """
     if fold_case:
         keyed = fact.withColumn("_fk", folded_key(fact_key))
         dim = dim.withColumn(dim_key, folded_key(dim_key))
         return lookup_left(keyed, dim, "_fk", dim_key, dim_rows, salts, rows_per_task,
-                           broadcast_limit).drop("_fk")
+                           broadcast_limit, skew=skew).drop("_fk")
     right = dim.withColumnRenamed(dim_key, "_dk")
     if dim_rows is not None and dim_rows <= broadcast_limit:
         return fact.join(F.broadcast(right), fact[fact_key] == right["_dk"], "left").drop("_dk")
+    if skew == "auto" and adaptive_skew_join(fact.sparkSession):
+        return fact.join(right, fact[fact_key] == right["_dk"], "left").drop("_dk")
     hot_rows = hot_key_rows(fact, fact_key)
     if not hot_rows:
         return fact.join(right, fact[fact_key] == right["_dk"], "left").drop("_dk")

@@ -67,11 +67,12 @@ def test_salted_join_equals_plain_join(spark):
                                  "k int, v int")
     dim = spark.createDataFrame([(i, f"d{i}") for i in range(40)] + [(7, "again")], "k int, name string")
     assert 7 in hot_keys(fact, "k", share=0.1)
-    salted = lookup_left(fact, dim, "k", "k", dim_rows=None, rows_per_task=100)
+    salted = lookup_left(fact, dim, "k", "k", dim_rows=None, rows_per_task=100, skew="salt")
     plain = fact.join(dim.withColumnRenamed("k", "dk"), F.col("k") == F.col("dk"), "left").drop("dk")
     norm = lambda d: sorted((tuple(r) for r in d.select("k", "v", "name").collect()), key=str)
     assert norm(salted) == norm(plain)
-    assert norm(lookup_left(fact, dim, "k", "k", dim_rows=None, salts=32)) == norm(plain)
+    assert norm(lookup_left(fact, dim, "k", "k", dim_rows=None, salts=32, skew="salt")) == norm(plain)
+    assert norm(lookup_left(fact, dim, "k", "k", dim_rows=None)) == norm(plain)
     broadcast = lookup_left(fact, dim, "k", "k", dim_rows=41)
     assert norm(broadcast) == norm(plain)
 
@@ -92,7 +93,35 @@ def test_folded_key_matching(spark):
     assert labels(lookup_left(facts, dim, "k", "k", dim_rows=1)) == {1: None, 2: None, 3: None, 4: None, 5: None}
     folded = {1: "found", 2: "found", 3: None, 4: None, 5: None}
     assert labels(lookup_left(facts, dim, "k", "k", dim_rows=1, fold_case=True)) == folded
-    assert labels(lookup_left(facts, dim, "k", "k", dim_rows=None, salts=4, fold_case=True)) == folded
+    assert labels(lookup_left(facts, dim, "k", "k", dim_rows=None, salts=4, fold_case=True, skew="salt")) == folded
     assert labels(enrich(facts, dim, "k", "k", fold_case=True)) == folded
     assert sorted(r["v"] for r in anti_join(facts, dim, "k", "k", fold_case=True).collect()) == [3, 5]
     assert sorted(r["v"] for r in anti_join(facts, dim, "k", "k").collect()) == [1, 2, 3, 5]
+
+
+def test_shuffled_lookup_lets_adaptive_execution_split_a_hot_key(spark, capsys):
+    # A third of the fact rows carry key 7; tiny thresholds make its partition count as skewed.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        fact = spark.range(60000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 500).alias("k"), F.col("id").alias("v"))
+        dim = spark.range(500).select(F.col("id").alias("k"), F.concat(F.lit("d"), F.col("id")).alias("name"))
+        out = lookup_left(fact, dim, "k", "k", dim_rows=None)
+        rows = out.collect()
+        assert len(rows) == 60000 and all(r["name"] == f"d{r['k']}" for r in rows)
+        capsys.readouterr()
+        out.explain()
+        assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
