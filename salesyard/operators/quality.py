@@ -225,7 +225,7 @@ def check_value_ranges(products: DataFrame, sales: DataFrame) -> DataFrame:
             .unionByName(sal.unpivot([], meas, "rule_name", "offending_rows")))
 
 
-# Coded columns reviewed before decoding, by bronze table.
+# Coded columns whose raw values are listed before decoding, by bronze table.
 CODED_COLUMNS = {
     "crm_cust_info": ["cst_marital_status", "cst_gndr"],
     "crm_prd_info": ["prd_line"],

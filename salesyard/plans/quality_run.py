@@ -1,8 +1,8 @@
 """Running every data-quality check as one job and keeping the flagged rows.
 
 Each check's offending rows are written under the run's folder for later
-review, and the summary is computed from what was written, so the numbers a
-reviewer sees are exactly the rows kept.
+follow-up, and the summary is computed from what was written, so the counts a
+data steward reads are exactly the rows kept.
 """
 
 from __future__ import annotations
