@@ -93,7 +93,11 @@ def session_star(spark: SparkSession, bronze_dir: str, as_of=DEFAULT_AS_OF, as_w
     blocks are recomputed from the plan.  The fact stays a lazy plan, so each
     query still prunes it to its own columns and pushes its filters down.
     """
-    key = (spark.sparkContext.applicationId, bronze_dir.rstrip("/"), as_of, as_written)
+    app = spark.sparkContext.applicationId
+    # One Spark context runs per process: stars of another application died with its context.
+    for stale in [k for k in _SESSION_STARS if k[0] != app]:
+        del _SESSION_STARS[stale]
+    key = (app, bronze_dir.rstrip("/"), as_of, as_written)
     signature = file_signature(spark, [table_path(bronze_dir, n) for n in BRONZE_TABLES])
     held = _SESSION_STARS.get(key)
     if held is not None and held[0] == signature:
