@@ -64,14 +64,20 @@ def add_surrogate_key(df: DataFrame, order: Sequence[str], name: str,
     ``order`` should make rows unique (add tie-breaking columns); rows equal
     on all of it receive consecutive numbers in an unspecified order.  The new
     column comes first.  Runs one count, and for more than ``rows_per_range``
-    rows a bounded sample and a per-range count, all of which are small
-    aggregates returned to the driver.  At most ``max_ranges`` ranges are
+    rows a checkpoint (when the context has a checkpoint folder), a bounded
+    sample and a per-range count, the last two small results returned to the
+    driver.  At most ``max_ranges`` ranges are
     made, which bounds the boundary literals in the plan and the sample
     (``max_ranges x sample_per_range`` rows); past that, ranges simply grow
     and their sorts spill to disk.
     """
     rows = df.count()
     ranges = min(max_ranges, max(1, math.ceil(rows / rows_per_range)))
+    if ranges > 1 and df.sparkSession.sparkContext.getCheckpointDir():
+        # The sample, the per-range counts and the numbering each read the
+        # rows again: read them from one reliable checkpoint in the shared
+        # folder instead of recomputing the joins that produced them.
+        df = df.checkpoint()
     key = _struct_of(df, order)
     if ranges == 1:
         rng = F.lit(0)
