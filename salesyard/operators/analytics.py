@@ -198,6 +198,12 @@ def top_products(fact: DataFrame, products: Keyed, n: int = 5) -> DataFrame:
     return top_n(revenue_by_product_name(fact, products), _top_order(), n)
 
 
+def bottom_products(fact: DataFrame, products: Keyed, n: int = 5) -> DataFrame:
+    """The ``n`` product names with the lowest revenue; NULL revenue first, ties by name, NULL first."""
+    order = [F.asc_nulls_first("total_revenue"), F.asc_nulls_first("product_name")]
+    return top_n(revenue_by_product_name(fact, products), order, n)
+
+
 def ranked_products(fact: DataFrame, products: Keyed, n: int = 5) -> DataFrame:
     """:func:`top_products` with a gapless rank column."""
     return rank_top_n(revenue_by_product_name(fact, products), _top_order(), n, "rank_products")
@@ -228,6 +234,15 @@ def sales_by_year(fact: DataFrame) -> DataFrame:
             .orderBy("order_year"))
 
 
+def sales_by_month(fact: DataFrame) -> DataFrame:
+    """Monthly revenue, distinct buying customers and quantity (dated facts), by first day of month."""
+    return (_dated(fact).groupBy(F.trunc("order_date", "month").alias("order_month"))
+            .agg(F.sum("sales_amount").cast("long").alias("total_sales"),
+                 F.count_distinct("customer_key").alias("total_customers"),
+                 F.sum("quantity").cast("long").alias("total_quantity"))
+            .orderBy("order_month"))
+
+
 def approx_sales_by_year(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """:func:`sales_by_year` with a HyperLogLog++ estimate of buying customers."""
     return (_dated(fact).groupBy(F.year("order_date").alias("order_year"))

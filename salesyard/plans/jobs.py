@@ -161,6 +161,11 @@ def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.top_products(star.fact, star.products)
 
 
+def bottom_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = _star(spark, base_dir)
+    return analytics.bottom_products(star.fact, star.products)
+
+
 def ranked_products(spark: SparkSession, base_dir: str) -> DataFrame:
     star = _star(spark, base_dir)
     return analytics.ranked_products(star.fact, star.products)
@@ -175,6 +180,10 @@ def sales_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.sales_by_year(_star(spark, base_dir).fact)
 
 
+def sales_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.sales_by_month(_star(spark, base_dir).fact)
+
+
 def approx_sales_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.approx_sales_by_year(_star(spark, base_dir).fact)
 
