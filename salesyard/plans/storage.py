@@ -137,6 +137,20 @@ def read_published(spark: SparkSession, root: str, relation: str) -> DataFrame:
     return spark.read.parquet(current[relation])
 
 
+def register_published_views(spark: SparkSession, root: str) -> list[str]:
+    """Registers every published relation under ``root`` as a temporary view.
+
+    ``silver.crm_cust_info`` becomes the view ``silver_crm_cust_info``, read
+    from the folder of its latest publication.  Returns the view names.
+    """
+    names = []
+    for relation, path in sorted(published(spark, root).items()):
+        name = relation.replace(".", "_")
+        spark.read.parquet(path).createOrReplaceTempView(name)
+        names.append(name)
+    return names
+
+
 def log_load(spark: SparkSession, root: str, entries: list[tuple]) -> None:
     """Appends (run_id, relation, started_at, duration_s, rows, status, error) rows."""
     if entries:

@@ -111,3 +111,24 @@ def session_star(spark: SparkSession, bronze_dir: str, as_of=DEFAULT_AS_OF, as_w
         _release(_SESSION_STARS.pop(next(iter(_SESSION_STARS)))[1])
     _SESSION_STARS[key] = (signature, star)
     return star
+
+
+def register_views(spark: SparkSession, bronze_dir: str, as_of=DEFAULT_AS_OF) -> list[str]:
+    """Registers the silver tables and the gold star over ``bronze_dir`` as temporary views.
+
+    SQL users can then query ``silver_customers`` ... ``silver_categories``,
+    ``dim_customers``, ``dim_products`` and ``fact_sales`` by name with
+    ``spark.sql``; Catalyst plans those queries exactly like the DataFrame jobs.
+    Returns the view names.
+    """
+    silver = read_silver_inputs(spark, bronze_dir, as_of)
+    star = session_star(spark, bronze_dir, as_of)
+    relations = {
+        "silver_customers": silver.customers, "silver_products": silver.products,
+        "silver_sales": silver.sales, "silver_demographics": silver.demographics,
+        "silver_locations": silver.locations, "silver_categories": silver.categories,
+        "dim_customers": star.customers.df, "dim_products": star.products.df, "fact_sales": star.fact,
+    }
+    for name, df in relations.items():
+        df.createOrReplaceTempView(name)
+    return list(relations)

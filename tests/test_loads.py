@@ -160,3 +160,27 @@ def test_quality_summary_counts_what_each_check_returns(spark, base, scratch):
     assert summary["check_star_integrity"] == (either, either == 0)
     assert storage.read_published(spark, scratch, "quality.check_amount_rule").count() == \
         summary["check_amount_rule"][0]
+
+
+def test_views_answer_sql_like_the_jobs(spark, base):
+    from salesyard.plans import jobs
+    from salesyard.plans.warehouse import register_views
+    names = register_views(spark, base)
+    assert {"fact_sales", "dim_customers", "dim_products", "silver_sales"} <= set(names)
+    by_sql = spark.sql("""
+        SELECT year(order_date) AS order_year, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+               count(DISTINCT customer_key) AS total_customers, CAST(sum(quantity) AS BIGINT) AS total_quantity
+        FROM fact_sales WHERE order_date IS NOT NULL GROUP BY year(order_date)""")
+    assert spark_rows(by_sql) == spark_rows(jobs.sales_by_year(spark, base))
+    joined = spark.sql("""
+        SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
+        FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key GROUP BY p.category""")
+    assert spark_rows(joined) == spark_rows(jobs.revenue_by_category(spark, base))
+
+
+def test_published_relations_become_views(spark, base, scratch):
+    loads.refresh_warehouse(spark, read_bronze_tables(spark, base), scratch)
+    names = storage.register_published_views(spark, scratch)
+    assert "gold_fact_sales" in names and "silver_crm_cust_info" in names
+    assert spark.sql("SELECT count(*) FROM gold_fact_sales").first()[0] == \
+        storage.read_published(spark, scratch, "gold.fact_sales").count()
