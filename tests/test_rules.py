@@ -164,3 +164,21 @@ def test_generic_cleansing_steps(spark):
     out = df.select(fill_default("cost", 0).alias("c"), null_future_dates("born", dt.date(2024, 1, 1)).alias("b"))
     assert [tuple(r) for r in out.collect()] == [(0, None), (-3, dt.date(2000, 1, 1))]
     assert "dwh_create_date" in cleanse.stamp_load_time(df).columns
+
+
+def test_extract_csv_reader_keeps_text_as_written(spark, scratch):
+    import os
+    from salesyard.sources.bronze import BRONZE_SCHEMAS, read_extract
+    path = os.path.join(scratch, "cust_info.csv")
+    # Made-up customer rows: a quote inside a name, padded names, empty fields and a bad id.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date\n")
+        f.write('11000,CU000000011000, Jon ,"Yang,M,M,2025-10-06\n')
+        f.write("11001,CU000000011001,,Huang,S,,2025-10-06\n")
+        f.write("x,CU000000011002,Ruben,Torres,M,M,2025-10-06\n")
+    rows = read_extract(spark, path, BRONZE_SCHEMAS["crm_cust_info"]).collect()
+    assert len(rows) == 3
+    assert (rows[0]["cst_firstname"], rows[0]["cst_lastname"]) == (" Jon ", '"Yang')
+    assert rows[0]["cst_create_date"] == dt.date(2025, 10, 6)
+    assert rows[1]["cst_firstname"] is None and rows[1]["cst_gndr"] is None
+    assert rows[2]["cst_id"] is None and rows[2]["cst_firstname"] == "Ruben"
