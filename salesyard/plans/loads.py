@@ -1,4 +1,4 @@
-"""Layer loads: extract lines -> bronze, bronze -> silver, and the full refresh.
+"""Layer loads: extract lines or files -> bronze, bronze -> silver, and the full refresh.
 
 Every load is a full refresh of the latest snapshot, written as new version
 folders and published only when the whole layer is written (see
@@ -10,6 +10,7 @@ publication stays readable.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from salesyard.operators.keys import Keyed
 from salesyard.plans import storage
 from salesyard.plans.warehouse import silver_from_bronze
 from salesyard.sources.bronze import BRONZE_TABLES
-from salesyard.sources.extracts import classify_lines, quarantine, typed_rows
+from salesyard.sources import extract_files
+from salesyard.sources.extracts import classify_lines, quarantine, table_of_extract, typed_rows
 
 DEFAULT_AS_OF = _dt.date(2024, 1, 1)
 
@@ -63,6 +65,30 @@ def load_bronze(spark: SparkSession, lines: DataFrame, root: str, run_id: str |
     return spark.createDataFrame(rows, schema)
 
 
+def load_bronze_from_files(spark: SparkSession, source_dir: str, root: str,
+                           run_id: str | None = None) -> DataFrame:
+    """Lands the six bronze tables from CSV extract files under ``source_dir``.
+
+    Files are found by their path prefix (``crm/sales_details*.csv`` and so
+    on).  Malformed and too-wide records go to ``bronze._quarantine``.
+    Returns ``table_name, rows_loaded, rows_rejected`` for all six tables.
+    """
+    run_id = run_id or storage.new_run_id()
+    layer = storage.LayerWriter(spark, root, run_id)
+    classified = {t: extract_files.classify_records(extract_files.read_extract_files(spark, source_dir, t), t)
+                  for t in BRONZE_TABLES}
+    for table in BRONZE_TABLES:
+        layer.write(f"bronze.{table}", lambda t=table: extract_files.good_records(classified[t], t))
+    bad = [extract_files.bad_records(classified[t], t) for t in BRONZE_TABLES]
+    layer.write("bronze._quarantine", lambda: reduce(DataFrame.unionByName, bad))
+    layer.publish()
+    quarantined = storage.read_published(spark, root, "bronze._quarantine")
+    rejected = {r["table_name"]: r["n"] for r in quarantined.groupBy(
+        table_of_extract(F.col("extract")).alias("table_name")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = [(t, layer.rows[f"bronze.{t}"], rejected.get(t, 0)) for t in BRONZE_TABLES]
+    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_rejected bigint")
+
+
 def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], root: str, as_of=DEFAULT_AS_OF,
                 run_id: str | None = None, publish: bool = True) -> tuple[DataFrame, storage.LayerWriter]:
     """Rebuilds the six silver tables with one load stamp; returns rows read and written.

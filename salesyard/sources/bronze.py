@@ -81,7 +81,8 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
     No quoting: quotes are ordinary characters.  Empty fields are NULL and
     spaces are kept.  Malformed lines become NULL fields in ``PERMISSIVE``
-    mode; use :mod:`salesyard.sources.extracts` to validate and quarantine.
+    mode, and their text goes to a ``_corrupt_record`` column when the schema
+    has one; :mod:`salesyard.sources.extract_files` validates and sets them aside.
     """
     return (spark.read.schema(schema)
             .option("header", True)
@@ -92,4 +93,5 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampNTZFormat", "yyyy-MM-dd")
             .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_corrupt_record")
             .csv(path))

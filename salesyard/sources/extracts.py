@@ -21,7 +21,8 @@ _INT_RE = r"^[+-]?[0-9]+\z"
 _DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def _table_of(path: Column) -> Column:
+def table_of_extract(path: Column) -> Column:
+    """The bronze table an extract file feeds, from its path prefix (NULL for unknown files)."""
     expr = None
     for prefix, table in EXTRACT_PREFIXES.items():
         cond = path.startswith(prefix)
@@ -103,7 +104,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``extract, line_no, line, table_name, _fields, reason`` (reason NULL = good).
     """
     text = _strip_cr(F.col("line"))
-    staged = (lines.select("extract", "line_no", "line", _table_of(F.col("extract")).alias("table_name"),
+    staged = (lines.select("extract", "line_no", "line", table_of_extract(F.col("extract")).alias("table_name"),
                            text.alias("_text"))
               .where(F.col("table_name").isNotNull() & (F.col("line_no") != 1) & (F.col("_text") != "")))
     split = staged.withColumn("_fields", F.split(F.col("_text"), ",", -1)) \

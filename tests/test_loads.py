@@ -184,3 +184,36 @@ def test_published_relations_become_views(spark, base, scratch):
     assert "gold_fact_sales" in names and "silver_crm_cust_info" in names
     assert spark.sql("SELECT count(*) FROM gold_fact_sales").first()[0] == \
         storage.read_published(spark, scratch, "gold.fact_sales").count()
+
+
+def _write_extract_files(spark, base, folder):
+    """Writes every stored extract line back into its CSV file under ``folder``."""
+    rows = _lines(spark, base).orderBy("extract", "line_no").collect()
+    files = {}
+    for r in rows:
+        files.setdefault(r["extract"], []).append(r["line"])
+    for name, lines in files.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_csv_files_land_like_stored_lines(spark, data_root, folder, scratch, tmp_path):
+    base = os.path.join(data_root, folder)
+    source = str(tmp_path / "extracts")
+    _write_extract_files(spark, base, source)
+    from_files = {r["table_name"]: (r["rows_loaded"], r["rows_rejected"])
+                  for r in loads.load_bronze_from_files(spark, source, scratch).collect()}
+    lines_root = str(tmp_path / "from_lines")
+    from_lines = {r["table_name"]: (r["rows_loaded"], r["rows_rejected"])
+                  for r in loads.load_bronze(spark, _lines(spark, base), lines_root).collect()}
+    assert from_files == from_lines
+    for t in BRONZE_TABLES:
+        a = storage.read_published(spark, scratch, f"bronze.{t}")
+        b = storage.read_published(spark, lines_root, f"bronze.{t}")
+        assert spark_rows(a) == spark_rows(b)
+    qa = storage.read_published(spark, scratch, "bronze._quarantine").select("extract", "reason")
+    qb = storage.read_published(spark, lines_root, "bronze._quarantine").select("extract", "reason")
+    assert spark_rows(qa) == spark_rows(qb)
