@@ -217,7 +217,7 @@ def least_active_customers(fact: DataFrame, customers: Keyed, n: int = 3) -> Dat
     """
     per_key = fact.groupBy("customer_key").agg(F.count_distinct("order_number").alias("total_orders"))
     best = top_n(per_key, [F.asc("total_orders"), F.asc_nulls_first("customer_key")], n)
-    named = star_join(best, customers, "customer_key", ["first_name", "last_name"])
+    named = star_join(best, customers, "customer_key", ["first_name", "last_name"], left_rows=n)
     return named.select("customer_key", "first_name", "last_name", "total_orders") \
         .orderBy(F.asc("total_orders"), F.asc_nulls_first("customer_key"))
 

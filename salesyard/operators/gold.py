@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesyard.functions.expressions import prefer_source
 from salesyard.operators.cleanse import current_versions, rename_columns
-from salesyard.operators.joins import enrich, lookup_left
+from salesyard.operators.joins import BROADCAST_ROW_LIMIT, enrich, lookup_left
 from salesyard.operators.keys import Keyed, add_surrogate_key
 
 CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -89,13 +89,22 @@ def lookup_surrogate_keys(df: DataFrame, dim: Keyed, natural_key: str, dim_natur
     return lookup_left(df, keys, natural_key, dim_natural_key, dim_rows=dim.rows, fold_case=fold_case)
 
 
-def star_join(df: DataFrame, dim: Keyed, key: str, attributes: list[str] | tuple[str, ...]) -> DataFrame:
+def star_join(df: DataFrame, dim: Keyed, key: str, attributes: list[str] | tuple[str, ...],
+              left_rows: int | None = None) -> DataFrame:
     """Attaches dimension attributes by surrogate key; unmatched rows get NULLs.
 
     Meant for rows already aggregated per key, so the join sees one row per
-    key rather than one per order line.
+    key rather than one per order line.  ``left_rows`` is a known bound on
+    ``df`` (a top-n result): when it is small, the dimension is first cut
+    down to those keys by a semi join against the broadcast keys, so a large
+    dimension is scanned once and never shuffled.
     """
-    return lookup_left(df, dim.df.select(key, *attributes), key, key, dim_rows=dim.rows)
+    attrs = dim.df.select(key, *attributes)
+    if left_rows is not None and left_rows <= BROADCAST_ROW_LIMIT and dim.rows > BROADCAST_ROW_LIMIT:
+        wanted = F.broadcast(df.select(key).where(F.col(key).isNotNull()).distinct())
+        attrs = attrs.join(wanted, key, "left_semi")
+        return lookup_left(df, attrs, key, key, dim_rows=left_rows)
+    return lookup_left(df, attrs, key, key, dim_rows=dim.rows)
 
 
 def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame:

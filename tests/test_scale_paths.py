@@ -125,3 +125,15 @@ def test_shuffled_lookup_lets_adaptive_execution_split_a_hot_key(spark, capsys):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_star_join_of_a_top_n_cuts_a_large_dimension_first(spark):
+    from salesyard.operators.gold import star_join
+    from salesyard.operators.keys import Keyed
+    dim = spark.createDataFrame([(i, f"n{i}") for i in range(1, 200)], "k long, name string")
+    top = spark.createDataFrame([(5, 1), (None, 2), (500, 3)], "k long, total int")
+    # The dimension's row count is overstated so that it counts as too large to broadcast.
+    large = Keyed(dim, 10**9)
+    got = {r["total"]: r["name"] for r in star_join(top, large, "k", ["name"], left_rows=3).collect()}
+    assert got == {1: "n5", 2: None, 3: None}
+    assert {r["total"]: r["name"] for r in star_join(top, large, "k", ["name"]).collect()} == got
