@@ -107,7 +107,8 @@ def lookup_left(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
         return fact.join(right, fact[fact_key] == right["_dk"], "left").drop("_dk")
     hot = list(hot_rows)
     n = salts if salts is not None else salt_count(hot_rows, rows_per_task)
-    is_hot_fact = F.col(fact_key).isin(hot)
+    # NULL keys match nothing but still share one hash: spread them like a hot key.
+    is_hot_fact = F.col(fact_key).isin(hot) | F.col(fact_key).isNull()
     salt = F.when(is_hot_fact, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(n))) \
         .otherwise(F.lit(0))
     left = fact.withColumn("_salt", salt.cast("int"))

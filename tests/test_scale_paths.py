@@ -47,6 +47,18 @@ def test_dense_keys_with_capped_range_count_equal_global_numbering(spark):
     assert {r["id"]: r["k"] for r in keyed.df.collect()} == expected
 
 
+def test_salted_join_spreads_null_keys_and_keeps_them_unmatched(spark):
+    # A third of the fact rows have no key at all, another third share key 3.
+    fact = spark.createDataFrame([(None if i % 3 == 0 else (3 if i % 3 == 1 else i % 40), i) for i in range(900)],
+                                 "k int, v int")
+    dim = spark.createDataFrame([(i, f"d{i}") for i in range(40)], "k int, name string")
+    salted = lookup_left(fact, dim, "k", "k", dim_rows=None, salts=8, skew="salt")
+    got = {r["v"]: r["name"] for r in salted.collect()}
+    assert len(got) == 900
+    assert all(got[v] is None for v in range(0, 900, 3))
+    assert all(got[v] == "d3" for v in range(1, 900, 3))
+
+
 def test_salt_count_follows_the_hottest_key():
     assert salt_count({"a": 10_000_000, "b": 3}, 1_000_000) == 10
     assert salt_count({"a": 5}, 1_000_000) == 2
