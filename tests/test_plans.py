@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import inspect
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from salesyard.__main__ import job_names
 from salesyard.plans import jobs
 
 # Jobs that store tables or run streams; their plans are covered by the load and stream tests.
 WRITING = {"load_bronze", "load_silver", "refresh_warehouse", "upsert_silver_customers",
            "stream_sales_extracts", "streaming_monthly_sales", "quality_summary"}
 
-READ_ONLY = sorted(
-    name for name, fn in vars(jobs).items()
-    if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__
-    and list(inspect.signature(fn).parameters) == ["spark", "base_dir"] and name not in WRITING)
+READ_ONLY = [name for name in job_names() if name not in WRITING]
 
 # Operators that would mean per-row Python, all-pairs work, or a join without keys.
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"]
