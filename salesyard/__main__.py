@@ -1,7 +1,7 @@
 """Command line: run one warehouse job and store or show its result.
 
-    spark-submit --master yarn salesyard/__main__.py customer_report /data/bronze --output /data/reports/customers
     python -m salesyard sales_by_year /data/bronze --show 20
+    spark-submit --py-files salesyard.zip salesyard/__main__.py product_report /data/bronze --output /data/rp
 
 The job names are the functions of :mod:`salesyard.plans.jobs`.  With
 ``--output`` the result is written as Parquet (replacing what is there);

@@ -78,6 +78,13 @@ def file_signature(spark: SparkSession, paths: list[str]) -> tuple:
     return tuple(out)
 
 
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """True when at least one file or folder matches the glob ``pattern``."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

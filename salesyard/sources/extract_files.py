@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesyard.plans.storage import glob_matches
 from salesyard.sources.bronze import BRONZE_SCHEMAS, EXTRACT_PREFIXES, TEXT_WIDTH, read_extract
 
 CORRUPT = "_corrupt_record"
@@ -29,13 +30,6 @@ def extract_glob(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{prefix}*.csv"
 
 
-def _has_files(spark: SparkSession, pattern: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return found is not None and len(found) > 0
-
-
 def read_extract_files(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """``extract``, the declared columns and ``_corrupt_record`` for every record of the table's files.
 
@@ -45,7 +39,7 @@ def read_extract_files(spark: SparkSession, source_dir: str, table: str) -> Data
     schema = BRONZE_SCHEMAS[table]
     with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
     pattern = extract_glob(source_dir, table)
-    if not _has_files(spark, pattern):
+    if not glob_matches(spark, pattern):
         empty = T.StructType([T.StructField("extract", T.StringType()), *with_corrupt.fields])
         return spark.createDataFrame([], empty)
     records = read_extract(spark, pattern, with_corrupt)
