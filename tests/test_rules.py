@@ -182,3 +182,32 @@ def test_extract_csv_reader_keeps_text_as_written(spark, scratch):
     assert rows[0]["cst_create_date"] == dt.date(2025, 10, 6)
     assert rows[1]["cst_firstname"] is None and rows[1]["cst_gndr"] is None
     assert rows[2]["cst_id"] is None and rows[2]["cst_firstname"] == "Ruben"
+
+
+def _fact(spark, rows):
+    return spark.createDataFrame(rows, "order_number string, product_key long, customer_key long, "
+                                       "order_date date, sales_amount int, quantity int, price int")
+
+
+def test_monthly_mean_price_and_its_cumulative_mean(spark):
+    from salesyard.operators import analytics
+    fact = _fact(spark, [("o1", 1, 1, dt.date(2020, 1, 3), 1, 1, 1), ("o2", 1, 1, dt.date(2020, 1, 9), 2, 1, 2),
+                         ("o3", 1, 1, dt.date(2020, 2, 1), 4, 1, 4), ("o4", 1, 1, None, 100, 1, 100)])
+    got = [(r["month"], r["avg_price"], r["moving_average"]) for r in analytics.monthly_running_price(fact).collect()]
+    assert got == [(dt.date(2020, 1, 1), 1, 1), (dt.date(2020, 2, 1), 4, 2)]
+
+
+def test_yearly_performance_against_mean_and_previous_year(spark):
+    from salesyard.operators import analytics
+    from salesyard.operators.keys import Keyed
+    fact = _fact(spark, [("o1", 1, 1, dt.date(2011, 5, 1), 10, 1, 10), ("o2", 1, 1, dt.date(2013, 5, 1), 15, 1, 15)])
+    products = Keyed(spark.createDataFrame([(1, "Bike")], "product_key long, product_name string"), 1)
+    got = [(r["order_year"], r["current_sales"], r["avg_sales_year"], r["difference_avg"], r["prev_year_sales"],
+            r["prev_year_diff"]) for r in analytics.product_yearly_performance(fact, products).collect()]
+    assert got == [(2011, 10, 12, -2, None, None), (2013, 15, 12, 3, 10, 5)]
+
+
+def test_future_dates_end_after_the_as_of_day(spark):
+    from salesyard.functions.expressions import null_future_dates
+    df = spark.createDataFrame([(dt.date(2024, 1, 1),), (dt.date(2024, 1, 2),)], "d date")
+    assert [r[0] for r in df.select(null_future_dates("d", dt.date(2024, 1, 1))).collect()] == [dt.date(2024, 1, 1), None]
