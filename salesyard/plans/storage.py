@@ -85,6 +85,12 @@ def glob_matches(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a scratch folder that the caller created earlier in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

@@ -34,21 +34,49 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("cst_id")), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def merge_customers(spark: SparkSession, incoming: DataFrame, target: str, buckets: int = 64) -> None:
-    """Merges raw customer rows (bronze columns) into the stored table at ``target``."""
-    fresh = _latest(incoming).select("*", _bucket(buckets))
-    if not storage.is_complete(spark, target):
-        fresh.write.mode("overwrite").partitionBy("bucket").parquet(target)
+_BUCKETS = "_buckets"
+
+
+def bucket_count(rows: int, rows_per_bucket: int = 2_000_000, least: int = 8, most: int = 8192) -> int:
+    """Buckets for a table of ``rows`` customers: about ``rows_per_bucket`` each, within bounds."""
+    return max(least, min(most, -(-rows // rows_per_bucket)))
+
+
+def stored_bucket_count(spark: SparkSession, target: str) -> int | None:
+    """The bucket count recorded when the table at ``target`` was first written."""
+    marker = f"{target.rstrip('/')}/{_BUCKETS}"
+    if not storage.is_complete(spark, marker):
+        return None
+    return int(spark.read.parquet(marker).first()["buckets"])
+
+
+def merge_customers(spark: SparkSession, incoming: DataFrame, target: str, buckets: int | None = None) -> None:
+    """Merges raw customer rows (bronze columns) into the stored table at ``target``.
+
+    The first write fixes the bucket count (``buckets``, or one per about two
+    million customers) and records it beside the data; later merges use the
+    recorded count whatever ``buckets`` says, so ids never change bucket.
+    """
+    stored = stored_bucket_count(spark, target) if storage.is_complete(spark, target) else None
+    if stored is None:
+        latest = _latest(incoming)
+        n = buckets or bucket_count(latest.count())
+        latest.select("*", _bucket(n)).write.mode("overwrite").partitionBy("bucket").parquet(target)
+        spark.createDataFrame([(n,)], "buckets int").coalesce(1).write.mode("overwrite") \
+            .parquet(f"{target.rstrip('/')}/{_BUCKETS}")
         return
+    fresh = _latest(incoming).select("*", _bucket(stored))
     touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
     if not touched:
         return
     current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
     merged = _latest(current.select(*CUSTOMER_COLUMNS).unionByName(fresh.select(*CUSTOMER_COLUMNS)))
+    # The merged buckets are staged first: the target cannot be overwritten while it is read.
     staging = f"{target.rstrip('/')}_staging/{storage.new_run_id()}"
-    merged.select("*", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    merged.select("*", _bucket(stored)).write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
+    storage.remove_own_folder(spark, staging)
 
 
 def read_customers(spark: SparkSession, target: str) -> DataFrame:

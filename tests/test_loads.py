@@ -98,8 +98,14 @@ def test_upsert_matches_full_rebuild_and_is_idempotent(spark, base, scratch, tmp
     assert spark_rows(upsert.read_customers(spark, target)) == spark_rows(full)
     other = str(tmp_path / "reverse")
     upsert.merge_customers(spark, extract, other, buckets=8)
-    upsert.merge_customers(spark, bronze, other, buckets=8)
+    upsert.merge_customers(spark, bronze, other, buckets=3)
     assert spark_rows(upsert.read_customers(spark, other)) == spark_rows(full)
+    assert upsert.stored_bucket_count(spark, other) == 8
+    assert not os.listdir(f"{target}_staging")
+    sized = str(tmp_path / "sized")
+    upsert.merge_customers(spark, bronze, sized)
+    assert upsert.stored_bucket_count(spark, sized) == upsert.bucket_count(full.count()) == 8
+    assert upsert.bucket_count(10**10) == 5000 and upsert.bucket_count(10**13) == 8192
 
 
 def _split_lines(spark, base, folder, parts):
