@@ -28,6 +28,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Parses the arguments, runs the job and writes or shows its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="salesyard", description="Run one sales-warehouse job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("base_dir", help="folder holding the bronze Parquet tables")

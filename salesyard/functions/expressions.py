@@ -134,6 +134,7 @@ def trim_spaces(column) -> Column:
 
 
 def rtrim_spaces(column) -> Column:
+    """Removes trailing U+0020 spaces only."""
     return F.rtrim(_c(column))
 
 

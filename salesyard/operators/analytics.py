@@ -78,6 +78,7 @@ def customer_age_range(customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def sales_measure_columns() -> list[Column]:
+    """Aggregates shared by the exact and approximate headline measures."""
     return [F.sum("sales_amount").cast("long").alias("total_sales"),
             F.sum("quantity").cast("long").alias("items_sold"),
             int_avg("price").alias("avg_price"),
@@ -141,14 +142,17 @@ def _count_by(df: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def customers_by_country(customers: DataFrame) -> DataFrame:
+    """Customers per country, largest first."""
     return _count_by(customers, "country", "total_cust")
 
 
 def customers_by_gender(customers: DataFrame) -> DataFrame:
+    """Customers per reconciled gender, largest first."""
     return _count_by(customers, "gender", "total_cust")
 
 
 def products_by_category(products: DataFrame) -> DataFrame:
+    """Current products per category, largest first."""
     return _count_by(products, "category", "total_products")
 
 

@@ -43,10 +43,12 @@ def check_primary_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def check_customer_ids(customers: DataFrame) -> DataFrame:
+    """Customer ids that repeat, and the NULL id, with row counts."""
     return check_primary_key(customers, "cst_id").select("cst_id", "row_count")
 
 
 def check_product_ids(products: DataFrame) -> DataFrame:
+    """Product version ids that repeat, and the NULL id, with row counts."""
     return check_primary_key(products, "prd_id").select("prd_id", "row_count")
 
 

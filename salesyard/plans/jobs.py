@@ -35,26 +35,32 @@ def _star(spark: SparkSession, base_dir: str, as_written: bool = False) -> Star:
 
 
 def silver_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleansed CRM customers: the latest version per id, names trimmed, codes decoded."""
     return cleanse.silver_customers(read_bronze(spark, base_dir, "crm_cust_info"))
 
 
 def silver_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleansed product versions: key split into category and number, cost defaulted, validity recomputed."""
     return cleanse.silver_products(read_bronze(spark, base_dir, "crm_prd_info"))
 
 
 def silver_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleansed order lines: integer dates parsed, amount and price repaired, every line kept."""
     return cleanse.silver_sales(read_bronze(spark, base_dir, "crm_sales_details"))
 
 
 def silver_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleansed ERP demographics: key prefix removed, future birth dates nulled, gender normalized."""
     return cleanse.silver_demographics(read_bronze(spark, base_dir, "erp_cust_az12"), AS_OF)
 
 
 def silver_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleansed ERP countries: key dashes and line breaks removed, spellings left as they are."""
     return cleanse.silver_locations(read_bronze(spark, base_dir, "erp_loc_a101"))
 
 
 def silver_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleansed product categories: maintenance flag trimmed, repeated rows kept once."""
     return cleanse.silver_categories(read_bronze(spark, base_dir, "erp_px_cat_g1v2"))
 
 
@@ -62,28 +68,34 @@ def silver_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer dimension with its dense surrogate key."""
     return _star(spark, base_dir).customers.df
 
 
 def dim_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product dimension of current versions with its dense surrogate key."""
     return _star(spark, base_dir).products.df
 
 
 def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales fact: every cleansed order line with both surrogate keys."""
     return _star(spark, base_dir).fact
 
 
 def customer_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer with a dated sale: measures, age band, spend segment, recency and averages."""
     star = _star(spark, base_dir)
     return reports.customer_report(star.fact, star.customers, AS_OF)
 
 
 def customer_report_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer report with the original column list and gender reading, for reconciliation."""
     star = _star(spark, base_dir, as_written=True)
     return reports.customer_report(star.fact, star.customers, AS_OF, as_written=True)
 
 
 def product_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product with a dated sale: measures, recency, performance segment and averages."""
     star = _star(spark, base_dir)
     return reports.product_report(star.fact, star.products, AS_OF)
 
@@ -92,125 +104,153 @@ def product_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct customer countries."""
     return analytics.countries(_star(spark, base_dir).customers.df)
 
 
 def product_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct category, subcategory and product-name combinations of current products."""
     return analytics.product_hierarchy(_star(spark, base_dir).products.df)
 
 
 def order_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last order dates and the calendar years and months between them."""
     return analytics.order_date_range(_star(spark, base_dir).fact)
 
 
 def customer_age_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ages of the oldest and youngest customers on the report day."""
     return analytics.customer_age_range(_star(spark, base_dir).customers.df, AS_OF)
 
 
 def sales_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline measures: revenue, items, mean price, lines, distinct orders and buyers."""
     return analytics.sales_measures(_star(spark, base_dir).fact)
 
 
 def approx_sales_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline measures with sketch-based distinct counts, for very large facts."""
     return analytics.approx_sales_measures(_star(spark, base_dir).fact)
 
 
 def dimension_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product rows, distinct products and customers in the dimensions."""
     star = _star(spark, base_dir)
     return analytics.dimension_counts(star.customers.df, star.products.df)
 
 
 def key_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seven key business measures as a name-value list."""
     star = _star(spark, base_dir)
     return analytics.key_measures(star.fact, star.customers.df, star.products.df)
 
 
 def customers_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per country, largest first."""
     return analytics.customers_by_country(_star(spark, base_dir).customers.df)
 
 
 def customers_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per reconciled gender, largest first."""
     return analytics.customers_by_gender(_star(spark, base_dir).customers.df)
 
 
 def products_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current products per category, largest first."""
     return analytics.products_by_category(_star(spark, base_dir).products.df)
 
 
 def avg_cost_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Truncated mean product cost per category, highest first."""
     return analytics.avg_cost_by_category(_star(spark, base_dir).products.df)
 
 
 def revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per product category, highest first."""
     star = _star(spark, base_dir)
     return analytics.revenue_by_category(star.fact, star.products)
 
 
 def revenue_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per customer with the customer's name, highest first."""
     star = _star(spark, base_dir)
     return analytics.revenue_by_customer(star.fact, star.customers)
 
 
 def items_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items sold per customer country, highest first."""
     star = _star(spark, base_dir)
     return analytics.items_by_country(star.fact, star.customers)
 
 
 def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five product names with the highest revenue."""
     star = _star(spark, base_dir)
     return analytics.top_products(star.fact, star.products)
 
 
 def bottom_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five product names with the lowest revenue."""
     star = _star(spark, base_dir)
     return analytics.bottom_products(star.fact, star.products)
 
 
 def ranked_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five top-revenue product names with their rank."""
     star = _star(spark, base_dir)
     return analytics.ranked_products(star.fact, star.products)
 
 
 def least_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three buying customers with the fewest distinct orders."""
     star = _star(spark, base_dir)
     return analytics.least_active_customers(star.fact, star.customers)
 
 
 def sales_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, buying customers and quantity per order year."""
     return analytics.sales_by_year(_star(spark, base_dir).fact)
 
 
 def sales_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, buying customers and quantity per order month."""
     return analytics.sales_by_month(_star(spark, base_dir).fact)
 
 
 def approx_sales_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly revenue and quantity with a sketch-based count of buying customers."""
     return analytics.approx_sales_by_year(_star(spark, base_dir).fact)
 
 
 def monthly_running_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue with a running total over all months."""
     return analytics.monthly_running_sales(_star(spark, base_dir).fact)
 
 
 def monthly_running_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly truncated mean price and its cumulative mean."""
     return analytics.monthly_running_price(_star(spark, base_dir).fact)
 
 
 def product_yearly_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product name's yearly sales against its mean year and its previous year."""
     star = _star(spark, base_dir)
     return analytics.product_yearly_performance(star.fact, star.products)
 
 
 def category_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each category's revenue and its percentage of all revenue."""
     star = _star(spark, base_dir)
     return analytics.category_share(star.fact, star.products)
 
 
 def product_cost_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current products per cost band."""
     return analytics.product_cost_bands(_star(spark, base_dir).products.df)
 
 
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per spend segment (VIP, Regular, New)."""
     return analytics.customer_segments(_star(spark, base_dir).fact)
 
 
@@ -226,50 +266,61 @@ def _silver(spark: SparkSession, base_dir: str):
 
 
 def check_customer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer ids that repeat or are missing in the raw CRM table."""
     return quality.check_customer_ids(read_bronze(spark, base_dir, "crm_cust_info"))
 
 
 def check_product_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product version ids that repeat or are missing in the raw product table."""
     return quality.check_product_ids(read_bronze(spark, base_dir, "crm_prd_info"))
 
 
 def check_name_whitespace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw text values with leading or trailing spaces, with occurrences."""
     return quality.check_name_whitespace(_bronze(spark, base_dir))
 
 
 def check_sales_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order-line columns holding NULLs, with how many rows."""
     return quality.check_sales_nulls(read_bronze(spark, base_dir, "crm_sales_details"))
 
 
 def check_product_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw product versions that end before they start."""
     return quality.check_product_dates(read_bronze(spark, base_dir, "crm_prd_info"))
 
 
 def check_int_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Integer order, ship and due dates that name no calendar day."""
     return quality.check_int_dates(read_bronze(spark, base_dir, "crm_sales_details"))
 
 
 def check_future_birthdates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw ERP rows born after the report day."""
     return quality.check_future_birthdates(read_bronze(spark, base_dir, "erp_cust_az12"), AS_OF)
 
 
 def check_amount_rule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw order lines whose amount is not quantity times price."""
     return quality.check_amount_rule(read_bronze(spark, base_dir, "crm_sales_details"))
 
 
 def check_sales_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order-line product keys and customer ids that match no product or customer."""
     silver = _silver(spark, base_dir)
     return quality.check_sales_orphans(read_bronze(spark, base_dir, "crm_sales_details"),
                                        silver.products, silver.customers)
 
 
 def check_erp_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ERP customer keys that match no CRM customer."""
     silver = _silver(spark, base_dir)
     return quality.check_erp_orphans(read_bronze(spark, base_dir, "crm_cust_info"),
                                      silver.demographics, silver.locations)
 
 
 def check_join_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Natural keys that stop being unique once enriched for the dimensions."""
     silver = _silver(spark, base_dir)
     return quality.check_join_fanout(
         customers_enriched(silver.customers, silver.demographics, silver.locations),
@@ -277,32 +328,39 @@ def check_join_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gender_source_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CRM and ERP gender pairs, the value the dimension keeps, and customer counts."""
     silver = _silver(spark, base_dir)
     return quality.gender_source_agreement(silver.customers, silver.demographics)
 
 
 def check_star_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows missing the product, the customer, or either dimension row."""
     return quality.check_star_integrity(_star(spark, base_dir).fact)
 
 
 def check_value_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of missing or negative costs and non-positive sales measures."""
     return quality.check_value_ranges(read_bronze(spark, base_dir, "crm_prd_info"),
                                       read_bronze(spark, base_dir, "crm_sales_details"))
 
 
 def value_domains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct raw values of every coded column, with occurrences."""
     return quality.value_domains(_bronze(spark, base_dir))
 
 
 def length_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct values of padded columns with raw and trimmed lengths and hidden characters."""
     return quality.length_profile(_bronze(spark, base_dir))
 
 
 def check_text_widths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw text values longer than the declared 50-character width."""
     return quality.check_text_widths(_bronze(spark, base_dir))
 
 
 def quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs every check, keeps the flagged rows, and reports how many each flagged."""
     root = root_for(spark, base_dir, "quality")
     return quality_run.quality_summary(spark, _bronze(spark, base_dir), root, AS_OF)
 
@@ -316,10 +374,12 @@ def _raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def profile_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count of every raw input table."""
     return quality.profile_tables(_raw_tables(spark, base_dir))
 
 
 def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw column with its position, type and NULL count."""
     return quality.profile_columns(_raw_tables(spark, base_dir))
 
 
@@ -331,29 +391,35 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_sales_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Good sales-detail extract lines as typed order-line rows with file and line number."""
     return typed_rows(classify_lines(_lines(spark, base_dir)), "crm_sales_details")
 
 
 def parse_customer_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Good customer extract lines as typed customer rows with file and line number."""
     return typed_rows(classify_lines(_lines(spark, base_dir)), "crm_cust_info")
 
 
 def quarantine_extract_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Malformed extract lines with the first rule each breaks."""
     return quarantine(classify_lines(_lines(spark, base_dir)))
 
 
 def load_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lands the extract lines as six bronze tables, publishes them, and reports counts."""
     root = root_for(spark, base_dir, "warehouse")
     return loads.load_bronze(spark, _lines(spark, base_dir), root)
 
 
 def load_silver(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuilds and publishes the six silver tables, reporting rows read and written."""
     root = root_for(spark, base_dir, "warehouse")
     summary, _ = loads.load_silver(spark, _bronze(spark, base_dir), root, AS_OF)
     return summary
 
 
 def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuilds silver and gold together, publishing each layer whole, and reports row counts."""
     root = root_for(spark, base_dir, "warehouse")
     return loads.refresh_warehouse(spark, _bronze(spark, base_dir), root, AS_OF)
 

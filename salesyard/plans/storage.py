@@ -92,6 +92,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -102,15 +103,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def new_run_id(now: _dt.datetime | None = None) -> str:
+    """A sortable run id: the start time to the second plus a short random suffix."""
     now = now or _dt.datetime.now()
     return now.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
 def run_started_at(run_id: str) -> _dt.datetime:
+    """The start time encoded in a run id."""
     return _dt.datetime.strptime(run_id.split("-")[0], "%Y%m%dT%H%M%S")
 
 
 def version_path(root: str, run_id: str, relation: str) -> str:
+    """The folder one run writes a relation to; never a published folder of another run."""
     return f"{root.rstrip('/')}/runs/{run_id}/{relation}"
 
 
@@ -144,6 +148,7 @@ def published(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def read_published(spark: SparkSession, root: str, relation: str) -> DataFrame:
+    """The latest published version of ``relation`` under ``root``."""
     current = published(spark, root)
     if relation not in current:
         raise KeyError(f"{relation} has not been published under {root}")
@@ -172,6 +177,7 @@ def log_load(spark: SparkSession, root: str, entries: list[tuple]) -> None:
 
 
 def read_load_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every load-log row written under ``root``."""
     return spark.read.schema(_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/{LOAD_LOG}")
 
 

@@ -30,6 +30,8 @@ DEFAULT_AS_OF = _dt.date(2024, 1, 1)
 
 
 class Silver(NamedTuple):
+    """The six silver tables of one load."""
+
     customers: DataFrame
     products: DataFrame
     sales: DataFrame
@@ -73,6 +75,7 @@ def star_from_silver(silver: Silver) -> Star:
 
 def star_from_bronze(spark: SparkSession, bronze_dir: str, as_of=DEFAULT_AS_OF,
                      as_written: bool = False) -> Star:
+    """The star built from the bronze tables under ``bronze_dir``, without caching."""
     return star_from_silver(read_silver_inputs(spark, bronze_dir, as_of, as_written))
 
 

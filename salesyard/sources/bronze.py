@@ -54,6 +54,7 @@ EXTRACT_PREFIXES: dict[str, str] = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where the bronze table ``name`` is stored under ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 
@@ -73,6 +74,7 @@ def read_bronze(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_bronze_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """All six bronze tables under ``base_dir`` by name."""
     return {name: read_bronze(spark, base_dir, name) for name in BRONZE_TABLES}
 
 
