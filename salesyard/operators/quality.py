@@ -178,10 +178,21 @@ def _orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: st
 
 
 def check_sales_orphans(sales: DataFrame, silver_products: DataFrame, silver_customers: DataFrame) -> DataFrame:
-    """Order-line product keys and customer ids that match no product or customer."""
-    prods = _orphans(sales, "sls_prd_key", silver_products, "prd_key", "kind", "product", "value")
-    custs = _orphans(sales, "sls_cust_id", silver_customers, "cst_id", "kind", "customer", "value")
-    return prods.unionByName(custs)
+    """Order-line product keys and customer ids that match no product or customer.
+
+    Both keys come from one pass over the order lines: each line yields a
+    (kind, value) pair per key, the pairs are counted (combined map-side),
+    and the counted pairs are anti-joined with the parents' keys at once.
+    """
+    pairs = F.array(F.struct(F.lit("product").alias("kind"), F.col("sls_prd_key").alias("value")),
+                    F.struct(F.lit("customer").alias("kind"), F.col("sls_cust_id").cast("string").alias("value")))
+    per_key = (sales.select(F.inline(pairs)).where(F.col("value").isNotNull())
+               .groupBy("kind", "value").agg(F.count(F.lit(1)).alias("occurrences")))
+    parents = (silver_products.select(F.lit("product").alias("kind"), F.col("prd_key").alias("value"))
+               .unionByName(silver_customers.select(F.lit("customer").alias("kind"),
+                                                    F.col("cst_id").cast("string").alias("value")))
+               .where(F.col("value").isNotNull()).distinct())
+    return per_key.join(parents, ["kind", "value"], "left_anti").select("kind", "value", "occurrences")
 
 
 def check_erp_orphans(bronze_customers: DataFrame, silver_demographics: DataFrame,
