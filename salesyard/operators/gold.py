@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from salesyard.functions.expressions import prefer_source
 from salesyard.operators.cleanse import current_versions, rename_columns
-from salesyard.operators.joins import BROADCAST_ROW_LIMIT, enrich, lookup_left
+from salesyard.operators.joins import (
+    BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, enrich, estimated_bytes, lookup_left,
+)
 from salesyard.operators.keys import Keyed, add_surrogate_key
 
 CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -100,7 +102,8 @@ def star_join(df: DataFrame, dim: Keyed, key: str, attributes: list[str] | tuple
     dimension is scanned once and never shuffled.
     """
     attrs = dim.df.select(key, *attributes)
-    if left_rows is not None and left_rows <= BROADCAST_ROW_LIMIT and dim.rows > BROADCAST_ROW_LIMIT:
+    dim_broadcast = dim.rows <= BROADCAST_ROW_LIMIT and estimated_bytes(attrs, dim.rows) <= BROADCAST_BYTE_LIMIT
+    if left_rows is not None and left_rows <= BROADCAST_ROW_LIMIT and not dim_broadcast:
         wanted = F.broadcast(df.select(key).where(F.col(key).isNotNull()).distinct())
         attrs = attrs.join(wanted, key, "left_semi")
         return lookup_left(df, attrs, key, key, dim_rows=left_rows)

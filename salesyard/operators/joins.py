@@ -14,8 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is ever broadcast.
+# Largest lookup side that is ever broadcast: in rows, and in estimated bytes.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+# Estimated bytes per value by type name when sizing a broadcast; text is counted generously.
+_VALUE_BYTES = {"string": 48, "bigint": 8, "int": 4, "smallint": 2, "tinyint": 1, "double": 8,
+                "float": 4, "date": 4, "timestamp": 8, "timestamp_ntz": 8, "boolean": 1}
+
+
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """An estimate of ``rows`` rows of ``df`` held in memory (unknown types count 64 bytes)."""
+    per_row = 16 + sum(_VALUE_BYTES.get(f.dataType.simpleString(), 64) for f in df.schema.fields)
+    return rows * per_row
 
 
 def folded_key(column) -> Column:
@@ -82,8 +93,9 @@ def lookup_left(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 skew: str = "auto") -> DataFrame:
     """Left-joins ``dim`` (already projected to the wanted columns) onto ``fact``.
 
-    With ``dim_rows`` known and within ``broadcast_limit`` the dimension is
-    broadcast and the fact is never shuffled.  Otherwise the join is shuffled
+    With ``dim_rows`` known and within ``broadcast_limit`` (and its estimated
+    size within ``BROADCAST_BYTE_LIMIT``) the dimension is broadcast and the
+    fact is never shuffled.  Otherwise the join is shuffled
     and hot keys are split across tasks: by adaptive execution's skew join
     when the session has it on (``skew="auto"``, no extra pass over the
     fact), or by salting (``skew="salt"``, or "auto" with it off): keys found
@@ -98,7 +110,8 @@ def lookup_left(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
         return lookup_left(keyed, dim, "_fk", dim_key, dim_rows, salts, rows_per_task,
                            broadcast_limit, skew=skew).drop("_fk")
     right = dim.withColumnRenamed(dim_key, "_dk")
-    if dim_rows is not None and dim_rows <= broadcast_limit:
+    if (dim_rows is not None and dim_rows <= broadcast_limit
+            and estimated_bytes(right, dim_rows) <= BROADCAST_BYTE_LIMIT):
         return fact.join(F.broadcast(right), fact[fact_key] == right["_dk"], "left").drop("_dk")
     if skew == "auto" and adaptive_skew_join(fact.sparkSession):
         return fact.join(right, fact[fact_key] == right["_dk"], "left").drop("_dk")

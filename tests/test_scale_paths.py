@@ -149,3 +149,11 @@ def test_star_join_of_a_top_n_cuts_a_large_dimension_first(spark):
     got = {r["total"]: r["name"] for r in star_join(top, large, "k", ["name"], left_rows=3).collect()}
     assert got == {1: "n5", 2: None, 3: None}
     assert {r["total"]: r["name"] for r in star_join(top, large, "k", ["name"]).collect()} == got
+
+
+def test_broadcast_needs_both_a_row_and_a_byte_bound(spark):
+    from salesyard.operators.joins import BROADCAST_BYTE_LIMIT, estimated_bytes
+    narrow = spark.createDataFrame([], "k long, v long")
+    wide = spark.createDataFrame([], ", ".join(f"c{i} string" for i in range(40)))
+    assert estimated_bytes(narrow, 2_000_000) <= BROADCAST_BYTE_LIMIT
+    assert estimated_bytes(wide, 2_000_000) > BROADCAST_BYTE_LIMIT
