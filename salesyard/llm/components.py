@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesyard.llm.stored import stored
+from salesyard.llm.stored import stored_with
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         root = large.groupBy("u").agg(F.min("v").alias("m"))
         moved = large.join(root, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = stored(moved.unionByName(root.select("u", F.col("m").alias("v"))).distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        edges, now = stored_with(moved.unionByName(root.select("u", F.col("m").alias("v"))).distinct(),
+                                 digest=F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
         if now == before:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
         before = now

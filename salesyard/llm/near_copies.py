@@ -5,8 +5,8 @@ a shingle counts as a shingle of its own.  Each of ``SKETCHES`` hash functions
 picks the ``PICKED`` smallest shingles of a text and keeps them in text order,
 so two texts agree on a sketch only if they share these shingles in the same
 order: the sketch follows edit similarity, not just overlap.  Texts that agree
-on any of the triples of sketches in ``BANDS`` are candidates; a pair at the
-similarity limit misses all of them less than once in a thousand times.
+on three sketches form a group of candidates; there are ``BANDS`` choices of
+three, and a pair at the similarity limit agrees on about ten of them.
 
 Candidates are confirmed by aligning their shingle sequences within a diagonal
 band as wide as a similar pair can shift.  The similarity is the number of
@@ -14,11 +14,16 @@ aligned shingles over all shingles of both texts, and at least ``SIMILARITY``
 links them.
 
 Exact copies (same words, whatever the whitespace) are merged first and never
-compared.  Within a group of agreeing sketches every text is compared with the
-group's first text only; texts that differ from it go on among themselves in
-further passes, each with ``LEADERS`` texts to compare with, until every group
-is settled.  So a group of n near-copies costs n comparisons, and the passes
-end by themselves without a limit.
+compared.  In every group each text is compared with the group's first text, and
+chains of links make one class, so n near-copies cost about n comparisons.
+
+Texts that share only a common passage also meet in groups, which can be large
+although no pair is similar.  A large group whose texts are not connected yet is
+split: each text goes to ``SPLITS`` new groups, each agreeing on three more
+sketches.  Pairs at the similarity limit lose half of their meetings each time,
+less similar ones nearly all, and the groups shrink much faster.  In
+small groups texts are compared with ``LEADERS`` others at a time until all are
+settled.  There is no limit on the number of passes.
 
 Texts of fewer than five words match only exact copies.  NULL texts and texts
 without words match nothing.
@@ -32,27 +37,27 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesyard.llm.components import components
 from salesyard.llm.hashing import mix, occurrence_labelled, windows, word_hashes
-from salesyard.llm.stored import stored
+from salesyard.llm.stored import stored, stored_with
 
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 20
 PICKED = 2
 LEADERS = 8
-# No two triples share more than one sketch.
-BANDS = np.array([[(i + step) % SKETCHES for step in steps] for steps in ((0, 1, 3), (0, 4, 9))
-                  for i in range(SKETCHES)])
+BANDS = 40
+SPLITS = 2
+LARGE_GROUP = 32
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, SKETCHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ORDER = np.uint64(0x9FB21C651E98DF25)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """The band keys of one text, each from the ordered smallest shingles of three sketches."""
+    """One hash per hash function: of the text's smallest shingles, in text order."""
     rows = np.empty(SKETCHES, dtype=np.uint64)
     block = max(1, 2**18 // len(shingles))
     for at in range(0, SKETCHES, block):
@@ -68,10 +73,7 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
         for least in np.sort(np.stack(picked), axis=0):
             value = mix(value * _ORDER + shingles[least])
         rows[at:at + block] = value
-    key = np.arange(1, len(BANDS) + 1, dtype=np.uint64)
-    for part in BANDS.T:
-        key = mix(key * _ORDER + rows[part])
-    return key.view(np.int64)
+    return rows.view(np.int64)
 
 
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
@@ -111,8 +113,8 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(words):
                 shingles = occurrence_labelled(windows(words, SHINGLE))
                 rows.append((doc, blake2b(words.tobytes(), digest_size=16).digest(),
-                             sketch(shingles) if len(shingles) else []))
-        yield pd.DataFrame(rows, columns=["doc_id", "digest", "bands"])
+                             sketch(shingles) if len(shingles) else None))
+        yield pd.DataFrame(rows, columns=["doc_id", "digest", "sketches"])
 
 
 def _sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,41 +138,52 @@ def _compare(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
     return pairs.toDF("a", "b").join(y, "b").join(x, "a").mapInPandas(_confirmed, "a bigint, b bigint")
 
 
-def near_copy_links(texts: DataFrame, groups: DataFrame) -> DataFrame:
+def _keys(group: Column, sketches: Column, count: int) -> Column:
+    """``count`` keys of groups within ``group``, each made of three sketches that depend on the group."""
+    which = lambda c, k: F.pmod(F.xxhash64(group, c, F.lit(k)), F.lit(SKETCHES)).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.lit(count)),
+                       lambda c: F.xxhash64(group, c, *[sketches[which(c, k)] for k in range(3)]))
+
+
+def near_copy_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """Confirmed links (a, b) that connect every group of near-copies.
 
-    ``texts`` has doc_id and text; ``groups`` has the doc_ids of each group of
-    agreeing sketches (columns band, doc_id).
+    ``texts`` has doc_id and text; ``sketches`` has doc_id and sketches, one
+    row for each distinct text.
     """
     links = texts.sparkSession.createDataFrame([], "a bigint, b bigint")
-    sequences = root = None
     side = lambda k: root.select(F.col("id").alias(k), F.col("component").alias(f"of_{k}"))
     # Whether a chain of links connects the texts of doc_id and first.
     judged = lambda rows: (rows.join(side("doc_id"), "doc_id", "left").join(side("first"), "first", "left")
                            .withColumn("joined", F.coalesce("of_doc_id", "doc_id") == F.coalesce("of_first", "first")))
-    leaders = [F.min("doc_id")]
+    groups = sketches.select(F.explode(_keys(F.lit(0), F.col("sketches"), BANDS)).alias("band"), "doc_id").distinct()
+    first = groups.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    groups = stored(groups.join(first, "band"))
+    pairs = stored(groups.where("doc_id != first").select("doc_id", "first").distinct())
+    ends = stored(pairs.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct())
+    sequences = stored(texts.join(ends, "doc_id", "left_semi").mapInPandas(_sequences, "doc_id bigint, shingles binary"))
+    for pick in (F.min, F.max):
+        links = stored(links.union(_compare(pairs.groupBy("doc_id").agg(pick("first").alias("first")), sequences)))
+        root = components(links)
+        pairs = judged(pairs).where("NOT joined").select("doc_id", "first")
+    groups = judged(groups).where("NOT joined OR doc_id = first").select("band", "doc_id")
+    leaders = F.array_distinct(F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(LEADERS)]))
     while True:
-        first = (groups.groupBy("band").agg(F.count("*").alias("n"), F.array_distinct(F.array(*leaders)).alias("all"))
-                 .where("n > 1").select("band", F.explode("all").alias("first")))
-        unsettled = stored(groups.join(first, "band"))
-        if unsettled.isEmpty():
+        sizes = groups.groupBy("band").agg(F.count("*").alias("n"), leaders.alias("leaders")).where("n > 1")
+        open_, seen = stored_with(groups.join(sizes, "band"))
+        if not seen["rows"]:
             return links
-        pairs = unsettled.where("doc_id != first").select("doc_id", "first").distinct()
-        if sequences is None:
-            wanted = stored(pairs.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct())
-            sequences = stored(texts.join(wanted, "doc_id", "left_semi")
-                               .mapInPandas(_sequences, "doc_id bigint, shingles binary"))
-            # One comparison settles most texts; the others are made only between groups still apart.
-            links = stored(_compare(pairs.groupBy("doc_id").agg(F.min("first").alias("first")), sequences))
-            root = components(links)
-            pairs = judged(pairs).where("NOT joined").select("doc_id", "first")
-        found = stored(_compare(pairs, sequences))
-        if not found.isEmpty():
-            links = links.union(found)
+        split = (open_.where(F.col("n") > LARGE_GROUP).join(sketches, "doc_id")
+                 .select(F.explode(_keys(F.col("band"), F.col("sketches"), SPLITS)).alias("band"), "doc_id"))
+        small = open_.where(F.col("n") <= LARGE_GROUP).select("band", "doc_id", F.explode("leaders").alias("first"))
+        pairs = judged(small.where("doc_id != first").select("doc_id", "first").distinct()).where("NOT joined")
+        found, seen = stored_with(_compare(pairs.select("doc_id", "first"), sequences))
+        if seen["rows"]:
+            links = stored(links.union(found))
             root = components(links)
-        groups = (judged(unsettled).groupBy("band", "doc_id").agg(F.bool_or("joined").alias("joined"))
-                  .where("NOT joined").drop("joined"))
-        leaders = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(LEADERS)]
+        rest = (judged(small).groupBy("band", "doc_id").agg(F.bool_or("joined").alias("joined"))
+                .where("NOT joined").drop("joined"))
+        groups = rest.union(split)
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
@@ -183,11 +196,11 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     row, in the class of their smallest text.
     """
     texts = docs.select("doc_id", "text")
-    sketches = stored(texts.mapInPandas(_sketched, "doc_id bigint, digest binary, bands array<bigint>"))
+    sketches = stored(texts.mapInPandas(_sketched, "doc_id bigint, digest binary, sketches array<bigint>"))
     copies = sketches.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
-    member = sketches.join(copies, "digest").select("doc_id", "copy_of", "bands")
-    groups = member.where("doc_id = copy_of").select(F.explode("bands").alias("band"), "doc_id").distinct()
-    links = near_copy_links(texts, groups)
+    member = sketches.join(copies, "digest").select("doc_id", "copy_of", "sketches")
+    distinct = member.where("doc_id = copy_of AND sketches IS NOT NULL").select("doc_id", "sketches")
+    links = near_copy_links(texts, stored(distinct.dropDuplicates(["doc_id"])))
     root = components(links.union(member.select("doc_id", "copy_of")))
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     known = root.join(ends, "id", "full").withColumnRenamed("id", "doc_id")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from salesyard.llm.hashing import word_bounds
 
 CAPACITY = 2048
-SHARE_BYTES = 16 * 2**20
+SHARE_BYTES = 4 * 2**20
 SCHEMA = ("share int, sequence bigint, n_words bigint, doc_ids array<bigint>, first_words array<bigint>, "
           "texts array<string>")
 
