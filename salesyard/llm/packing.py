@@ -20,6 +20,7 @@ size of the corpus or of any source.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -71,9 +72,10 @@ def best_fit(lengths: list[int], sources: list, copies: list, capacity: int) ->
 def _pack(capacity: int):
     def pack(share: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         pieces = []  # words, doc_id, first word, text, source, copies
-        for doc, text, source, copy in zip(rows["doc_id"], rows["text"], rows["source"], rows["copy"], strict=True):
+        for doc, text, source in zip(rows["doc_id"], rows["text"], rows["source"], strict=True):
             data = (text or "").encode()
             starts, _ = word_bounds(np.frombuffer(data, dtype=np.uint8))
+            copy = blake2b(b" ".join(data.split()), digest_size=16).digest() if len(starts) else None
             for first in range(0, max(1, len(starts)), capacity):
                 begin = starts[first] if first else 0
                 end = starts[first + capacity] if first + capacity < len(starts) else len(data)
@@ -96,14 +98,13 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, share_bytes: int =
     ``docs`` needs doc_id, text and source; other columns are ignored.  The
     lists doc_ids, first_words (the number of the first word within its
     document) and texts run in step; the pieces of a document, in order, give
-    its text back.  Texts that are equal are copies.  NULL texts and texts
+    its text back.  Texts with the same words are copies.  NULL texts and texts
     without words take no room but are placed too.
     """
     size = docs.select(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     shares = max(1, -(-size // share_bytes))
     rows = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)).cast("int").alias("share"),
-                       F.col("doc_id").cast("long").alias("doc_id"), "text", "source",
-                       F.when(F.length("text") > 0, F.xxhash64(F.lower("text")).cast("string")).alias("copy"))
+                       F.col("doc_id").cast("long").alias("doc_id"), "text", "source")
     return rows.groupBy("share").applyInPandas(_pack(capacity), SCHEMA)
 
 

@@ -35,7 +35,16 @@ def halves(words: np.ndarray, window: int) -> np.ndarray:
     half = (window + 1) // 2
     if len(words) < window:
         return words[:0]
-    return np.lib.stride_tricks.sliding_window_view(windows(words, half), window - half + 1).min(axis=1)
+    least, size, wanted = windows(words, half), 1, window - half + 1
+    while size < wanted:
+        step = min(size, wanted - size)
+        least, size = np.minimum(least[:len(least) - step], least[step:]), size + step
+    return least
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys of a text; neighbours are mostly equal and go first."""
+    return np.unique(keys[np.r_[True, keys[1:] != keys[:-1]]]) if len(keys) else keys
 
 
 def _repeated_at(keys: DataFrame) -> DataFrame:
@@ -64,7 +73,7 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     def first_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            keys = [np.unique(halves(word_hashes(t), window)) for t in b["text"]]
+            keys = [_distinct(halves(word_hashes(t), window)) for t in b["text"]]
             yield pd.DataFrame({"key": np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64),
                                 "doc_id": np.repeat(b["doc_id"].to_numpy(), [len(k) for k in keys])})
 

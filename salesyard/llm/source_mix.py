@@ -27,7 +27,7 @@ from salesyard.llm.stored import stored
 
 BLOCK = 64
 SLOTS = 1000
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 10_000
 # Without given weights a source weighs its number of documents to this power: small ones gain a little.
 EVENNESS = 0.85
 

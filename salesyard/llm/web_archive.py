@@ -98,9 +98,10 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        for page in b.itertuples(index=False):
-            refers_to = None if pd.isna(page.refers_to) else int(page.refers_to)
-            yield pd.DataFrame({"record": list(page_records(page.page_id, page.url, page.html.encode(), page.digest, refers_to))})
+        refers_to = [None if pd.isna(r) else int(r) for r in b["refers_to"]]
+        rows = zip(b["page_id"], b["url"], b["html"], b["digest"], refers_to, strict=True)
+        yield pd.DataFrame({"record": [r for page, url, html, digest, to in rows
+                                       for r in page_records(page, url, html.encode(), digest, to)]})
 
 
 def _page(urn: str | None) -> int | None:
