@@ -74,9 +74,11 @@ def percent_of(part, total, digits: int = 2) -> Column:
 
     NULL when the total is zero or either side is NULL.
     """
-    p = _c(part).cast("decimal(38,0)")
-    t = _c(total).cast("decimal(38,0)")
-    return F.round(F.try_divide(p * F.lit(100), t), digits).cast("double")
+    p, t = _c(part).cast("decimal(20,0)"), _c(total).cast("decimal(20,0)")
+    # Whole numbers only: half the divisor is added before an integer division.
+    scaled = 2 * F.abs(p) * F.lit(100 * 10**digits).cast("decimal(12,0)") + F.abs(t)
+    units = F.call_function("div", scaled, F.nullif(2 * F.abs(t), F.lit(0)))
+    return F.signum(p.cast("double")) * F.signum(t.cast("double")) * units / F.lit(float(10**digits))
 
 
 # --------------------------------------------------------------------- dates

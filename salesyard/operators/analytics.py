@@ -62,6 +62,13 @@ def product_hierarchy(products: DataFrame, depth: int = 3) -> DataFrame:
     return products.select(*cols).distinct()
 
 
+def category_lists(products: DataFrame) -> DataFrame:
+    """The distinct categories, then the distinct category-subcategory pairs, told apart by ``level``."""
+    one = product_hierarchy(products, 1).select(F.lit("category").alias("level"), "category",
+                                                F.lit(None).cast("string").alias("subcategory"))
+    return one.unionByName(product_hierarchy(products, 2).select(F.lit("subcategory").alias("level"), "category", "subcategory"))
+
+
 def order_date_range(fact: DataFrame) -> DataFrame:
     """First and last order dates and the calendar years and months between them."""
     agg = fact.agg(F.min("order_date").alias("earliest_date"), F.max("order_date").alias("latest_date"))
@@ -113,7 +120,7 @@ def dimension_counts(customers: DataFrame, products: DataFrame) -> DataFrame:
     """Product rows, distinct product keys and customers in the dimensions."""
     p = products.agg(F.count(F.lit(1)).alias("product_rows"),
                      F.count_distinct("product_key").alias("distinct_products"))
-    c = customers.agg(F.count("customer_key").alias("total_customers"))
+    c = customers.agg(F.count(F.lit(1)).alias("total_customers"))
     return combine_single_rows([p, c])
 
 

@@ -106,11 +106,12 @@ def silver_products(df: DataFrame, loaded_at=None) -> DataFrame:
 def repair_amount(sales, quantity, price) -> Column:
     """``quantity * |price|`` when the raw amount is NULL, <= 0 or disagrees with it.
 
-    A comparison involving NULL keeps the raw amount.
+    A comparison involving NULL keeps the raw amount; a product beyond the
+    column's range gives NULL.
     """
     s, q, p = F.col(sales), F.col(quantity), F.col(price)
     expected = q.cast("long") * F.abs(p.cast("long"))
-    return F.when(s.isNull() | (s <= 0) | (s.cast("long") != expected), expected.cast("int")) \
+    return F.when(s.isNull() | (s <= 0) | (s.cast("long") != expected), expected.try_cast("int")) \
         .otherwise(s)
 
 

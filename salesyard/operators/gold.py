@@ -110,9 +110,11 @@ def star_join(df: DataFrame, dim: Keyed, key: str, attributes: list[str] | tuple
     return lookup_left(df, attrs, key, key, dim_rows=dim.rows)
 
 
-def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame:
+def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed, source_keys: bool = False) -> DataFrame:
     """Every silver order line with both surrogate keys, three dates and three measures.
 
+    ``source_keys`` adds the order line's own product key and customer id.
+
     The current product version is matched whatever the order date; no match
     gives a NULL key, and a key matching k dimension rows yields k rows.
     """
@@ -124,7 +126,8 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame
         F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
         F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"))
+        F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"),
+        *(["sls_prd_key", "sls_cust_id"] if source_keys else []))
 
 
 class Star(NamedTuple):

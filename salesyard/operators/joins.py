@@ -64,7 +64,7 @@ def hot_key_rows(df: DataFrame, key: str, share: float = 0.02, sample_rows: int
     seen = max(1, int(rows * fraction))
     found = (sample.groupBy(key).count()
              .where(F.col("count") >= F.lit(max(2, int(share * seen))))
-             .orderBy(F.desc("count")).limit(int(1 / share)).collect())
+             .collect())
     return {r[0]: int(r[1] / fraction) for r in found}
 
 
@@ -74,10 +74,10 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.02, sample_rows: int = 20
     return list(hot_key_rows(df, key, share, sample_rows, seed))
 
 
-def salt_count(hot_rows: dict, rows_per_task: int, max_salts: int = 4096) -> int:
+def salt_count(hot_rows: dict, rows_per_task: int) -> int:
     """Tasks to spread the hottest key over so that each gets about ``rows_per_task`` rows."""
     largest = max(hot_rows.values(), default=0)
-    return max(2, min(max_salts, -(-largest // max(1, rows_per_task))))
+    return max(2, -(-largest // max(1, rows_per_task)))
 
 
 def adaptive_skew_join(spark) -> bool:

@@ -1,11 +1,11 @@
 """Dense surrogate keys (1..n in a global order) without a single-partition sort.
 
 A plain ``row_number() OVER (ORDER BY ...)`` moves every row into one task.
-Here rows are split into ordered ranges whose boundaries are fixed literals
-taken from a small sample, each range is numbered on its own, and each range's
-first number comes from the per-range row counts.  Because a row's range is a
-pure function of its values, recomputing any task (for example after losing an
-executor) gives the same numbers.
+Here Spark range-partitions the rows, and they are written once to the shared
+checkpoint folder together with the number of their range.  Each range is then
+numbered on its own and starts after the rows of the ranges before it.  The plan
+has the same size for any number of ranges, and a task that runs again reads the
+same rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,82 +25,25 @@ class Keyed(NamedTuple):
     rows: int
 
 
-def _sort_token(value):
-    # NULL sorts first, then values in their natural (code point) order.
-    return (0, None) if value is None else (1, value)
-
-
-def _row_token(row) -> tuple:
-    return tuple(_sort_token(v) for v in row)
-
-
-def _struct_of(df: DataFrame, order: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)])
-
-
-def _literal_struct(df: DataFrame, order: Sequence[str], values) -> Column:
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return F.struct(*[F.lit(v).cast(types[c]).alias(f"k{i}") for i, (c, v) in enumerate(zip(order, values))])
-
-
-def _range_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Binary search over sorted boundaries: the range index in ``[lo, hi]``.
-
-    Range ``i`` holds keys ``>= bounds[i-1]`` and ``< bounds[i]``; struct
-    comparison orders NULL fields first, matching the numbering order.
-    """
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _range_expr(key, bounds, lo, mid)) \
-        .otherwise(_range_expr(key, bounds, mid + 1, hi))
-
-
-def add_surrogate_key(df: DataFrame, order: Sequence[str], name: str,
-                      rows_per_range: int = 1_000_000, max_ranges: int = 4096,
-                      sample_per_range: int = 64, seed: int = 7) -> Keyed:
+def add_surrogate_key(df: DataFrame, order: Sequence[str], name: str, rows_per_range: int = 1_000_000) -> Keyed:
     """Numbers the rows of ``df`` 1..n by ``order`` ascending, NULLs first.
 
     ``order`` should make rows unique (add tie-breaking columns); rows equal
     on all of it receive consecutive numbers in an unspecified order.  The new
-    column comes first.  Runs one count, and for more than ``rows_per_range``
-    rows a checkpoint (when the context has a checkpoint folder), a bounded
-    sample and a per-range count, the last two small results returned to the
-    driver.  At most ``max_ranges`` ranges are
-    made, which bounds the boundary literals in the plan and the sample
-    (``max_ranges x sample_per_range`` rows); past that, ranges simply grow
-    and their sorts spill to disk.
+    column comes first.  Runs one count, and a checkpoint for more than
+    ``rows_per_range`` rows.
     """
     rows = df.count()
-    ranges = min(max_ranges, max(1, math.ceil(rows / rows_per_range)))
-    if ranges > 1 and df.sparkSession.sparkContext.getCheckpointDir():
-        # The sample, the per-range counts and the numbering each read the
-        # rows again: read them from one reliable checkpoint in the shared
-        # folder instead of recomputing the joins that produced them.
-        df = df.checkpoint()
-    key = _struct_of(df, order)
+    ranges = max(1, math.ceil(rows / rows_per_range))
+    by = [F.col(c).asc_nulls_first() for c in order]
     if ranges == 1:
-        rng = F.lit(0)
-        offsets = [0]
-    else:
-        fraction = min(1.0, ranges * sample_per_range / max(rows, 1))
-        sample = sorted((tuple(r) for r in df.select(*order).sample(fraction=fraction, seed=seed).collect()),
-                        key=_row_token)
-        cut = [sample[(len(sample) * i) // ranges] for i in range(1, ranges)] if sample else []
-        # Drop repeated boundaries: an empty range is harmless but wasteful.
-        uniq = []
-        for b in cut:
-            if not uniq or _row_token(uniq[-1]) != _row_token(b):
-                uniq.append(b)
-        bounds = [_literal_struct(df, order, b) for b in uniq]
-        rng = _range_expr(key, bounds, 0, len(bounds))
-        counts = dict(tuple(r) for r in df.select(rng.alias("r")).groupBy("r").count().collect())
-        offsets, acc = [], 0
-        for i in range(len(bounds) + 1):
-            offsets.append(acc)
-            acc += counts.get(i, 0)
-    ranged = df.withColumn("_range", rng)
-    w = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range") + 1)
-    numbered = ranged.withColumn(name, offset + F.row_number().over(w).cast("long"))
+        numbered = df.withColumn(name, F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*by)).cast("long"))
+        return Keyed(numbered.select(name, *df.columns), rows)
+    ranged = df.repartitionByRange(ranges, *by).withColumn("_range", F.spark_partition_id()).checkpoint()
+    # One row for each million rows of the table.
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = F.broadcast(sizes.select("_range", before.alias("_before")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*by))
+    numbered = ranged.withColumn(name, place.cast("long")).join(starts, "_range").withColumn(name, F.col(name) + F.col("_before"))
     return Keyed(numbered.select(name, *df.columns), rows)

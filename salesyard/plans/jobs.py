@@ -12,11 +12,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesyard.operators import analytics, cleanse, quality, reports
+from salesyard.operators import analytics, cleanse, gold, quality, reports
 from salesyard.operators.gold import Star, customers_enriched, products_enriched
 from salesyard.plans import loads, quality_run, upsert
-from salesyard.plans.storage import root_for
-from salesyard.plans.warehouse import session_star, silver_from_bronze
+from salesyard.plans.storage import file_signature, root_for
+from salesyard.plans.warehouse import read_silver_inputs, session_star, silver_from_bronze
 from salesyard.sources.bronze import BRONZE_TABLES, read_bronze, read_bronze_tables, table_path
 from salesyard.sources.extracts import classify_lines, quarantine, typed_rows
 from salesyard.streaming import sales_stream
@@ -31,6 +31,18 @@ def _star(spark: SparkSession, base_dir: str, as_written: bool = False) -> Star:
     return session_star(spark, base_dir, AS_OF, as_written=as_written)
 
 
+def _customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of the customer dimension without its surrogate key, for queries that never read it."""
+    silver = read_silver_inputs(spark, base_dir, AS_OF)
+    return customers_enriched(silver.customers, silver.demographics, silver.locations)
+
+
+def _state_root(spark: SparkSession, base_dir: str, purpose: str, tables: list[str]) -> str:
+    """A storage root for one state of the input files: changed inputs start afresh."""
+    signature = file_signature(spark, [table_path(base_dir, t) for t in tables])
+    return root_for(spark, f"{base_dir}#{signature}", purpose)
+
+
 # --------------------------------------------------------------------- silver
 
 
@@ -105,7 +117,7 @@ def product_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def countries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct customer countries."""
-    return analytics.countries(_star(spark, base_dir).customers.df)
+    return analytics.countries(_customers(spark, base_dir))
 
 
 def product_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,6 +125,24 @@ def product_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.product_hierarchy(_star(spark, base_dir).products.df)
 
 
+def category_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct categories and category-subcategory pairs of current products."""
+    silver = read_silver_inputs(spark, base_dir, AS_OF)
+    return analytics.category_lists(products_enriched(silver.products, silver.categories))
+
+
+def preview(spark: SparkSession, base_dir: str, job=silver_products, rows: int = 5) -> DataFrame:
+    """A few full rows of a job's result, by default of the cleansed products."""
+    return job(spark, base_dir).limit(rows)
+
+
+def unmatched_fact_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows without a product or customer, with the source keys that found no match."""
+    star = _star(spark, base_dir)
+    fact = gold.fact_sales(silver_sales(spark, base_dir), star.products, star.customers, source_keys=True)
+    return fact.where("product_key IS NULL OR customer_key IS NULL")
+
+
 def order_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last order dates and the calendar years and months between them."""
     return analytics.order_date_range(_star(spark, base_dir).fact)
@@ -120,7 +150,7 @@ def order_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_age_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ages of the oldest and youngest customers on the report day."""
-    return analytics.customer_age_range(_star(spark, base_dir).customers.df, AS_OF)
+    return analytics.customer_age_range(_customers(spark, base_dir), AS_OF)
 
 
 def sales_measures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,8 +165,9 @@ def approx_sales_measures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dimension_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product rows, distinct products and customers in the dimensions."""
-    star = _star(spark, base_dir)
-    return analytics.dimension_counts(star.customers.df, star.products.df)
+    silver = read_silver_inputs(spark, base_dir, AS_OF)
+    products = gold.dim_products(silver.products, silver.categories)
+    return analytics.dimension_counts(_customers(spark, base_dir), products.df)
 
 
 def key_measures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,12 +178,12 @@ def key_measures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customers_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers per country, largest first."""
-    return analytics.customers_by_country(_star(spark, base_dir).customers.df)
+    return analytics.customers_by_country(_customers(spark, base_dir))
 
 
 def customers_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers per reconciled gender, largest first."""
-    return analytics.customers_by_gender(_star(spark, base_dir).customers.df)
+    return analytics.customers_by_gender(_customers(spark, base_dir))
 
 
 def products_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -407,26 +438,26 @@ def quarantine_extract_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lands the extract lines as six bronze tables, publishes them, and reports counts."""
-    root = root_for(spark, base_dir, "warehouse")
+    root = _state_root(spark, base_dir, "warehouse", RAW_TABLES)
     return loads.load_bronze(spark, _lines(spark, base_dir), root)
 
 
 def load_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuilds and publishes the six silver tables, reporting rows read and written."""
-    root = root_for(spark, base_dir, "warehouse")
+    root = _state_root(spark, base_dir, "warehouse", RAW_TABLES)
     summary, _ = loads.load_silver(spark, _bronze(spark, base_dir), root, AS_OF)
     return summary
 
 
 def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuilds silver and gold together, publishing each layer whole, and reports row counts."""
-    root = root_for(spark, base_dir, "warehouse")
+    root = _state_root(spark, base_dir, "warehouse", RAW_TABLES)
     return loads.refresh_warehouse(spark, _bronze(spark, base_dir), root, AS_OF)
 
 
 def upsert_silver_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merges bronze customers, then the newer customer extract, into the stored table."""
-    target = root_for(spark, base_dir, "upsert") + "/silver_customers"
+    target = _state_root(spark, base_dir, "upsert", ["crm_cust_info", "extract_lines"]) + "/silver_customers"
     bronze = read_bronze(spark, base_dir, "crm_cust_info")
     extract = parse_customer_extract(spark, base_dir).drop("extract", "line_no")
     upsert.merge_customers(spark, bronze, target)
@@ -439,15 +470,13 @@ def upsert_silver_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_sales_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the ingestion stream over the extract lines until caught up; returns all landed lines."""
-    root = root_for(spark, base_dir, "stream-lines")
-    sales_stream.ingest_sales_lines(spark, base_dir, f"{root}/out", f"{root}/checkpoint",
-                                    file_glob="extract_lines.parquet")
+    root = _state_root(spark, base_dir, "stream-lines", ["extract_lines"])
+    sales_stream.ingest_sales_lines(spark, table_path(base_dir, "extract_lines"), f"{root}/out", f"{root}/checkpoint")
     return sales_stream.read_ingested(spark, f"{root}/out")
 
 
 def streaming_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the monthly-totals stream until caught up; returns the current totals."""
-    root = root_for(spark, base_dir, "stream-monthly")
-    sales_stream.run_monthly_sales(spark, base_dir, f"{root}/out", f"{root}/checkpoint",
-                                   file_glob="extract_lines.parquet")
+    root = _state_root(spark, base_dir, "stream-monthly", ["extract_lines"])
+    sales_stream.run_monthly_sales(spark, table_path(base_dir, "extract_lines"), f"{root}/out", f"{root}/checkpoint")
     return sales_stream.read_monthly_sales(spark, f"{root}/out")

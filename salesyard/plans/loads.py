@@ -37,10 +37,11 @@ def stage_lines(spark: SparkSession, lines: DataFrame, root: str, run_id: str) -
     scanned and validated a single time.
     """
     path = storage.version_path(root, run_id, _STAGED)
+    classified = classify_lines(lines).drop("_text")
     if not storage.is_complete(spark, path):
-        classified = classify_lines(lines).drop("_text")
         classified.write.mode("overwrite").partitionBy("table_name").parquet(path)
-    return spark.read.parquet(path)
+    # A drop without lines leaves no file that could tell the columns.
+    return spark.read.schema(classified.schema).parquet(path)
 
 
 def load_bronze(spark: SparkSession, lines: DataFrame, root: str, run_id: str | None = None) -> DataFrame:

@@ -208,7 +208,7 @@ class LayerWriter:
                 rows, status = write_version(build(), path), "loaded"
         except Exception as exc:
             self._log.append((self.run_id, relation, started, time.monotonic() - t0, None, "failed",
-                              str(exc)[:2000]))
+                              str(exc)))
             self.flush_log()
             raise
         self._log.append((self.run_id, relation, started, time.monotonic() - t0, rows, status, None))

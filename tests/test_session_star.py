@@ -14,7 +14,7 @@ from salesyard.sources.bronze import BRONZE_TABLES
 
 def _copy_tables(src: str, dst: str) -> None:
     for name in BRONZE_TABLES:
-        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
 
 
 def test_session_star_reuses_and_rebuilds(spark, data_root, scratch):
