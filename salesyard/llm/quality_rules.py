@@ -186,11 +186,10 @@ def keep_good(docs: DataFrame, labels: DataFrame, risk: float = RISK, confidence
     filter, which is cheaper than moving every text through a join.
     """
     cut = _cutoff_rows(learn_cutoffs(_scored(docs).checkpoint(), labels, risk, confidence))
-    m, c, s = (fresh_name(docs, x) for x in ("measures", "cutoffs", "stratum"))
+    c, s = (fresh_name(docs, x) for x in ("cutoffs", "stratum"))
     cut = cut.select(F.col("cut_stratum").alias(s), F.col("cutoffs").alias(c))
-    return (docs.withColumn(m, measures(F.col("text"))).where(~base_failed(F.col(m)))
-            .join(cut, F.col("lang").eqNullSafe(F.col(s)), "left")
-            .where(F.size(_rejecting(scores(F.col(m)), F.col(c))) == 0).select(*docs.columns))
+    good = bind(measures(F.col("text")), lambda m: ~base_failed(m) & (F.size(_rejecting(scores(m), F.col(c))) == 0))
+    return docs.join(cut, F.col("lang").eqNullSafe(F.col(s)), "left").where(good).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
