@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 import tiktoken
@@ -31,7 +30,6 @@ ESTIMATED_BYTES = 4
 KEYS = ("source", "lang", "tokenizer")
 
 
-@lru_cache(maxsize=1)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
