@@ -130,9 +130,34 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed, source_keys:
         *(["sls_prd_key", "sls_cust_id"] if source_keys else []))
 
 
+def repeated_customers(customers: Keyed) -> Keyed:
+    """The customer ids that several dimension rows share, with their number of rows as ``copies``."""
+    ids = (customers.df.where("customer_id IS NOT NULL").groupBy("customer_id")
+           .agg(F.count("*").cast("int").alias("copies")).where("copies > 1").persist())
+    return Keyed(ids, ids.count())
+
+
+def product_sales(sales: DataFrame, products: Keyed, repeated: Keyed) -> DataFrame:
+    """The rows of :func:`fact_sales` without customers, for queries that read none of their columns.
+
+    A customer matters here only where its id is on several dimension rows,
+    because each of its lines is then as many fact rows.  ``repeated`` lists
+    these ids; they are few, so the order lines are not shuffled by customer.
+    """
+    lines = lookup_surrogate_keys(sales, products, "sls_prd_key", "product_number", "product_key")
+    if repeated.rows:
+        lines = lookup_left(lines, repeated.df, "sls_cust_id", "customer_id", dim_rows=repeated.rows)
+        lines = lines.select("*", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))))
+    return rename_columns(lines, {"sls_ord_num": "order_number", "product_key": "product_key",
+                                  "sls_order_dt": "order_date", "sls_sales": "sales_amount",
+                                  "sls_quantity": "quantity", "sls_price": "price"})
+
+
 class Star(NamedTuple):
-    """The gold star: fact and both dimensions."""
+    """The gold star: fact and both dimensions; a cached star also has the fact without customers."""
 
     fact: DataFrame
     products: Keyed
     customers: Keyed
+    repeated: Keyed | None = None
+    product_sales: DataFrame | None = None

@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesyard.operators import analytics, cleanse, gold, quality, reports
+from salesyard.operators import analytics, behaviour, cleanse, gold, quality, reports
 from salesyard.operators.gold import Star, customers_enriched, products_enriched
 from salesyard.plans import loads, quality_run, upsert
 from salesyard.plans.storage import file_signature, root_for
@@ -199,7 +199,7 @@ def avg_cost_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 def revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per product category, highest first."""
     star = _star(spark, base_dir)
-    return analytics.revenue_by_category(star.fact, star.products)
+    return analytics.revenue_by_category(star.product_sales, star.products)
 
 
 def revenue_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -217,19 +217,19 @@ def items_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five product names with the highest revenue."""
     star = _star(spark, base_dir)
-    return analytics.top_products(star.fact, star.products)
+    return analytics.top_products(star.product_sales, star.products)
 
 
 def bottom_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five product names with the lowest revenue."""
     star = _star(spark, base_dir)
-    return analytics.bottom_products(star.fact, star.products)
+    return analytics.bottom_products(star.product_sales, star.products)
 
 
 def ranked_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five top-revenue product names with their rank."""
     star = _star(spark, base_dir)
-    return analytics.ranked_products(star.fact, star.products)
+    return analytics.ranked_products(star.product_sales, star.products)
 
 
 def least_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,24 +255,24 @@ def approx_sales_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_running_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly revenue with a running total over all months."""
-    return analytics.monthly_running_sales(_star(spark, base_dir).fact)
+    return analytics.monthly_running_sales(_star(spark, base_dir).product_sales)
 
 
 def monthly_running_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly truncated mean price and its cumulative mean."""
-    return analytics.monthly_running_price(_star(spark, base_dir).fact)
+    return analytics.monthly_running_price(_star(spark, base_dir).product_sales)
 
 
 def product_yearly_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each product name's yearly sales against its mean year and its previous year."""
     star = _star(spark, base_dir)
-    return analytics.product_yearly_performance(star.fact, star.products)
+    return analytics.product_yearly_performance(star.product_sales, star.products)
 
 
 def category_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each category's revenue and its percentage of all revenue."""
     star = _star(spark, base_dir)
-    return analytics.category_share(star.fact, star.products)
+    return analytics.category_share(star.product_sales, star.products)
 
 
 def product_cost_bands(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,6 +285,32 @@ def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.customer_segments(_star(spark, base_dir).fact)
 
 
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales, quantity, orders and buyers by year, country and category, with all subtotals."""
+    star = _star(spark, base_dir)
+    return behaviour.sales_cube(star.fact, star.customers, star.products)
+
+
+def product_profit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly sales and profit per product, at the cost valid on each order date."""
+    return behaviour.product_profit(silver_sales(spark, base_dir), silver_products(spark, base_dir))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than chance."""
+    return behaviour.products_bought_together(silver_sales(spark, base_dir), silver_products(spark, base_dir))
+
+
+def customer_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer's orders in sequence, with the gap to the previous one and the spend so far."""
+    return behaviour.customer_order_history(_star(spark, base_dir).fact)
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers of each first-order month that buy again in later months, and their spend."""
+    return behaviour.customer_retention(_star(spark, base_dir).fact)
+
+
 # ------------------------------------------------------------ quality checks
 
 
@@ -480,3 +506,9 @@ def streaming_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     root = _state_root(spark, base_dir, "stream-monthly", ["extract_lines"])
     sales_stream.run_monthly_sales(spark, table_path(base_dir, "extract_lines"), f"{root}/out", f"{root}/checkpoint")
     return sales_stream.read_monthly_sales(spark, f"{root}/out")
+
+
+def apply_extract_drop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merges the newer extract lines into the raw tables and refreshes the stored warehouse from them."""
+    root = _state_root(spark, base_dir, "drop", RAW_TABLES)
+    return loads.apply_extract_drop(spark, _bronze(spark, base_dir), _lines(spark, base_dir), root, AS_OF)

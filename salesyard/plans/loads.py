@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesyard.functions.expressions import remove_separator, strip_key_prefix
 from salesyard.operators import reports
 from salesyard.operators.gold import dim_customers, dim_products, fact_sales
 from salesyard.operators.keys import Keyed
@@ -164,3 +165,39 @@ def refresh_warehouse(spark: SparkSession, bronze: dict[str, DataFrame], root: s
     rows += [(rel, n) for rel, n in gold.rows.items()]
     return spark.createDataFrame(rows, "relation string, row_count bigint")
 
+
+# Tables whose newer lines replace the rows of the same key, with that key as cleansed; other tables keep versions.
+_REPLACED_BY = {"erp_cust_az12": lambda: strip_key_prefix("cid"), "erp_loc_a101": lambda: remove_separator("cid"),
+                "erp_px_cat_g1v2": lambda: F.col("id")}
+
+
+def merged_with_drop(table: str, rows: DataFrame, newer: DataFrame) -> DataFrame:
+    """A raw table with the rows of a newer drop added; lookup rows with a key in the drop give way."""
+    if table in _REPLACED_BY:
+        key = _REPLACED_BY[table]()
+        keys = newer.select(key.alias("_key"))
+        rows = rows.withColumn("_key", key).join(keys, "_key", "left_anti").drop("_key")
+    return rows.unionByName(newer)
+
+
+def apply_extract_drop(spark: SparkSession, bronze: dict[str, DataFrame], lines: DataFrame, root: str,
+                       as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Merges a newer drop of extract lines into the raw tables and refreshes the warehouse from them.
+
+    ``bronze`` stays as it is, so applying the same drop again gives the same
+    warehouse.  Bad lines are stored with their reason.  A failure leaves the
+    previous relations published.  Returns ``relation, row_count, total_sales``.
+    """
+    run_id = unfinished_run(spark, root) or storage.new_run_id()
+    staged = stage_lines(spark, lines, root, run_id)
+    bad = storage.LayerWriter(spark, root, run_id)
+    bad.write("bronze._quarantine", lambda: quarantine(staged))
+    bad.publish()
+    merged = {t: merged_with_drop(t, bronze[t], typed_rows(staged, t, keep_position=False)) for t in BRONZE_TABLES}
+    counts = refresh_warehouse(spark, merged, root, as_of, run_id)
+    amounts = {"gold.fact_sales": "sales_amount", "gold.report_customers": "total_sales",
+               "gold.report_products": "total_sales"}
+    totals = reduce(DataFrame.unionByName, [
+        storage.read_published(spark, root, relation).agg(F.sum(c).cast("long").alias("total_sales"))
+        .select(F.lit(relation).alias("relation"), "total_sales") for relation, c in amounts.items()])
+    return counts.join(totals, "relation", "left")

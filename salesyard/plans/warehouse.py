@@ -22,7 +22,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from salesyard.operators import cleanse
-from salesyard.operators.gold import Star, dim_customers, dim_products, fact_sales
+from salesyard.operators.gold import (
+    Star, dim_customers, dim_products, fact_sales, product_sales, repeated_customers,
+)
 from salesyard.plans.storage import file_signature
 from salesyard.sources.bronze import BRONZE_TABLES, read_bronze, table_path
 
@@ -87,6 +89,7 @@ _MAX_SESSION_STARS = 4
 def _release(star: Star) -> None:
     star.customers.df.unpersist()
     star.products.df.unpersist()
+    star.repeated.df.unpersist()
 
 
 def session_star(spark: SparkSession, bronze_dir: str, as_of=DEFAULT_AS_OF, as_written: bool = False) -> Star:
@@ -107,9 +110,12 @@ def session_star(spark: SparkSession, bronze_dir: str, as_of=DEFAULT_AS_OF, as_w
         return held[1]
     if held is not None:
         _release(_SESSION_STARS.pop(key)[1])
-    star = star_from_bronze(spark, bronze_dir, as_of, as_written)
+    silver = read_silver_inputs(spark, bronze_dir, as_of, as_written)
+    star = star_from_silver(silver)
     star.customers.df.persist(StorageLevel.MEMORY_AND_DISK)
     star.products.df.persist(StorageLevel.MEMORY_AND_DISK)
+    repeated = repeated_customers(star.customers)
+    star = star._replace(repeated=repeated, product_sales=product_sales(silver.sales, star.products, repeated))
     while len(_SESSION_STARS) >= _MAX_SESSION_STARS:
         _release(_SESSION_STARS.pop(next(iter(_SESSION_STARS)))[1])
     _SESSION_STARS[key] = (signature, star)
