@@ -45,19 +45,12 @@ def int_div(numerator, denominator) -> Column:
 def int_avg(column) -> Column:
     """Truncated mean of the non-NULL values of an integer column (an aggregate).
 
-    ``sum div count``; all-NULL input gives NULL.  Works over windows too when
-    the two aggregates are windowed by the caller (see :func:`windowed_int_avg`).
+    ``sum div count``; all-NULL input gives NULL.
     """
     c = _c(column)
     return int_div(F.sum(c), F.count(c))
 
 
-def windowed_int_avg(column, window) -> Column:
-    """:func:`int_avg` evaluated over a window specification."""
-    c = _c(column)
-    return int_div(F.sum(c).over(window), F.count(c).over(window))
-
-
 def avg_ratio(numerator, denominator, digits: int) -> Column:
     """Mean of per-row ratios as doubles, rounded half away from zero.
 
@@ -135,11 +128,6 @@ def trim_spaces(column) -> Column:
     return F.trim(_c(column))
 
 
-def rtrim_spaces(column) -> Column:
-    """Removes trailing U+0020 spaces only."""
-    return F.rtrim(_c(column))
-
-
 def strip_line_breaks(column) -> Column:
     """Removes every CR and LF, then outer spaces.  A blank value becomes ''."""
     return F.trim(F.translate(_c(column), "\r\n", ""))

@@ -166,13 +166,3 @@ def silver_categories(df: DataFrame, loaded_at=None) -> DataFrame:
     """Cleans the maintenance flag, then keeps each distinct row once."""
     cleaned = df.select("id", "cat", "subcat", strip_line_breaks("maintenance").alias("maintenance"))
     return stamp_load_time(cleaned.distinct(), loaded_at)
-
-
-SILVER_BUILDERS = {
-    "crm_cust_info": silver_customers,
-    "crm_prd_info": silver_products,
-    "crm_sales_details": silver_sales,
-    "erp_cust_az12": silver_demographics,
-    "erp_loc_a101": silver_locations,
-    "erp_px_cat_g1v2": silver_categories,
-}

@@ -9,7 +9,6 @@ is off) so that no single task receives a third of the fact table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -143,8 +142,3 @@ def anti_join(child: DataFrame, parent: DataFrame, child_key: str, parent_key: s
     ck = folded_key(child_key) if fold_case else F.col(child_key)
     p = parent.select(pk.alias("_pk")).where(F.col("_pk").isNotNull())
     return child.where(F.col(child_key).isNotNull()).join(p, ck == F.col("_pk"), "left_anti")
-
-
-def key_counts(df: DataFrame, keys: Sequence[str], name: str = "occurrences") -> DataFrame:
-    """Rows per distinct key combination."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -92,15 +92,17 @@ def load_bronze_from_files(spark: SparkSession, source_dir: str, root: str,
 
 
 def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], root: str, as_of=DEFAULT_AS_OF,
-                run_id: str | None = None, publish: bool = True) -> tuple[DataFrame, storage.LayerWriter]:
+                run_id: str | None = None, publish: bool = True,
+                resumed: list[str] | tuple[str, ...] = ()) -> tuple[DataFrame, storage.LayerWriter]:
     """Rebuilds the six silver tables with one load stamp; returns rows read and written.
 
-    Every written row carries the run's start time as ``dwh_create_date``.
+    Every written row carries the run's start time as ``dwh_create_date``; if
+    the run resumes stopped ones, it is the start of the first of them.
     """
     run_id = run_id or storage.new_run_id()
-    loaded_at = storage.run_started_at(run_id)
+    loaded_at = storage.run_started_at(min([run_id, *resumed]))
     silver = silver_from_bronze(bronze, as_of, loaded_at).by_bronze_name()
-    layer = storage.LayerWriter(spark, root, run_id)
+    layer = storage.LayerWriter(spark, root, run_id, resumed)
     for table in BRONZE_TABLES:
         layer.write(f"silver.{table}", lambda t=table: silver[t])
     if publish:
@@ -113,42 +115,45 @@ def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], root: str, as
 
 
 _RUNS = "_runs"
-_RUN_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("state", T.StringType())])
+_RUN_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("run_id", "state", "inputs")])
 
 
-def _note_run(spark: SparkSession, root: str, run_id: str, state: str) -> None:
-    spark.createDataFrame([(run_id, state)], _RUN_SCHEMA).coalesce(1).write.mode("append") \
+def _note_runs(spark: SparkSession, root: str, run_ids: list[str], state: str, inputs: str) -> None:
+    spark.createDataFrame([(r, state, inputs) for r in run_ids], _RUN_SCHEMA).coalesce(1).write.mode("append") \
         .parquet(f"{root.rstrip('/')}/{_RUNS}")
 
 
-def unfinished_run(spark: SparkSession, root: str) -> str | None:
-    """The latest refresh run that started but never finished, if any."""
+def unfinished_runs(spark: SparkSession, root: str, inputs: str) -> list[str]:
+    """The refresh runs over ``inputs`` that started but never finished, latest first."""
     path = f"{root.rstrip('/')}/{_RUNS}"
     if not storage.path_exists(spark, path):
-        return None
-    runs = spark.read.schema(_RUN_SCHEMA).parquet(path).groupBy("run_id") \
-        .agg(F.count_if(F.col("state") == "finished").alias("done")).where("done = 0") \
-        .orderBy(F.desc("run_id")).limit(1).collect()
-    return runs[0]["run_id"] if runs else None
+        return []
+    runs = spark.read.schema(_RUN_SCHEMA).parquet(path).where(F.col("inputs") == inputs).groupBy("run_id") \
+        .agg(F.count_if(F.col("state") == "finished").alias("done")).where("done = 0").collect()
+    return sorted((r["run_id"] for r in runs), reverse=True)
 
 
 def refresh_warehouse(spark: SparkSession, bronze: dict[str, DataFrame], root: str, as_of=DEFAULT_AS_OF,
-                      run_id: str | None = None) -> DataFrame:
+                      run_id: str | None = None, inputs: str = "") -> DataFrame:
     """Bronze -> silver -> gold star and reports, resumable after a stop.
 
-    A run that was stopped is picked up again (same run id, same load stamp);
-    relations it had already written are kept, the rest are written, and each
-    layer is published only once complete.  Surrogate keys and the fact are
-    always rebuilt in the same run.  Returns ``relation, row_count``.
+    Relations that stopped runs had already written are used as they are, with
+    the same load stamp; the rest are written, and each layer is published only
+    once complete.  Only runs with the same ``as_of`` and ``inputs`` count:
+    pass a text there that changes with the data, such as a file signature.
+    Surrogate keys and the fact belong together and follow from the same silver
+    tables.  Returns ``relation, row_count``.
     """
-    run_id = run_id or unfinished_run(spark, root) or storage.new_run_id()
-    _note_run(spark, root, run_id, "started")
+    inputs = f"{as_of} {inputs}"
+    resumed = unfinished_runs(spark, root, inputs)
+    run_id = run_id or storage.new_run_id()
+    _note_runs(spark, root, [run_id], "started", inputs)
 
-    _, silver_layer = load_silver(spark, bronze, root, as_of, run_id, publish=False)
+    _, silver_layer = load_silver(spark, bronze, root, as_of, run_id, publish=False, resumed=resumed)
     silver = {t: spark.read.parquet(silver_layer.paths[f"silver.{t}"]) for t in BRONZE_TABLES}
     silver_layer.publish()
 
-    gold = storage.LayerWriter(spark, root, run_id)
+    gold = storage.LayerWriter(spark, root, run_id, resumed)
     cust = gold.write("gold.dim_customers", lambda: dim_customers(
         silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]).df)
     prod = gold.write("gold.dim_products", lambda: dim_products(
@@ -159,7 +164,7 @@ def refresh_warehouse(spark: SparkSession, bronze: dict[str, DataFrame], root: s
     gold.write("gold.report_customers", lambda: reports.customer_report(fact, customers, as_of))
     gold.write("gold.report_products", lambda: reports.product_report(fact, products, as_of))
     gold.publish()
-    _note_run(spark, root, run_id, "finished")
+    _note_runs(spark, root, [run_id, *resumed], "finished", inputs)
 
     rows = [(f"silver.{t}", silver_layer.rows[f"silver.{t}"]) for t in BRONZE_TABLES]
     rows += [(rel, n) for rel, n in gold.rows.items()]
@@ -181,20 +186,20 @@ def merged_with_drop(table: str, rows: DataFrame, newer: DataFrame) -> DataFrame
 
 
 def apply_extract_drop(spark: SparkSession, bronze: dict[str, DataFrame], lines: DataFrame, root: str,
-                       as_of=DEFAULT_AS_OF) -> DataFrame:
+                       as_of=DEFAULT_AS_OF, inputs: str = "") -> DataFrame:
     """Merges a newer drop of extract lines into the raw tables and refreshes the warehouse from them.
 
     ``bronze`` stays as it is, so applying the same drop again gives the same
     warehouse.  Bad lines are stored with their reason.  A failure leaves the
-    previous relations published.  Returns ``relation, row_count, total_sales``.
+    previous relations published.  ``inputs`` is as in :func:`refresh_warehouse`.  Returns ``relation, row_count, total_sales``.
     """
-    run_id = unfinished_run(spark, root) or storage.new_run_id()
+    run_id = storage.new_run_id()
     staged = stage_lines(spark, lines, root, run_id)
     bad = storage.LayerWriter(spark, root, run_id)
     bad.write("bronze._quarantine", lambda: quarantine(staged))
     bad.publish()
     merged = {t: merged_with_drop(t, bronze[t], typed_rows(staged, t, keep_position=False)) for t in BRONZE_TABLES}
-    counts = refresh_warehouse(spark, merged, root, as_of, run_id)
+    counts = refresh_warehouse(spark, merged, root, as_of, run_id, inputs)
     amounts = {"gold.fact_sales": "sales_amount", "gold.report_customers": "total_sales",
                "gold.report_products": "total_sales"}
     totals = reduce(DataFrame.unionByName, [

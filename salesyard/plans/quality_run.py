@@ -12,8 +12,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesyard.functions.expressions import any_null
 from salesyard.operators import quality
-from salesyard.operators.gold import customers_enriched, products_enriched
+from salesyard.operators.gold import customers_enriched, fact_sales, products_enriched
 from salesyard.plans import storage
 from salesyard.plans.warehouse import silver_from_bronze, star_from_silver
 
@@ -59,15 +60,30 @@ def _flagged(stored: DataFrame, rule: tuple) -> DataFrame:
         F.coalesce(F.sum(rule[2]), F.lit(0)).cast("long").alias("flagged"))
 
 
+def counted_rows(bronze: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The rows behind the checks whose own output holds only counts."""
+    silver = silver_from_bronze(bronze, as_of)
+    star, sales = star_from_silver(silver), bronze["crm_sales_details"]
+    fact = fact_sales(silver.sales, star.products, star.customers, source_keys=True)
+    return {"check_sales_nulls": sales.where(any_null(sales.columns)),
+            "check_star_integrity": fact.where("product_key IS NULL OR customer_key IS NULL")}
+
+
 def quality_summary(spark: SparkSession, bronze: dict[str, DataFrame], root: str, as_of=DEFAULT_AS_OF,
                     run_id: str | None = None) -> DataFrame:
-    """Writes each check's flagged rows under ``root`` and returns one row per check."""
+    """Writes each check's flagged rows under ``root`` and returns one row per check.
+
+    Each check's output is published as ``quality.<check>``.  Where that holds
+    only counts, the rows themselves follow as ``quality.<check>.rows``.
+    """
     run_id = run_id or storage.new_run_id()
     layer = storage.LayerWriter(spark, root, run_id)
     parts = []
     for name, (df, rule) in all_checks(bronze, as_of).items():
         stored = layer.write(f"quality.{name}", lambda d=df: d)
         parts.append(_flagged(stored, rule).select(F.lit(name).alias("check_name"), "flagged"))
+    for name, df in counted_rows(bronze, as_of).items():
+        layer.write(f"quality.{name}.rows", lambda d=df: d)
     layer.publish()
     out = parts[0]
     for p in parts[1:]:

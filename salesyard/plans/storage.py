@@ -4,9 +4,8 @@ A published relation is a folder of Parquet files written by one run.  Runs
 never write into a published folder: each run writes ``<root>/runs/<run_id>/
 <relation>``, and once a whole layer is written, one append to the manifest
 points every relation of the layer at the new folders.  A failed or stopped
-run therefore leaves the previous relations readable, and a restarted run
-finds the folders it already finished (Spark writes ``_SUCCESS`` on commit)
-and skips them.
+run therefore leaves the previous relations readable, and the next run can use
+the folders it had finished (Spark writes ``_SUCCESS`` on commit).
 
 All paths go through Hadoop's FileSystem API, so the root may be on HDFS,
 object storage or a local disk alike.
@@ -28,7 +27,8 @@ LOAD_LOG = "_load_log"
 
 _MANIFEST_SCHEMA = T.StructType([
     T.StructField("relation", T.StringType()), T.StructField("path", T.StringType()),
-    T.StructField("run_id", T.StringType()), T.StructField("published_at", T.TimestampNTZType())])
+    T.StructField("run_id", T.StringType()), T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("sequence", T.LongType())])
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("relation", T.StringType()),
@@ -85,12 +85,6 @@ def glob_matches(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Deletes a scratch folder that the caller created earlier in the same run."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
@@ -128,22 +122,29 @@ def write_version(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def _publications(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{root.rstrip('/')}/{MANIFEST}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _MANIFEST_SCHEMA)
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(path)
+
+
 def publish(spark: SparkSession, root: str, run_id: str, paths: dict[str, str]) -> None:
-    """Points each relation at its new folder with one manifest append."""
+    """Points each relation at its new folder with one manifest append.
+
+    Publications are numbered, so the newest one counts even if the clock was set back.
+    """
     now = _dt.datetime.now().replace(microsecond=0)
-    rows = [(rel, p, run_id, now) for rel, p in paths.items()]
+    last = _publications(spark, root).agg(F.max("sequence")).first()[0] or 0
+    rows = [(rel, p, run_id, now, last + 1) for rel, p in paths.items()]
     spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("append") \
         .parquet(f"{root.rstrip('/')}/{MANIFEST}")
 
 
 def published(spark: SparkSession, root: str) -> dict[str, str]:
     """Relation -> folder of its latest publication (small: one row per relation)."""
-    path = f"{root.rstrip('/')}/{MANIFEST}"
-    if not path_exists(spark, path):
-        return {}
-    rows = (spark.read.schema(_MANIFEST_SCHEMA).parquet(path)
-            .groupBy("relation").agg(F.max_by("path", F.struct("published_at", "run_id")).alias("path"))
-            .collect())
+    rows = (_publications(spark, root).groupBy("relation")
+            .agg(F.max_by("path", F.struct("sequence", "published_at", "run_id")).alias("path")).collect())
     return {r["relation"]: r["path"] for r in rows}
 
 
@@ -184,27 +185,30 @@ def read_load_log(spark: SparkSession, root: str) -> DataFrame:
 class LayerWriter:
     """Writes the relations of one layer for a run, logging each, then publishes them together.
 
-    A relation whose version folder is already complete (from an earlier,
-    stopped attempt of the same run) is not written again.  A failing write
-    is logged and re-raised; nothing of the layer is published then.
+    A relation that one of the runs ``resumed`` has already written in full is
+    taken from there.  Every run writes only below its own folder, so a run
+    that was believed stopped but still goes on is not disturbed.  A failing
+    write is logged and re-raised; nothing of the layer is published then.
     """
 
-    def __init__(self, spark: SparkSession, root: str, run_id: str):
-        self.spark, self.root, self.run_id = spark, root, run_id
+    def __init__(self, spark: SparkSession, root: str, run_id: str, resumed: list[str] | tuple[str, ...] = ()):
+        self.spark, self.root, self.run_id, self.resumed = spark, root, run_id, resumed
         self.paths: dict[str, str] = {}
         self.rows: dict[str, int] = {}
         self._log: list[tuple] = []
 
     def write(self, relation: str, build) -> DataFrame:
         """Writes ``build()`` unless already done; returns the stored relation."""
-        path = version_path(self.root, self.run_id, relation)
+        own = version_path(self.root, self.run_id, relation)
+        written = (version_path(self.root, run, relation) for run in (self.run_id, *self.resumed))
+        path = next((p for p in written if is_complete(self.spark, p)), None)
         started = _dt.datetime.now().replace(microsecond=0)
         t0 = time.monotonic()
         try:
-            if is_complete(self.spark, path):
-                stored = self.spark.read.parquet(path)
-                rows, status = stored.count(), "resumed"
+            if path:
+                rows, status = self.spark.read.parquet(path).count(), "resumed"
             else:
+                path = own
                 rows, status = write_version(build(), path), "loaded"
         except Exception as exc:
             self._log.append((self.run_id, relation, started, time.monotonic() - t0, None, "failed",

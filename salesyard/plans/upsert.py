@@ -1,17 +1,24 @@
 """Incremental merge of newer customer extracts into the stored silver customers.
 
-The stored table keeps, per customer id, the winning raw row (the latest
-version under the silver tie rule) and is partitioned into hash buckets of
-``cst_id``.  A merge rewrites only the buckets that the incoming rows touch:
-it reads those buckets, picks the winner per id among old and new rows, and
-overwrites just those partitions.  Picking the latest version is idempotent
-and order-free, so merging the same extract twice, or extracts in any order,
-gives the same table.  Cleansing (trimming, decoding) is applied on read, so
-ties are always broken on the raw values, exactly as a full rebuild would.
+A merge only adds: it writes the winning raw row of each customer id it brings
+as a new part, then a small commit record that makes the part visible.  Readers
+pick the latest version per id over all visible parts.  That choice is
+idempotent and order-free, so merging the same extract twice, extracts in any
+order, or several at the same time gives the same table, and a merge stopped
+at any point changes nothing.
+
+When many parts have piled up they are compacted: one new part holds the winners
+and its commit record names the parts that it covers, which readers then skip.
+Covered parts stay on disk for readers that still use them.
+
+Cleansing (trimming, decoding) is applied on read, so ties are always broken
+on the raw values, exactly as a full rebuild would.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,67 +28,61 @@ from salesyard.operators.windows import latest_per_key
 from salesyard.plans import storage
 from salesyard.sources.bronze import BRONZE_SCHEMAS
 
-CUSTOMER_COLUMNS = [f.name for f in BRONZE_SCHEMAS["crm_cust_info"].fields]
+CUSTOMER_SCHEMA = BRONZE_SCHEMAS["crm_cust_info"]
 _TIES = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+_COMMIT_SCHEMA = "part string, covers array<string>"
+COMPACT_ABOVE = 16
 
 
 def _latest(raw: DataFrame) -> DataFrame:
-    rows = raw.select(*CUSTOMER_COLUMNS).where(F.col("cst_id").isNotNull())
+    rows = raw.select(*CUSTOMER_SCHEMA.names).where(F.col("cst_id").isNotNull())
     return latest_per_key(rows, ["cst_id"], ["cst_create_date"], _TIES)
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("cst_id")), F.lit(buckets)).cast("int").alias("bucket")
+def visible_parts(spark: SparkSession, target: str) -> list[str]:
+    """The committed parts that no other part covers (one record per merge, so a short list)."""
+    commits = f"{target.rstrip('/')}/commits/*"
+    if not storage.glob_matches(spark, commits):
+        return []
+    records = spark.read.schema(_COMMIT_SCHEMA).parquet(commits).collect()
+    covered = {part for r in records for part in r["covers"]}
+    return sorted(r["part"] for r in records if r["part"] not in covered)
 
 
-_BUCKETS = "_buckets"
+def _add_part(rows: DataFrame, target: str, covers: list[str]) -> None:
+    part, spark = uuid.uuid4().hex, rows.sparkSession
+    rows.write.parquet(f"{target.rstrip('/')}/parts/{part}")
+    spark.createDataFrame([(part, covers)], _COMMIT_SCHEMA).coalesce(1).write \
+        .parquet(f"{target.rstrip('/')}/commits/{part}")
 
 
-def bucket_count(rows: int, rows_per_bucket: int = 2_000_000, least: int = 8, most: int = 8192) -> int:
-    """Buckets for a table of ``rows`` customers: about ``rows_per_bucket`` each, within bounds."""
-    return max(least, min(most, -(-rows // rows_per_bucket)))
+def _stored_rows(spark: SparkSession, target: str, parts: list[str]) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], CUSTOMER_SCHEMA)
+    return spark.read.schema(CUSTOMER_SCHEMA).parquet(*[f"{target.rstrip('/')}/parts/{p}" for p in parts])
 
 
-def stored_bucket_count(spark: SparkSession, target: str) -> int | None:
-    """The bucket count recorded when the table at ``target`` was first written."""
-    marker = f"{target.rstrip('/')}/{_BUCKETS}"
-    if not storage.is_complete(spark, marker):
-        return None
-    return int(spark.read.parquet(marker).first()["buckets"])
+def compact_customers(spark: SparkSession, target: str) -> None:
+    """Writes the winners of all visible parts as one part that replaces them."""
+    parts = visible_parts(spark, target)
+    if len(parts) > 1:
+        _add_part(_latest(_stored_rows(spark, target, parts)), target, parts)
 
 
-def merge_customers(spark: SparkSession, incoming: DataFrame, target: str, buckets: int | None = None) -> None:
+def merge_customers(spark: SparkSession, incoming: DataFrame, target: str, compact_above: int = COMPACT_ABOVE) -> None:
     """Merges raw customer rows (bronze columns) into the stored table at ``target``.
 
-    The first write fixes the bucket count (``buckets``, or one per about two
-    million customers) and records it beside the data; later merges use the
-    recorded count whatever ``buckets`` says, so ids never change bucket.
+    Writes only the incoming rows, except when more than ``compact_above``
+    parts have piled up.
     """
-    stored = stored_bucket_count(spark, target) if storage.is_complete(spark, target) else None
-    if stored is None:
-        latest = _latest(incoming)
-        n = buckets or bucket_count(latest.count())
-        latest.select("*", _bucket(n)).write.mode("overwrite").partitionBy("bucket").parquet(target)
-        spark.createDataFrame([(n,)], "buckets int").coalesce(1).write.mode("overwrite") \
-            .parquet(f"{target.rstrip('/')}/{_BUCKETS}")
-        return
-    fresh = _latest(incoming).select("*", _bucket(stored))
-    touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-    merged = _latest(current.select(*CUSTOMER_COLUMNS).unionByName(fresh.select(*CUSTOMER_COLUMNS)))
-    # The merged buckets are staged first: the target cannot be overwritten while it is read.
-    staging = f"{target.rstrip('/')}_staging/{storage.new_run_id()}"
-    merged.select("*", _bucket(stored)).write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
-    storage.remove_own_folder(spark, staging)
+    _add_part(_latest(incoming), target, [])
+    if len(visible_parts(spark, target)) > compact_above:
+        compact_customers(spark, target)
 
 
 def read_customers(spark: SparkSession, target: str) -> DataFrame:
     """The stored customers, cleansed as in the silver layer (without the load stamp)."""
-    raw = spark.read.parquet(target)
+    raw = _latest(_stored_rows(spark, target, visible_parts(spark, target)))
     return raw.select(
         "cst_id", "cst_key",
         trim_spaces("cst_firstname").alias("cst_firstname"),

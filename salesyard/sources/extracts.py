@@ -124,16 +124,3 @@ def typed_rows(classified: DataFrame, table: str, keep_position: bool = True) ->
 def quarantine(classified: DataFrame) -> DataFrame:
     """Bad data lines with their stored text and the first rule they break."""
     return classified.where(F.col("reason").isNotNull()).select("extract", "line_no", "line", "reason")
-
-
-def line_counts(classified: DataFrame) -> DataFrame:
-    """Good and bad data lines per bronze table; tables without files get zeros."""
-    counts = classified.groupBy("table_name").agg(
-        F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
-        F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"))
-    names = F.array(*[F.lit(t) for t in BRONZE_SCHEMAS])
-    all_tables = classified.sparkSession.range(1).select(F.explode(names).alias("_t"))
-    joined = all_tables.join(F.broadcast(counts), F.col("_t") == F.col("table_name"), "left")
-    return joined.select(F.col("_t").alias("table_name"),
-                         F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
-                         F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"))

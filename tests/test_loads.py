@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesyard.operators import cleanse
@@ -73,39 +76,75 @@ def test_stopped_refresh_resumes_to_the_same_relations(spark, base, scratch, tmp
         "sls_sales", F.raise_error(F.lit("simulated stop")).cast("int"))
     with pytest.raises(Exception):
         loads.refresh_warehouse(spark, broken, scratch)
-    stopped = loads.unfinished_run(spark, scratch)
-    assert stopped is not None
+    inputs = f"{loads.DEFAULT_AS_OF} "
+    (stopped,) = loads.unfinished_runs(spark, scratch, inputs)
+    assert loads.unfinished_runs(spark, scratch, "other inputs") == []
     got = {r["relation"]: r["row_count"] for r in loads.refresh_warehouse(spark, bronze, scratch).collect()}
     assert got == expected
-    assert loads.unfinished_run(spark, scratch) is None
+    assert loads.unfinished_runs(spark, scratch, inputs) == []
     for rel in ["gold.fact_sales", "gold.dim_customers", "gold.report_products"]:
         a = storage.read_published(spark, scratch, rel)
         b = storage.read_published(spark, clean_root, rel)
         assert spark_rows(a) == spark_rows(b)
-    resumed = storage.read_load_log(spark, scratch).where(f"run_id = '{stopped}' AND status = 'resumed'")
-    assert resumed.count() >= 1
+    log = storage.read_load_log(spark, scratch)
+    kept = {r["relation"] for r in log.where(f"run_id = '{stopped}' AND status = 'loaded'").collect()}
+    assert kept and kept == {r["relation"] for r in log.where("status = 'resumed'").collect()}
+    stamps = [storage.read_published(spark, scratch, f"silver.{t}").select("dwh_create_date") for t in BRONZE_TABLES]
+    assert reduce(DataFrame.union, stamps).distinct().count() == 1
+
+
+def test_changed_inputs_are_not_resumed(spark, base, scratch):
+    bronze = read_bronze_tables(spark, base)
+    # A made-up stop after the customers were written.
+    broken = bronze | {"crm_sales_details": bronze["crm_sales_details"].withColumn(
+        "sls_sales", F.raise_error(F.lit("simulated stop")).cast("int"))}
+    with pytest.raises(Exception):
+        loads.refresh_warehouse(spark, broken, scratch, inputs="first")
+    fewer = bronze | {"crm_cust_info": bronze["crm_cust_info"].where("cst_id % 2 = 0")}
+    got = {r["relation"]: r["row_count"] for r in loads.refresh_warehouse(spark, fewer, scratch, inputs="second").collect()}
+    assert got["silver.crm_cust_info"] == cleanse.silver_customers(fewer["crm_cust_info"]).count()
+    assert len(loads.unfinished_runs(spark, scratch, f"{loads.DEFAULT_AS_OF} first")) == 1
+
+
+def test_newest_publication_counts_when_the_clock_goes_back(spark, scratch, monkeypatch):
+    clock = iter([dt.datetime(2024, 10, 27, 2, 59), dt.datetime(2024, 10, 27, 2, 1)])
+    monkeypatch.setattr(storage._dt, "datetime", type("Clock", (), {"now": staticmethod(lambda: next(clock))}))
+    storage.publish(spark, scratch, "b", {"t": "older"})
+    storage.publish(spark, scratch, "a", {"t": "newer"})
+    assert storage.published(spark, scratch) == {"t": "newer"}
 
 
 def test_upsert_matches_full_rebuild_and_is_idempotent(spark, base, scratch, tmp_path):
     bronze = read_bronze(spark, base, "crm_cust_info")
     extract = typed_rows(classify_lines(_lines(spark, base)), "crm_cust_info", keep_position=False)
-    target = f"{scratch}/customers"
-    upsert.merge_customers(spark, bronze, target, buckets=8)
-    upsert.merge_customers(spark, extract, target, buckets=8)
-    full = cleanse.silver_customers(bronze.unionByName(extract)).drop("dwh_create_date")
-    assert spark_rows(upsert.read_customers(spark, target)) == spark_rows(full)
-    upsert.merge_customers(spark, extract, target, buckets=8)
-    assert spark_rows(upsert.read_customers(spark, target)) == spark_rows(full)
-    other = str(tmp_path / "reverse")
-    upsert.merge_customers(spark, extract, other, buckets=8)
-    upsert.merge_customers(spark, bronze, other, buckets=3)
-    assert spark_rows(upsert.read_customers(spark, other)) == spark_rows(full)
-    assert upsert.stored_bucket_count(spark, other) == 8
-    assert not os.listdir(f"{target}_staging")
-    sized = str(tmp_path / "sized")
-    upsert.merge_customers(spark, bronze, sized)
-    assert upsert.stored_bucket_count(spark, sized) == upsert.bucket_count(full.count()) == 8
-    assert upsert.bucket_count(10**10) == 5000 and upsert.bucket_count(10**13) == 8192
+    full = spark_rows(cleanse.silver_customers(bronze.unionByName(extract)).drop("dwh_create_date"))
+    target, other = f"{scratch}/customers", str(tmp_path / "reverse")
+    assert upsert.read_customers(spark, target).count() == 0
+    for rows in (bronze, extract):
+        upsert.merge_customers(spark, rows, target)
+    assert spark_rows(upsert.read_customers(spark, target)) == full
+    for rows in (extract, bronze, extract):
+        upsert.merge_customers(spark, rows, other, compact_above=2)
+    assert len(upsert.visible_parts(spark, other)) == 1
+    upsert.merge_customers(spark, extract, other, compact_above=2)
+    assert spark_rows(upsert.read_customers(spark, other)) == full
+
+
+def test_small_or_stopped_merges_leave_the_rest_alone(spark, base, scratch, monkeypatch):
+    bronze = read_bronze(spark, base, "crm_cust_info")
+    upsert.merge_customers(spark, bronze, scratch)
+    (first,) = upsert.visible_parts(spark, scratch)
+    before = spark_rows(upsert.read_customers(spark, scratch))
+    few = bronze.where("cst_id IS NOT NULL").limit(3)
+    upsert.merge_customers(spark, few, scratch)
+    (added,) = set(upsert.visible_parts(spark, scratch)) - {first}
+    assert spark.read.parquet(f"{scratch}/parts/{added}").count() <= 3
+    # A made-up stop between writing the rows and committing them.
+    monkeypatch.setattr(upsert.SparkSession, "createDataFrame", lambda *a, **b: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        upsert.merge_customers(spark, bronze.withColumn("cst_id", -F.col("cst_id")), scratch)
+    monkeypatch.undo()
+    assert spark_rows(upsert.read_customers(spark, scratch)) == before
 
 
 def _split_lines(spark, base, folder, parts):
@@ -166,6 +205,9 @@ def test_quality_summary_counts_what_each_check_returns(spark, base, scratch):
     assert summary["check_star_integrity"] == (either, either == 0)
     assert storage.read_published(spark, scratch, "quality.check_amount_rule").count() == \
         summary["check_amount_rule"][0]
+    assert storage.read_published(spark, scratch, "quality.check_star_integrity.rows").count() == either
+    rows = storage.read_published(spark, scratch, "quality.check_sales_nulls.rows").collect()
+    assert sum(v is None for r in rows for v in r) == nulls
 
 
 def test_views_answer_sql_like_the_jobs(spark, base):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesyard.functions.expressions import percent_of
-from salesyard.operators import analytics
+from salesyard.operators import analytics, reports
 from salesyard.operators.keys import Keyed
 from salesyard.plans import jobs, loads
 
@@ -51,6 +51,43 @@ def test_product_yearly_performance_joins_products_of_one_name(fact, products):
     assert [x[5] for x in got] == [None, 4010]
 
 
+@pytest.fixture(scope="module")
+def odd_fact(spark, fact):
+    """The lines above, one without order number and one without amount, of customers not in the dimension."""
+    return fact.union(spark.createDataFrame([
+        (None, 4, 4, dt.date(2023, 1, 1), None, None, 5, 1, 5), ("F", 4, 5, dt.date(2023, 2, 1), None, None, 0, None, None)], FACT))
+
+
+def test_customer_report(spark, odd_fact):
+    customers = Keyed(spark.createDataFrame([
+        (1, "C1", "Ann", "Lee", dt.date(1980, 12, 31)), (2, "C2", None, "Ray", dt.date(2004, 6, 1)), (3, "C3", "Bo", None, None)],
+        "customer_key bigint, customer_number string, first_name string, last_name string, birthdate date"), 3)
+    day = dt.date
+    want = {
+        (1, "C1", "Ann Lee", 44, "40-49", "VIP", day(2023, 1, 5), 12, 2, 5001, 3, 1, 12, 2500, 416),
+        (2, "C2", " Ray", 20, "20-29", "New", day(2023, 6, 1), 7, 1, 9000, 1, 1, 0, 9000, 9000),
+        (3, "C3", "Bo ", None, "50 and above", "Regular", day(2023, 6, 2), 7, 2, 30, 2, 1, 12, 15, 2),
+        (None, None, " ", None, "50 and above", "New", day(2023, 6, 2), 7, 1, 10, 1, 1, 0, 10, 10),
+        (4, None, " ", None, "50 and above", "New", day(2023, 1, 1), 12, 0, 5, 1, 1, 0, None, 5),
+        (5, None, " ", None, "50 and above", "New", day(2023, 2, 1), 11, 1, 0, None, 1, 0, 0, 0)}
+    assert {tuple(r) for r in reports.customer_report(odd_fact, customers).collect()} == want
+    as_written = reports.customer_report(odd_fact, customers, as_written=True)
+    assert "total_products" not in as_written.columns
+    # The number of products stands where the months between first and last order belong.
+    assert {tuple(r) for r in as_written.collect()} == {r[:11] + (r[11],) + r[13:] for r in want}
+
+
+def test_product_report(spark, odd_fact):
+    products = Keyed(spark.createDataFrame([(1, "bike", "Bikes", "Road", 900), (2, "bell", "Parts", None, 0)],
+                                           "product_key bigint, product_name string, category string, subcategory string, cost int"), 2)
+    day = dt.date
+    assert {tuple(r) for r in reports.product_report(odd_fact, products).collect()} == {
+        (1, "bike", "Bikes", "Road", 900, day(2023, 1, 5), 12, "Low-Performer", 12, 2, 5001, 3, 1, 1500.5, 2500, 416),
+        (2, "bell", "Parts", None, 0, day(2023, 6, 2), 7, "Low-Performer", 0, 2, 9010, 2, 1, 4505.0, 4505, 9010),
+        (3, None, None, None, None, day(2023, 6, 2), 7, "Low-Performer", 12, 2, 30, 2, 1, 10.0, 15, 2),
+        (4, None, None, None, None, day(2023, 2, 1), 11, "Low-Performer", 1, 1, 5, 1, 2, 5.0, 5, 5)}
+
+
 @pytest.mark.parametrize("part, total, want", [
     (123_449_997, 1_000_000_000, 12.34), (12_345, 100_000, 12.35), (-12_345, 100_000, -12.35), (1, 3, 33.33), (5, 0, None),
     (None, 5, None), (9 * 10**18, 9 * 10**18, 100.0)])
