@@ -9,7 +9,6 @@ is off) so that no single task receives a third of the fact table.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesyard.operators import analytics, behaviour, cleanse, gold, quality, reports
+from salesyard.operators import analytics, behaviour, cleanse, gold, quality, recommend, reports
 from salesyard.operators.gold import Star, customers_enriched, products_enriched
 from salesyard.plans import loads, quality_run, upsert
 from salesyard.plans.storage import file_signature, root_for
@@ -311,6 +311,12 @@ def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return behaviour.customer_retention(_star(spark, base_dir).fact)
 
 
+def recommend_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products for every customer that they have not bought yet, best first."""
+    star = _star(spark, base_dir)
+    return recommend.recommend_products(star.fact, star.customers.df)
+
+
 # ------------------------------------------------------------ quality checks
 
 
