@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     changes.  Each round is a grouped minimum and a join, and is written to the
     shared folder.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -25,7 +25,7 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         root = large.groupBy("u").agg(F.min("v").alias("m"))
         moved = large.join(root, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges, now = stored_with(moved.unionByName(root.select("u", F.col("m").alias("v"))).distinct(),
+        edges, now = stored_with(moved.unionByName(root.select("u", F.col("m").alias("v"))),
                                  digest=F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
         if now == before:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))

@@ -145,13 +145,12 @@ def _keys(group: Column, sketches: Column, count: int) -> Column:
                        lambda c: F.xxhash64(group, c, *[sketches[which(c, k)] for k in range(3)]))
 
 
-def near_copy_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Confirmed links (a, b) that connect every group of near-copies.
+def near_copy_links(texts: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Confirmed links (a, b) that connect every group of near-copies, and the group of each linked text.
 
     ``texts`` has doc_id and text; ``sketches`` has doc_id and sketches, one
-    row for each distinct text.
+    row for each distinct text.  The groups have id and component.
     """
-    links = texts.sparkSession.createDataFrame([], "a bigint, b bigint")
     side = lambda k: root.select(F.col("id").alias(k), F.col("component").alias(f"of_{k}"))
     # Whether a chain of links connects the texts of doc_id and first.
     judged = lambda rows: (rows.join(side("doc_id"), "doc_id", "left").join(side("first"), "first", "left")
@@ -162,25 +161,24 @@ def near_copy_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     pairs = stored(groups.where("doc_id != first").select("doc_id", "first").distinct())
     ends = stored(pairs.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct())
     sequences = stored(texts.join(ends, "doc_id", "left_semi").mapInPandas(_sequences, "doc_id bigint, shingles binary"))
-    for pick in (F.min, F.max):
-        links = stored(links.union(_compare(pairs.groupBy("doc_id").agg(pick("first").alias("first")), sequences)))
-        root = components(links)
-        pairs = judged(pairs).where("NOT joined").select("doc_id", "first")
+    outer = F.explode(F.array_distinct(F.array(F.min("first"), F.max("first"))))
+    links = stored(_compare(pairs.groupBy("doc_id").agg(outer.alias("first")), sequences))
+    root = components(links)
     groups = judged(groups).where("NOT joined OR doc_id = first").select("band", "doc_id")
     leaders = F.array_distinct(F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(LEADERS)]))
     while True:
         sizes = groups.groupBy("band").agg(F.count("*").alias("n"), leaders.alias("leaders")).where("n > 1")
         open_, seen = stored_with(groups.join(sizes, "band"))
         if not seen["rows"]:
-            return links
+            return links, root
         split = (open_.where(F.col("n") > LARGE_GROUP).join(sketches, "doc_id")
                  .select(F.explode(_keys(F.col("band"), F.col("sketches"), SPLITS)).alias("band"), "doc_id"))
         small = open_.where(F.col("n") <= LARGE_GROUP).select("band", "doc_id", F.explode("leaders").alias("first"))
         pairs = judged(small.where("doc_id != first").select("doc_id", "first").distinct()).where("NOT joined")
         found, seen = stored_with(_compare(pairs.select("doc_id", "first"), sequences))
         if seen["rows"]:
-            links = stored(links.union(found))
-            root = components(links)
+            links = links.union(found)
+            root = components(root.union(found).toDF("a", "b"))
         rest = (judged(small).groupBy("band", "doc_id").agg(F.bool_or("joined").alias("joined"))
                 .where("NOT joined").drop("joined"))
         groups = rest.union(split)
@@ -200,8 +198,8 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     copies = sketches.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
     member = sketches.join(copies, "digest").select("doc_id", "copy_of", "sketches")
     distinct = member.where("doc_id = copy_of AND sketches IS NOT NULL").select("doc_id", "sketches")
-    links = near_copy_links(texts, stored(distinct.dropDuplicates(["doc_id"])))
-    root = components(links.union(member.select("doc_id", "copy_of")))
+    links, groups = near_copy_links(texts, stored(distinct.dropDuplicates(["doc_id"])))
+    root = components(groups.union(member.where("doc_id != copy_of").select("doc_id", "copy_of")).toDF("a", "b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     known = root.join(ends, "id", "full").withColumnRenamed("id", "doc_id")
     out = texts.select("doc_id").join(known, "doc_id", "left")

@@ -16,7 +16,6 @@ have no words.  Rows that repeat a doc_id are judged as one document each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pandas as pd
