@@ -14,16 +14,22 @@ aligned shingles over all shingles of both texts, and at least ``SIMILARITY``
 links them.
 
 Exact copies (same words, whatever the whitespace) are merged first and never
-compared.  In every group each text is compared with the group's first text, and
-chains of links make one class, so n near-copies cost about n comparisons.
+compared.  In every group the text with the most meetings overall stands in the
+middle, and the others are compared with it first, so n copies of one original
+cost about n comparisons.  Chains of links make one class.
+
+A group is closed once all its texts are in one class.  In all other groups
+every text is compared with every text of another class, in blocks: links found
+in one block close groups before the next.  There is no limit on the number of
+blocks.
 
 Texts that share only a common passage also meet in groups, which can be large
-although no pair is similar.  A large group whose texts are not connected yet is
-split: each text goes to ``SPLITS`` new groups, each agreeing on three more
-sketches.  Pairs at the similarity limit lose half of their meetings each time,
-less similar ones nearly all, and the groups shrink much faster.  In
-small groups texts are compared with ``LEADERS`` others at a time until all are
-settled.  There is no limit on the number of passes.
+although no pair is similar.  The texts of large groups are therefore grouped
+anew by their rarest shingles.  A similar pair shares at least ``SIMILARITY`` of
+either text's shingles, so it also shares one of the rarest remaining part and
+one more: no similar pair is parted.  How many shingles follow the first shared
+one limits how similar two texts can be; pairs that cannot reach the limit are
+not aligned.
 
 Texts of fewer than five words match only exact copies.  NULL texts and texts
 without words match nothing.
@@ -48,9 +54,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 20
 PICKED = 2
-LEADERS = 8
 BANDS = 40
-SPLITS = 2
 LARGE_GROUP = 32
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, SKETCHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ORDER = np.uint64(0x9FB21C651E98DF25)
@@ -121,7 +125,7 @@ def _sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         # Half of each hash is enough to align two texts and halves what is moved.
         halves = [(_shingles(t) >> np.uint64(32)).astype(np.uint32).tobytes() for t in batch["text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": halves})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "size": [len(h) // 4 for h in halves], "shingles": halves})
 
 
 def _confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,11 +142,41 @@ def _compare(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
     return pairs.toDF("a", "b").join(y, "b").join(x, "a").mapInPandas(_confirmed, "a bigint, b bigint")
 
 
-def _keys(group: Column, sketches: Column, count: int) -> Column:
-    """``count`` keys of groups within ``group``, each made of three sketches that depend on the group."""
-    which = lambda c, k: F.pmod(F.xxhash64(group, c, F.lit(k)), F.lit(SKETCHES)).cast("int")
-    return F.transform(F.sequence(F.lit(1), F.lit(count)),
-                       lambda c: F.xxhash64(group, c, *[sketches[which(c, k)] for k in range(3)]))
+def _bands(sketches: Column) -> Column:
+    """The keys of a text's groups, each made of three sketches."""
+    which = lambda c, k: F.pmod(F.xxhash64(F.lit(0), c, F.lit(k)), F.lit(SKETCHES)).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)),
+                       lambda c: F.xxhash64(F.lit(0), c, *[sketches[which(c, k)] for k in range(3)]))
+
+
+def _single_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for doc, data in zip(batch["doc_id"], batch["shingles"], strict=True):
+            shingles = occurrence_labelled(np.frombuffer(data, dtype=np.uint32).astype(np.uint64))
+            yield pd.DataFrame({"doc_id": doc, "band": shingles.view(np.int64)})
+
+
+def rare_groups(sequences: DataFrame) -> DataFrame:
+    """Groups of texts that share a rare shingle: band, doc_id, size and rest.
+
+    ``size`` counts the text's shingles and ``rest`` those from the shared one
+    on, rarest first.  Every similar pair meets in a group.
+    """
+    each = sequences.mapInPandas(_single_shingles, "doc_id bigint, band bigint")
+    counted = each.join(each.groupBy("band").agg(F.count("*").alias("n")), "band")
+    ordered = counted.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "band"))).alias("all"))
+    rarest = F.size("all") - F.ceil(F.size("all") * F.lit(SIMILARITY) - 1e-6) + 1
+    return (ordered.select("doc_id", F.size("all").alias("size"),
+                           F.posexplode(F.slice("all", F.lit(1), rarest.cast("int"))).alias("at", "s"))
+            .where("s.n > 1").select("s.band", "doc_id", "size", (F.col("size") - F.col("at")).alias("rest")))
+
+
+def _unsettled(groups: DataFrame, root: DataFrame) -> DataFrame:
+    """The groups that hold several classes, with all their rows, the class ``of`` each text and the number ``n`` of texts."""
+    known = groups.join(root.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        *groups.columns, F.coalesce("component", "doc_id").alias("of"))
+    several = known.groupBy("band").agg(F.count("*").alias("n"), F.min("of").alias("low"), F.max("of").alias("high"))
+    return known.join(several.where("low != high").select("band", "n"), "band")
 
 
 def near_copy_links(texts: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -151,37 +185,40 @@ def near_copy_links(texts: DataFrame, sketches: DataFrame) -> tuple[DataFrame, D
     ``texts`` has doc_id and text; ``sketches`` has doc_id and sketches, one
     row for each distinct text.  The groups have id and component.
     """
-    side = lambda k: root.select(F.col("id").alias(k), F.col("component").alias(f"of_{k}"))
-    # Whether a chain of links connects the texts of doc_id and first.
-    judged = lambda rows: (rows.join(side("doc_id"), "doc_id", "left").join(side("first"), "first", "left")
-                           .withColumn("joined", F.coalesce("of_doc_id", "doc_id") == F.coalesce("of_first", "first")))
-    groups = sketches.select(F.explode(_keys(F.lit(0), F.col("sketches"), BANDS)).alias("band"), "doc_id").distinct()
-    first = groups.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    groups = stored(groups.join(first, "band"))
-    pairs = stored(groups.where("doc_id != first").select("doc_id", "first").distinct())
-    ends = stored(pairs.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct())
-    sequences = stored(texts.join(ends, "doc_id", "left_semi").mapInPandas(_sequences, "doc_id bigint, shingles binary"))
-    outer = F.explode(F.array_distinct(F.array(F.min("first"), F.max("first"))))
-    links = stored(_compare(pairs.groupBy("doc_id").agg(outer.alias("first")), sequences))
+    groups = sketches.select(F.explode(_bands(F.col("sketches"))).alias("band"), "doc_id").distinct()
+    groups = stored(groups.join(groups.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
+    met = stored(groups.groupBy("doc_id").agg(F.sum("n").alias("met")))
+    sequences = stored(texts.join(met, "doc_id", "left_semi").mapInPandas(_sequences, "doc_id bigint, size int, shingles binary"))
+    middle = groups.join(met, "doc_id").groupBy("band").agg(F.max(F.struct("met", "doc_id")).alias("middle"))
+    outer = F.explode(F.array_distinct(F.array(F.max("middle"), F.min("middle")))).alias("middle")
+    pairs = groups.join(middle, "band").groupBy("doc_id").agg(outer).select("doc_id", F.col("middle.doc_id").alias("first"))
+    links = stored(_compare(pairs.where("doc_id != first"), sequences))
     root = components(links)
-    groups = judged(groups).where("NOT joined OR doc_id = first").select("band", "doc_id")
-    leaders = F.array_distinct(F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(LEADERS)]))
+    groups = stored(_unsettled(groups.select("band", "doc_id"), root))
+    large, seen = stored_with(groups.where(F.col("n") > LARGE_GROUP).select("doc_id").distinct())
+    groups = groups.where(F.col("n") <= LARGE_GROUP).join(sequences.select("doc_id", "size"), "doc_id").select(
+        "band", "doc_id", "size", F.col("size").alias("rest"))
+    if seen["rows"]:
+        groups = groups.union(stored(rare_groups(sequences.join(large, "doc_id", "left_semi"))))
+    done, upto = 0, 1
     while True:
-        sizes = groups.groupBy("band").agg(F.count("*").alias("n"), leaders.alias("leaders")).where("n > 1")
-        open_, seen = stored_with(groups.join(sizes, "band"))
+        blocks = F.ceil(F.col("n") / LARGE_GROUP)
+        open_, seen = stored_with(_unsettled(groups, root).where(blocks > done)
+                                  .withColumn("block", F.pmod(F.xxhash64("doc_id", "band"), blocks)))
         if not seen["rows"]:
             return links, root
-        split = (open_.where(F.col("n") > LARGE_GROUP).join(sketches, "doc_id")
-                 .select(F.explode(_keys(F.col("band"), F.col("sketches"), SPLITS)).alias("band"), "doc_id"))
-        small = open_.where(F.col("n") <= LARGE_GROUP).select("band", "doc_id", F.explode("leaders").alias("first"))
-        pairs = judged(small.where("doc_id != first").select("doc_id", "first").distinct()).where("NOT joined")
-        found, seen = stored_with(_compare(pairs.select("doc_id", "first"), sequences))
+        x, y = open_.alias("x"), open_.where((F.col("block") >= done) & (F.col("block") < upto)).alias("y")
+        # Each pair once: when the block of its earlier text has its turn.
+        once = F.struct("x.block", "x.doc_id") > F.struct("y.block", "y.doc_id")
+        most, total = F.least("x.rest", "y.rest"), F.col("x.size") + F.col("y.size")
+        similar = most >= total * F.lit(SIMILARITY / (1 + SIMILARITY)) - 1e-6
+        pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.of") != F.col("y.of")) & once & similar)
+        pairs = pairs.select(F.greatest("x.doc_id", "y.doc_id"), F.least("x.doc_id", "y.doc_id")).distinct()
+        found, seen = stored_with(_compare(pairs, sequences))
         if seen["rows"]:
             links = links.union(found)
             root = components(root.union(found).toDF("a", "b"))
-        rest = (judged(small).groupBy("band", "doc_id").agg(F.bool_or("joined").alias("joined"))
-                .where("NOT joined").drop("joined"))
-        groups = rest.union(split)
+        groups, done, upto = open_.select("band", "doc_id", "size", "rest"), upto, 4 * upto
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:

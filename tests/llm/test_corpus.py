@@ -100,6 +100,34 @@ def test_near_copies_match_shingle_overlap(docs, rows):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {d for d, r in root.items() if d == r}
 
 
+def test_copies_edited_independently_join_through_their_original(spark):
+    rnd = random.Random(11)
+    original = [f"w{rnd.randrange(10**6)}" for _ in range(300)]
+
+    def edited():  # about 0.86 similar to the original and 0.74 to each other
+        words = list(original)
+        for at in rnd.sample(range(5, 295, 6), 5):
+            words[at] = f"w{rnd.randrange(10**6)}"
+        return words
+
+    texts = [edited() for _ in range(25)] + [original] + [edited() for _ in range(25)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id bigint, text string")
+    assert {r.class_id for r in near_copies.near_copy_classes(docs).collect()} == {0}
+
+
+def test_rare_shingles_part_no_similar_pair(spark):
+    rnd = random.Random(5)
+    passage = [rnd.randrange(2**32) for _ in range(70)]
+    texts = {i: passage + [rnd.randrange(2**32) for _ in range(30)] for i in range(60)}
+    texts |= {100 + i: texts[i][:89] + [rnd.randrange(2**32) for _ in range(11)] for i in range(20)}
+    rows = [(i, np.array(x, dtype=np.uint32).tobytes()) for i, x in texts.items()]
+    groups = {}
+    for r in near_copies.rare_groups(spark.createDataFrame(rows, "doc_id bigint, shingles binary")).collect():
+        groups.setdefault(r.band, set()).add(r.doc_id)
+    met = {(a, b) for g in groups.values() for a in g for b in g if a < b}
+    assert met == {(i, 100 + i) for i in range(20)}
+
+
 def test_components_join_chains(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)]
     got = {r.id: r.component for r in components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
