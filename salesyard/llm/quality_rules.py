@@ -10,8 +10,10 @@ further correction; the confidence is divided over all strata and rules
 (Bonferroni).  Among the cutoffs that pass, the loosest one that rejects the
 most poor labelled documents is used, and none if no poor document is hit.
 
-A stratum with too few labels proves nothing and gets no cutoff: only the base
-checks apply there.  Everything runs as DataFrame operations.
+A stratum with too few labels to prove anything takes the cutoffs proven on the
+labels of all strata together; their bound holds for the labelled documents as a
+whole, not for that stratum alone.  With the usual five rules and languages,
+about 650 good labels prove a cutoff.  Everything runs as DataFrame operations.
 
 NULL texts count as empty and fail the base checks.  A NULL language is a
 stratum of its own.  A repeated label counts once, as poor if any copy says
@@ -28,7 +30,7 @@ from salesyard.llm.columns import WHITESPACE, bind, fresh_name, words
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-RISK = 0.002
+RISK = 0.01
 CONFIDENCE = 0.95
 RULES = ("symbols", "punctuation", "capitals", "repeated_words", "repeated_lines")
 
@@ -113,7 +115,7 @@ def allowed_rejections(good: Column, risk: float, alpha: Column) -> Column:
 
 def learn_cutoffs(scored: DataFrame, labels: DataFrame, risk: float = RISK,
                   confidence: float = CONFIDENCE) -> DataFrame:
-    """One row per stratum with a map from rule to cutoff; a score at or above it rejects.
+    """One row per stratum of ``scored`` with a map from rule to cutoff; a score at or above it rejects.
 
     ``scored`` has doc_id, stratum, base_failed and one column per rule;
     ``labels`` has doc_id and quality (1 good, 0 poor).  Every labelled
@@ -125,8 +127,11 @@ def learn_cutoffs(scored: DataFrame, labels: DataFrame, risk: float = RISK,
         .alias("rule", "cutoff"))
     good, poor = F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)
     counts = held_out.groupBy("stratum", "rule", "cutoff").agg(good.alias("good"), poor.alias("poor"))
-    # At most 101 rows for each stratum and rule from here on.
-    per_rule = counts.groupBy("stratum", "rule").agg(
+    # At most 101 rows for each stratum and rule from here on, and as many for all strata pooled.
+    counts = counts.withColumn("pooled", F.explode(F.array(F.lit(False), F.lit(True)))).groupBy(
+        "pooled", F.when(~F.col("pooled"), F.col("stratum")).alias("stratum"), "rule", "cutoff").agg(
+        F.sum("good").alias("good"), F.sum("poor").alias("poor"))
+    per_rule = counts.groupBy("pooled", "stratum", "rule").agg(
         F.sum("good").alias("all_good"),
         F.sort_array(F.collect_list(F.struct("cutoff", "good", "poor")), asc=False).alias("steps"))
     tests = per_rule.groupBy().agg(F.count("*").alias("tests"))
@@ -141,9 +146,15 @@ def learn_cutoffs(scored: DataFrame, labels: DataFrame, risk: float = RISK,
         return F.struct(g.alias("good"), p.alias("poor"), F.when(better, p).otherwise(s["hit"]).alias("hit"),
                         F.when(better, x["cutoff"]).otherwise(s["cutoff"]).alias("cutoff"))
 
-    return (tested.withColumn("cutoff", F.aggregate("steps", start, stricter, lambda s: s["cutoff"]))
-            .where(F.col("cutoff").isNotNull())
-            .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    found = tested.withColumn("cutoff", F.aggregate("steps", start, stricter, lambda s: s["cutoff"]))
+    by_rule = F.map_from_entries(F.collect_list(F.struct("rule", "cutoff")))
+    own = found.where("NOT pooled AND allowed >= 0").groupBy(F.col("stratum").alias("of")).agg(by_rule.alias("own"))
+    pooled = found.where("pooled").groupBy().agg(by_rule.alias("pooled"))
+    strata = scored.select("stratum").distinct().crossJoin(F.broadcast(pooled))  # a single row
+    chosen = F.when(F.col("own").isNull(), F.col("pooled")).otherwise(F.map_zip_with(
+        "own", "pooled", lambda rule, mine, all_: F.when(F.map_contains_key("own", rule), mine).otherwise(all_)))
+    return strata.join(F.broadcast(own), F.col("stratum").eqNullSafe(F.col("of")), "left").select(
+        "stratum", F.map_filter(chosen, lambda rule, cutoff: cutoff.isNotNull()).alias("cutoffs"))
 
 
 def _scored(docs: DataFrame) -> DataFrame:
@@ -154,7 +165,7 @@ def _scored(docs: DataFrame) -> DataFrame:
 
 
 def _cutoff_rows(cutoffs: DataFrame) -> DataFrame:
-    """Cutoffs ready to join: a few numbers per stratum that has thousands of labels, so always small."""
+    """Cutoffs ready to join: a few numbers per language, so always small."""
     return F.broadcast(cutoffs.withColumnRenamed("stratum", "cut_stratum"))
 
 

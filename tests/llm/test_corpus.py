@@ -86,6 +86,16 @@ def test_cutoffs_reject_shouting_and_spare_good_text(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(4000))
 
 
+def test_languages_with_few_labels_take_pooled_cutoffs(spark):
+    lang = lambda i: "en" if i % 10 else "da" if i % 20 else None
+    good = [(i, f"plain words number {i} go on and on in a calm voice here", lang(i)) for i in range(1500)]
+    poor = [(i, f"BUY!! NOW!! {i} OR!! NEVER!! CHEAP!! GOODS!! FOR!! ALL!! OF!! YOU!!", lang(i)) for i in range(1500, 1600)]
+    unlabelled = [(1600, poor[0][1], "fi"), (1601, good[0][1], "fi")]
+    docs = spark.createDataFrame(good + poor + unlabelled, "doc_id bigint, text string, lang string")
+    labels = docs.where("doc_id < 1600").select("doc_id", (F.col("doc_id") < 1500).cast("int").alias("quality"))
+    assert {r.doc_id for r in quality_rules.keep_good(docs, labels).collect()} == {*range(1500), 1601}
+
+
 def test_near_copies_match_shingle_overlap(docs, rows):
     got = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(docs).collect()}
     shingles = {d: {tuple(w[i:i + 5]) for i in range(len(w) - 4)} or {tuple(w)} for d, t, *_ in rows if (w := words_of(t))}
