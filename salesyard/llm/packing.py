@@ -2,14 +2,14 @@
 
 Documents are placed longest first, each into the fullest sequence that still
 has room for it and that it does not conflict with.  The open sequences are
-kept in order of the room left, each with two bitmaps: the sources and the
-groups of copies it already holds.  The search starts at the tightest sequence
+kept in order of the room left, each with a bitmap of the sources and the groups
+of copies that it can take no more of.  The search starts at the tightest sequence
 that is large enough and goes on to roomier ones until a compatible one is
 found; a new sequence is opened only if there is none.
 
 A sequence never holds two copies of a text, and holds each source once.  A
-source with more documents than there are sequences cannot be spread that way
-and is exempt from the second rule.
+source with more documents than there are sequences is spread evenly: a sequence
+holds at most its documents over the sequences, rounded up.
 
 Documents longer than a sequence are cut between words; all pieces but the last
 fill a sequence alone.  The work is dealt out in hashed shares of about
@@ -20,6 +20,7 @@ size of the corpus or of any source.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from hashlib import blake2b
 
 import numpy as np
@@ -41,29 +42,36 @@ def best_fit(lengths: list[int], sources: list, copies: list, capacity: int) ->
     ``sources`` and ``copies`` name the source and the group of copies of each
     item; None conflicts with nothing.
     """
-    at_least = -(-sum(lengths) // capacity)
+    at_least = max(1, -(-sum(lengths) // capacity))
     bits: dict[tuple, int] = {}
-    marks = []
-    for kind, names, most in (("source", sources, at_least), ("copy", copies, len(lengths))):
+    several: dict = {}  # how many of a source fit into a bin, if more than one
+    for kind, names in (("source", sources), ("copy", copies)):
         counts = pd.Series(names, dtype=object).value_counts()
         for name, n in counts.items():
-            if 1 < n <= most:
+            if n > 1:
                 bits[kind, name] = 1 << len(bits)
-    for source, copy in zip(sources, copies, strict=True):
-        marks.append(bits.get(("source", source), 0) | bits.get(("copy", copy), 0))
+            if kind == "source" and n > at_least:
+                several[name] = -(-n // at_least)
+    taken: Counter = Counter()
     room: list[tuple[int, int]] = []  # (words left, bin), in order
     held: list[int] = []
     out = []
-    for length, mark in zip(lengths, marks, strict=True):
+    for length, source, copy in zip(lengths, sources, copies, strict=True):
+        of_source, of_copy = bits.get(("source", source), 0), bits.get(("copy", copy), 0)
+        mark = of_source | of_copy
         at = bisect_left(room, (length, -1))
         while at < len(room) and held[room[at][1]] & mark:
             at += 1
         if at < len(room):
             left, chosen = room.pop(at)
-            held[chosen] |= mark
         else:
             left, chosen = capacity, len(held)
-            held.append(mark)
+            held.append(0)
+        if source in several:
+            taken[source, chosen] += 1
+            if taken[source, chosen] < several[source]:
+                mark = of_copy
+        held[chosen] |= mark
         insort(room, (left - length, chosen))
         out.append(chosen)
     return out

@@ -192,6 +192,12 @@ def test_best_fit_takes_tightest_compatible_bin():
     assert packing.best_fit([8, 6, 2, 2], [None] * 4, ["a", "b", "a", None], 10) == [0, 1, 1, 0]
 
 
+def test_best_fit_spreads_a_large_source_evenly():
+    bins = packing.best_fit([5] * 4 + [1] * 20, ["a", "b", "c", "d"] + ["large"] * 20, [None] * 24, 10)
+    held = [bins[4:].count(b) for b in set(bins)]
+    assert max(held) == 5 and sum(held) == 20  # 40 words need 4 bins
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     first = {}
     for doc, text, *_ in rows:
