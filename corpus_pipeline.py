@@ -28,13 +28,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts the documents in mixed order, repeating those of sources below their target weight."""
-    return source_mix.mix_sources(docs).sort("position").select(*docs.columns)
+    """Numbers the documents in mixed order, repeating those of sources below their target weight."""
+    return source_mix.mix_sources(docs).sort("position")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the documents into training sequences."""
-    return packing.pack_documents(docs)
+    """Packs the documents into training sequences, stretch by stretch of the mixed order."""
+    return packing.pack_documents(docs, order="position")
 
 
 STAGES = [

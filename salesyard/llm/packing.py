@@ -12,9 +12,10 @@ source with more documents than there are sequences is spread evenly: a sequence
 holds at most its documents over the sequences, rounded up.
 
 Documents longer than a sequence are cut between words; all pieces but the last
-fill a sequence alone.  The work is dealt out in hashed shares of about
-``SHARE_BYTES`` of text, packed independently, so memory does not depend on the
-size of the corpus or of any source.
+fill a sequence alone.  The work is dealt out in shares of about ``SHARE_BYTES``
+of text, packed independently, so memory does not depend on the size of the
+corpus or of any source.  Shares are hashed, or consecutive stretches of
+documents that already have an order.
 """
 
 from __future__ import annotations
@@ -100,7 +101,8 @@ def _pack(capacity: int):
     return pack
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, share_bytes: int = SHARE_BYTES) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, share_bytes: int = SHARE_BYTES,
+                   order: str | None = None) -> DataFrame:
     """One row per packed sequence, named by ``share`` and ``sequence``.
 
     ``docs`` needs doc_id, text and source; other columns are ignored.  The
@@ -108,11 +110,19 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, share_bytes: int =
     document) and texts run in step; the pieces of a document, in order, give
     its text back.  Texts with the same words are copies.  NULL texts and texts
     without words take no room but are placed too.
+
+    ``order`` names a column that numbers the documents from 0.  Each share is
+    then a stretch of that order, and the shares are returned in order, so a
+    mix of sources that holds along the documents holds along the shares.
     """
-    size = docs.select(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    shares = max(1, -(-size // share_bytes))
-    rows = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)).cast("int").alias("share"),
+    size, n = docs.select(F.sum(F.octet_length("text") + 64), F.count("*")).first()
+    shares = max(1, -(-(size or 0) // share_bytes))
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)) if order is None \
+        else F.floor(F.col(order) / F.lit(max(1, -(-n // shares))))
+    rows = docs.select(share.cast("int").alias("share"),
                        F.col("doc_id").cast("long").alias("doc_id"), "text", "source")
+    if order is not None:
+        rows = rows.repartitionByRange("share")
     return rows.groupBy("share").applyInPandas(_pack(capacity), SCHEMA)
 
 

@@ -176,6 +176,17 @@ def test_mix_keeps_weights_at_every_block(spark):
             assert all(abs(seen[s] - w * i) < 10 + 0.002 * i for s, w in weights.items())
 
 
+def test_packing_keeps_the_order_of_stretches(spark):
+    docs = spark.createDataFrame([(i * 7 % 400, f"text {i} of some words", "s", i) for i in range(400)],
+                                 "doc_id bigint, text string, source string, place bigint")
+    packed = packing.pack_documents(docs.orderBy("doc_id"), capacity=50, share_bytes=4000, order="place").collect()
+    places = {}
+    for r in packed:
+        places.setdefault(r.share, []).extend(int(t.split()[1]) for t in r.texts)
+    assert len(places) > 5 and [r.share for r in packed] == sorted(r.share for r in packed)
+    assert [i for share in places.values() for i in sorted(share)] == list(range(400))
+
+
 def test_packed_pieces_give_texts_back(docs, rows):
     packed = packing.pack_documents(docs, capacity=100).collect()
     pieces = {}
