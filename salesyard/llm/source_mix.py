@@ -8,7 +8,11 @@ ceil((j+1)*n/s); each slot goes to the released block that is due first.  Such
 a schedule always meets its deadlines, so at no point of the stream is any
 source a full block away from its weight.
 
-No document is left out.  The source with the most documents for its weight is
+Sources that weigh less than a slot or so of a cycle are rare.  They have no slots;
+their documents are spread evenly over the stream, one at a time, as often as
+their weight asks for but at least once.
+
+No document is left out.  The frequent source with the most documents for its weight is
 used up once, and that sets the length of the stream; the others start again
 from their first document as often as their weight asks for.  ``epoch`` numbers
 these repeats.
@@ -19,6 +23,8 @@ buckets, so that no source, however large, passes through one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,29 +57,38 @@ def _earliest_deadline_first(shares: Column, slots: Column) -> Column:
 
 
 def schedule(sources: DataFrame, block: int = BLOCK, slots: int = SLOTS) -> DataFrame:
-    """The slots of each source; ``sources`` has key, n (documents) and weight, one row per source.
+    """The place of each source in the stream; ``sources`` has key, n (documents) and weight, one row per source.
 
     Returns key, n, share (slots of each cycle), ``at`` (which ones), ``slots``
-    (length of a cycle) and ``blocks`` (blocks of the source in the whole
-    stream).  Weights need not add up to one; none is taken below one slot.
+    (length of a cycle), ``placed`` (documents of the source in the whole
+    stream, repeats included) and ``frequent`` (those of all sources with
+    slots).  Rare sources have the share 0.  Weights need not add up to one.
     """
     everything, upto = Window.partitionBy(), Window.orderBy("key")  # one row per source
     size = F.greatest(F.lit(slots), 4 * F.count("*").over(everything)).cast("long")
     rows = sources.withColumn("slots", size)
-    rows = rows.withColumn("w", F.greatest(F.col("weight") / F.sum("weight").over(everything), 1.5 / F.col("slots")))
-    rows = rows.withColumn("w", F.col("w") / F.sum("w").over(everything))
+    rows = rows.withColumn("w", F.col("weight") / F.sum("weight").over(everything))
+    is_rare = F.col("w") < 1.5 / F.col("slots")
+    rare, rows = rows.where(is_rare), rows.where(~is_rare)
+    rows = rows.withColumn("all_w", F.sum("w").over(everything)).withColumn("w", F.col("w") / F.col("all_w"))
     rows = rows.withColumn("end", F.round(F.sum("w").over(upto) * F.col("slots")).cast("long"))
     rows = rows.withColumn("share", F.col("end") - F.coalesce(F.lag("end").over(upto), F.lit(0)))
-    one = rows.groupBy("slots").agg(F.sort_array(F.collect_list(F.struct("key", "n", "share"))).alias("all"))
+    one = rows.groupBy("slots", "all_w").agg(F.sort_array(F.collect_list(F.struct("key", "n", "share"))).alias("all"))
     one = one.withColumn("order", _earliest_deadline_first(F.col("all.share"), F.col("slots")))
-    each = one.select("slots", "order", F.posexplode("all").alias("i", "s")).select(
-        "slots", "s.*", F.filter(F.transform("order", lambda x, t: F.when(x == F.col("i"), t)),
+    each = one.select("slots", "all_w", "order", F.posexplode("all").alias("i", "s")).select(
+        "slots", "all_w", "s.*", F.filter(F.transform("order", lambda x, t: F.when(x == F.col("i"), t)),
                                  lambda t: t.isNotNull()).alias("at"))
     last = F.ceil(F.col("n") / block) - 1
     each = each.withColumn("end", F.max(_slot(last, "share", "at", "slots") + 1).over(everything))
     rest = F.col("end") % F.col("slots")
-    return each.withColumn("blocks", F.floor(F.col("end") / F.col("slots")) * F.col("share")
-                           + F.size(F.filter("at", lambda t: t < rest))).drop("end")
+    blocks = F.floor(F.col("end") / F.col("slots")) * F.col("share") + F.size(F.filter("at", lambda t: t < rest))
+    each = stored(each.withColumn("placed", blocks * block).withColumn("frequent", F.col("end") * block))
+    total = each.groupBy().agg(F.max("frequent").alias("frequent"), F.max("all_w").alias("all_w"))  # a single row
+    rare = rare.crossJoin(F.broadcast(total)).withColumn("placed", F.greatest(
+        "n", F.round(F.col("w") / F.col("all_w") * F.col("frequent")).cast("long")))
+    names = ["key", "n", "share", "at", "slots", "placed", "frequent"]
+    rare = rare.withColumn("share", F.lit(0).cast("long")).withColumn("at", F.array().cast("array<int>"))
+    return each.select(names).unionByName(rare.select(names))
 
 
 def _slot(k: Column, share: str, at: str, slots: str) -> Column:
@@ -86,8 +101,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     """``docs`` in mixed order: all columns, ``position`` in the stream (from 0) and ``epoch``.
 
     ``docs`` needs doc_id and source.  ``weights`` maps sources to target
-    weights; sources that it leaves out weigh as little as the schedule allows
-    (one slot a cycle).  A NULL source is a source of its own.  A column named
+    weights; documents of sources that it leaves out come once.  A NULL source is a source of its own.  A column named
     position or epoch in ``docs`` is replaced.
     """
     docs = docs.drop("position", "epoch")
@@ -104,18 +118,46 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         table = F.create_map(*[x for s, w in weights.items() for x in (F.lit("" if s is None else f"={s}"), F.lit(float(w)))])
         sources = sources.withColumn("weight", F.coalesce(F.try_element_at(table, F.col("key")), F.lit(0.0)) + 1e-12)
     before = F.sum("rows").over(Window.partitionBy("key").orderBy("bucket")) - F.col("rows")
-    places = stored(counts.withColumn("before", before).join(schedule(sources, block, slots), "key").select(
+    placed_rare = F.when(F.col("share") == 0, F.col("placed")).otherwise(0)
+    planned = stored(schedule(sources, block, slots).withColumn(  # one row per source
+        "earlier", F.sum(placed_rare).over(Window.orderBy("key")) - placed_rare).withColumn(
+        "rare", F.sum(placed_rare).over(Window.partitionBy())))
+    places = stored(counts.withColumn("before", before).join(planned, "key").select(
         F.col("key").alias(key), F.col("bucket").alias(bucket),
-        F.struct("before", "n", "share", "at", "slots", "blocks").alias(plan)))
+        F.struct("before", "n", "share", "at", "slots", "placed", "frequent", "earlier", "rare").alias(plan)))
     order = Window.partitionBy(key, bucket).orderBy(F.xxhash64("doc_id"), "doc_id")
     numbered = keyed.withColumn(row, F.row_number().over(order)).join(places, [key, bucket])
     p = lambda f: f"{plan}.{f}"
     first = F.col(p("before")) + F.col(row) - 1
-    repeats = F.floor((F.col(p("blocks")) * block - 1 - first) / F.col(p("n")))
+    repeats = F.floor((F.col(p("placed")) - 1 - first) / F.col(p("n")))
     out = numbered.select(*docs.columns, plan, first.alias(row), F.explode(F.sequence(F.lit(0).cast("long"), repeats)).alias("epoch"))
     at = F.col(row) + F.col("epoch") * F.col(p("n"))
     slot = _slot(F.floor(at / block), p("share"), p("at"), p("slots"))
-    return out.select(*docs.columns, (slot * block + at % block).cast("long").alias("position"), "epoch")
+    rare = planned.agg(F.max("rare")).first()[0] or 0
+    among_frequent = _after_rare((slot * block + at % block).cast("long"), F.col(p("frequent")), rare)
+    among_rare = _place_of_rare(F.col(p("earlier")) + at, F.col(p("frequent")), rare)
+    position = F.when(F.col(p("share")) == 0, among_rare).otherwise(among_frequent)
+    return out.select(*docs.columns, position.cast("long").alias("position"), "epoch")
+
+
+def _place_of_rare(k: Column, frequent: Column, rare: int) -> Column:
+    """The position of the k-th document of rare sources; neighbours in k end up far apart."""
+    step = max(1, round(rare * 0.618))
+    while math.gcd(step, rare) > 1:
+        step += 1
+    turn = k * step % max(1, rare)
+    return _whole((2 * turn + 1) * (frequent + rare), 2 * max(1, rare))
+
+
+def _after_rare(m: Column, frequent: Column, rare: int) -> Column:
+    """The position of the m-th document of frequent sources, which is m and the rare ones before it."""
+    before = _whole(2 * rare * (m + 1) - (frequent + rare) + 2 * frequent - 1, 2 * frequent)
+    return m + F.least(F.greatest(before, F.lit(0)), F.lit(rare))
+
+
+def _whole(a: Column, b: Column | int) -> Column:
+    """a / b without the remainder, exact for large whole numbers."""
+    return F.call_function("div", a, b if isinstance(b, Column) else F.lit(b))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

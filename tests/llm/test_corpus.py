@@ -176,6 +176,16 @@ def test_mix_keeps_weights_at_every_block(spark):
             assert all(abs(seen[s] - w * i) < 10 + 0.002 * i for s, w in weights.items())
 
 
+def test_mix_keeps_small_weights(spark):
+    source = lambda i: "none" if i < 7 else "tiny" if i < 12 else "big" if i % 3 else "small"
+    docs = spark.createDataFrame([(i, source(i)) for i in range(20_000)], "doc_id bigint, source string")
+    got = source_mix.mix_sources(docs, {"big": 0.7, "small": 0.2995, "tiny": 0.0005}, block=10).orderBy("position").collect()
+    assert [r.position for r in got] == list(range(len(got))) and len({r.doc_id for r in got}) == 20_000
+    at = {s: [r.position for r in got if r.source == s] for s in ("none", "tiny")}
+    assert len(at["none"]) == 7 and abs(len(at["tiny"]) - 0.0005 * len(got)) <= 1
+    assert max(np.diff(at["tiny"])) < len(got) / 3
+
+
 def test_packing_keeps_the_order_of_stretches(spark):
     docs = spark.createDataFrame([(i * 7 % 400, f"text {i} of some words", "s", i) for i in range(400)],
                                  "doc_id bigint, text string, source string, place bigint")
