@@ -50,8 +50,10 @@ def maximal_conversations(rows: DataFrame, turn: str = TURN) -> DataFrame:
     """The rendered conversations that begin no longer one: conv_id, n_turns, text.
 
     ``rows`` has conv_id, turn, role and text, one row per turn; other columns
-    are ignored.
+    are ignored.  Turns without conv_id cannot be told apart by conversation and
+    are left out.
     """
+    rows = rows.where(F.col("conv_id").isNotNull())
     hashes = stored(conversations_of(rows).select("conv_id", prefix_hashes(F.col("turns")).alias("hashes")))
     whole = hashes.groupBy(F.element_at("hashes", -1).alias("hash")).agg(F.min("conv_id").alias("conv_id"))
     begun = hashes.select(F.explode(F.slice("hashes", 1, F.size("hashes") - 1)).alias("hash")).distinct()

@@ -279,6 +279,12 @@ def test_only_maximal_conversations_stay(spark):
         2: "<|user|>\nhi<|end|>\n<|bot|>\nyes?<|end|>\n", 4: "<|user|>\n<|end|>\n"}
 
 
+def test_turns_without_conversation_hide_no_other(spark):
+    turns = [(1, 1, "user", "hello"), (None, 1, "user", "hello"), (None, 2, "user", "bye")]  # made up for the test
+    got = chat_format.maximal_conversations(spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string"))
+    assert [(r.conv_id, r.n_turns) for r in got.collect()] == [(1, 1)]
+
+
 def test_empty_tables(empty, spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     for out in (quality_rules.judge(empty, labels), quality_rules.keep_good(empty, labels), near_copies.near_copy_classes(empty),
