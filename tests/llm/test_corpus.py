@@ -125,6 +125,12 @@ def test_copies_edited_independently_join_through_their_original(spark):
     assert {r.class_id for r in near_copies.near_copy_classes(docs).collect()} == {0}
 
 
+def test_groups_of_one_class_are_closed(spark):
+    groups = spark.createDataFrame([(1, i) for i in range(100)] + [(2, 5), (2, 500)], "band bigint, doc_id bigint")
+    root = spark.createDataFrame([(i, 0) for i in range(1, 100)], "id bigint, component bigint")
+    assert {(r.band, r.doc_id, r.of) for r in near_copies._unsettled(groups, root).collect()} == {(2, 5, 0), (2, 500, 500)}
+
+
 def test_rare_shingles_part_no_similar_pair(spark):
     rnd = random.Random(5)
     passage = [rnd.randrange(2**32) for _ in range(70)]
