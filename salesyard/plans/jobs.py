@@ -9,13 +9,14 @@ tables it reads.  All dates in the reports are relative to ``AS_OF``.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesyard.operators import analytics, behaviour, cleanse, gold, quality, recommend, reports
 from salesyard.operators.gold import Star, customers_enriched, products_enriched
 from salesyard.plans import loads, quality_run, upsert
-from salesyard.plans.storage import file_signature, root_for
+from salesyard.plans.storage import file_signature, root_for, state_folder
 from salesyard.plans.warehouse import read_silver_inputs, session_star, silver_from_bronze
 from salesyard.sources.bronze import BRONZE_TABLES, read_bronze, read_bronze_tables, table_path
 from salesyard.sources.extracts import classify_lines, quarantine, typed_rows
@@ -37,10 +38,9 @@ def _customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers_enriched(silver.customers, silver.demographics, silver.locations)
 
 
-def _state_root(spark: SparkSession, base_dir: str, purpose: str, tables: list[str]) -> str:
-    """A storage root for one state of the input files: changed inputs start afresh."""
-    signature = file_signature(spark, [table_path(base_dir, t) for t in tables])
-    return root_for(spark, f"{base_dir}#{signature}", purpose)
+def _signature(spark: SparkSession, base_dir: str, tables: list[str]) -> str:
+    """A short text that changes whenever a file of the tables does."""
+    return hashlib.sha1(repr(file_signature(spark, [table_path(base_dir, t) for t in tables])).encode()).hexdigest()
 
 
 # --------------------------------------------------------------------- silver
@@ -470,30 +470,28 @@ def quarantine_extract_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lands the extract lines as six bronze tables, publishes them, and reports counts."""
-    root = _state_root(spark, base_dir, "warehouse", RAW_TABLES)
-    return loads.load_bronze(spark, _lines(spark, base_dir), root)
+    return loads.load_bronze(spark, _lines(spark, base_dir), root_for(spark, base_dir, "warehouse"))
 
 
 def load_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuilds and publishes the six silver tables, reporting rows read and written."""
-    root = _state_root(spark, base_dir, "warehouse", RAW_TABLES)
-    summary, _ = loads.load_silver(spark, _bronze(spark, base_dir), root, AS_OF)
+    summary, _ = loads.load_silver(spark, _bronze(spark, base_dir), root_for(spark, base_dir, "warehouse"), AS_OF)
     return summary
 
 
 def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuilds silver and gold together, publishing each layer whole, and reports row counts."""
-    root = _state_root(spark, base_dir, "warehouse", RAW_TABLES)
-    return loads.refresh_warehouse(spark, _bronze(spark, base_dir), root, AS_OF)
+    return loads.refresh_warehouse(spark, _bronze(spark, base_dir), root_for(spark, base_dir, "warehouse"), AS_OF,
+                                   inputs=_signature(spark, base_dir, BRONZE_TABLES))
 
 
 def upsert_silver_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merges bronze customers, then the newer customer extract, into the stored table."""
-    target = _state_root(spark, base_dir, "upsert", ["crm_cust_info", "extract_lines"]) + "/silver_customers"
+    target = root_for(spark, base_dir, "upsert") + "/silver_customers"
     bronze = read_bronze(spark, base_dir, "crm_cust_info")
     extract = parse_customer_extract(spark, base_dir).drop("extract", "line_no")
-    upsert.merge_customers(spark, bronze, target)
-    upsert.merge_customers(spark, extract, target)
+    for name, rows in {"crm_cust_info": bronze, "extract_lines": extract}.items():
+        upsert.merge_input(spark, rows, target, name, _signature(spark, base_dir, [name]))
     return upsert.read_customers(spark, target)
 
 
@@ -502,19 +500,22 @@ def upsert_silver_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_sales_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the ingestion stream over the extract lines until caught up; returns all landed lines."""
-    root = _state_root(spark, base_dir, "stream-lines", ["extract_lines"])
-    sales_stream.ingest_sales_lines(spark, table_path(base_dir, "extract_lines"), f"{root}/out", f"{root}/checkpoint")
-    return sales_stream.read_ingested(spark, f"{root}/out")
+    source = table_path(base_dir, "extract_lines")
+    state = state_folder(spark, root_for(spark, base_dir, "stream-lines"), source)
+    sales_stream.ingest_sales_lines(spark, source, f"{state}/out", f"{state}/checkpoint")
+    return sales_stream.read_ingested(spark, f"{state}/out")
 
 
 def streaming_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the monthly-totals stream until caught up; returns the current totals."""
-    root = _state_root(spark, base_dir, "stream-monthly", ["extract_lines"])
-    sales_stream.run_monthly_sales(spark, table_path(base_dir, "extract_lines"), f"{root}/out", f"{root}/checkpoint")
-    return sales_stream.read_monthly_sales(spark, f"{root}/out")
+    source = table_path(base_dir, "extract_lines")
+    state = state_folder(spark, root_for(spark, base_dir, "stream-monthly"), source)
+    sales_stream.run_monthly_sales(spark, source, f"{state}/out", f"{state}/checkpoint")
+    return sales_stream.read_monthly_sales(spark, f"{state}/out")
 
 
 def apply_extract_drop(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merges the newer extract lines into the raw tables and refreshes the stored warehouse from them."""
-    root = _state_root(spark, base_dir, "drop", RAW_TABLES)
-    return loads.apply_extract_drop(spark, _bronze(spark, base_dir), _lines(spark, base_dir), root, AS_OF)
+    """Merges the newer extract lines into the stored warehouse, on top of all earlier drops."""
+    return loads.apply_extract_drop(spark, _bronze(spark, base_dir), _lines(spark, base_dir),
+                                    root_for(spark, base_dir, "warehouse"), AS_OF,
+                                    _signature(spark, base_dir, BRONZE_TABLES), _signature(spark, base_dir, ["extract_lines"]))

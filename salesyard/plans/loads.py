@@ -177,29 +177,69 @@ _REPLACED_BY = {"erp_cust_az12": lambda: strip_key_prefix("cid"), "erp_loc_a101"
 
 
 def merged_with_drop(table: str, rows: DataFrame, newer: DataFrame) -> DataFrame:
-    """A raw table with the rows of a newer drop added; lookup rows with a key in the drop give way."""
+    """A raw table with the rows of newer drops added; lookup rows with a key in a drop give way.
+
+    If ``newer`` has a column ``delivery``, lookup rows also give way to those of a later one.
+    """
     if table in _REPLACED_BY:
         key = _REPLACED_BY[table]()
         keys = newer.select(key.alias("_key"))
         rows = rows.withColumn("_key", key).join(keys, "_key", "left_anti").drop("_key")
-    return rows.unionByName(newer)
+        if "delivery" in newer.columns:
+            last = newer.groupBy(key.alias("_key")).agg(F.max("delivery").alias("_last"))
+            newer = newer.withColumn("_key", key).join(last, "_key", "left").where("_key IS NULL OR delivery = _last")
+    return rows.unionByName(newer.select(*rows.columns))
 
 
-def apply_extract_drop(spark: SparkSession, bronze: dict[str, DataFrame], lines: DataFrame, root: str,
-                       as_of=DEFAULT_AS_OF, inputs: str = "") -> DataFrame:
-    """Merges a newer drop of extract lines into the raw tables and refreshes the warehouse from them.
+_DROPS = "_drops"
+_DROP_SCHEMA = "base string, drop string, delivery bigint, path string"
 
-    ``bronze`` stays as it is, so applying the same drop again gives the same
-    warehouse.  Bad lines are stored with their reason.  A failure leaves the
-    previous relations published.  ``inputs`` is as in :func:`refresh_warehouse`.  Returns ``relation, row_count, total_sales``.
+
+def stored_drops(spark: SparkSession, lines: DataFrame, root: str, run_id: str, base: str, drop: str) -> tuple[DataFrame, str]:
+    """The classified lines of every drop delivered on top of the tables ``base``, and the folder they are in.
+
+    A drop that was stored before is not stored again.  A new one is added as
+    the next ``delivery``; extract files that it brings again replace their
+    earlier lines.
+    """
+    log, earlier = f"{root.rstrip('/')}/{_DROPS}", []
+    if storage.path_exists(spark, log):
+        noted = spark.read.schema(_DROP_SCHEMA).parquet(log).where(F.col("base") == base)
+        earlier = sorted(noted.collect(), key=lambda r: r["delivery"])
+    stored = classify_lines(lines).drop("_text").withColumn("delivery", F.lit(len(earlier) + 1).cast("long"))
+    schema = stored.schema
+    if drop in [r["drop"] for r in earlier]:
+        path = earlier[-1]["path"]
+    else:
+        path = storage.version_path(root, run_id, "drops")
+        if earlier:
+            before = spark.read.schema(schema).parquet(earlier[-1]["path"])
+            stored = before.join(lines.select("extract").distinct(), "extract", "left_anti").unionByName(stored)
+        stored.write.mode("overwrite").partitionBy("table_name").parquet(path)
+        spark.createDataFrame([(base, drop, len(earlier) + 1, path)], _DROP_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+    # Without any line there is no file that could tell the columns.
+    return spark.read.schema(schema).parquet(path), path
+
+
+def apply_extract_drop(spark: SparkSession, bronze: dict[str, DataFrame], lines: DataFrame, root: str,
+                       as_of=DEFAULT_AS_OF, base: str = "", drop: str | None = None) -> DataFrame:
+    """Merges a newer drop of extract lines into the stored warehouse and refreshes it.
+
+    Drops add up: the warehouse follows from the tables ``bronze`` and every drop
+    applied to them so far, each counted once.  ``base`` and ``drop`` identify
+    the contents of both, for example by a file signature; with other ``bronze``
+    tables the drops start anew.  The merged raw tables are stored as ``raw.*``,
+    bad lines with their reason as ``raw._quarantine``.  A failure leaves the
+    previous relations published.  Returns ``relation, row_count, total_sales``.
     """
     run_id = storage.new_run_id()
-    staged = stage_lines(spark, lines, root, run_id)
-    bad = storage.LayerWriter(spark, root, run_id)
-    bad.write("bronze._quarantine", lambda: quarantine(staged))
-    bad.publish()
-    merged = {t: merged_with_drop(t, bronze[t], typed_rows(staged, t, keep_position=False)) for t in BRONZE_TABLES}
-    counts = refresh_warehouse(spark, merged, root, as_of, run_id, inputs)
+    staged, path = stored_drops(spark, lines, root, run_id, base, drop or run_id)
+    raw = storage.LayerWriter(spark, root, run_id)
+    raw.write("raw._quarantine", lambda: quarantine(staged))
+    merged = {t: raw.write(f"raw.{t}", lambda t=t: merged_with_drop(
+        t, bronze[t], typed_rows(staged, t, keep_position=False, also=("delivery",)))) for t in BRONZE_TABLES}
+    counts = refresh_warehouse(spark, merged, root, as_of, run_id, f"{base} {path}")
+    raw.publish()
     amounts = {"gold.fact_sales": "sales_amount", "gold.report_customers": "total_sales",
                "gold.report_products": "total_sales"}
     totals = reduce(DataFrame.unionByName, [

@@ -91,6 +91,44 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file, not a folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and fs.getFileStatus(p).isFile()
+
+
+def numbered_folders(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The numbers n of all complete Spark outputs ``<root>/<name>=<n>``, ascending."""
+    fs, p = _fs(spark, f"{root.rstrip('/')}/{name}=*/_SUCCESS")
+    return sorted(int(st.getPath().getParent().getName().split("=")[1]) for st in fs.globStatus(p) or [])
+
+
+_INPUTS = "_inputs"
+_INPUT_SCHEMA = "state bigint, path string, length bigint, modified bigint"
+
+
+def state_folder(spark: SparkSession, root: str, source: str) -> str:
+    """The folder below ``root`` for state built up from the files of ``source``.
+
+    The folder stays the same while files are only added.  Once a file that it
+    was built from has changed or gone, a new folder starts from nothing.
+    """
+    files = {f for f in file_signature(spark, [source])[0][1] or () if f[0].rsplit("/", 1)[1][0] not in "._"}
+    log = f"{root.rstrip('/')}/{_INPUTS}"
+    number, held = 1, set()
+    if path_exists(spark, log):
+        noted = spark.read.schema(_INPUT_SCHEMA).parquet(log)
+        number = noted.agg(F.max("state")).first()[0]
+        rows = noted.where(F.col("state") == number).collect()
+        held = {(r["path"], r["length"], r["modified"]) for r in rows}
+    if held - files:
+        number, held = number + 1, set()
+    if files - held:
+        spark.createDataFrame([(number, *f) for f in sorted(files - held)], _INPUT_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(log)
+    return f"{root.rstrip('/')}/state-{number}"
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

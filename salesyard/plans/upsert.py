@@ -7,7 +7,10 @@ idempotent and order-free, so merging the same extract twice, extracts in any
 order, or several at the same time gives the same table, and a merge stopped
 at any point changes nothing.
 
-When many parts have piled up they are compacted: one new part holds the winners
+A merge may name its input.  The part then stands for that input's present
+state: it is written only if the state is new, and covers the input's part before.
+
+When many unnamed parts have piled up they are compacted: one new part holds the winners
 and its commit record names the parts that it covers, which readers then skip.
 Covered parts stay on disk for readers that still use them.
 
@@ -49,13 +52,17 @@ def visible_parts(spark: SparkSession, target: str) -> list[str]:
     return sorted(r["part"] for r in records if r["part"] not in covered)
 
 
-def _add_part(rows: DataFrame, target: str, covers: list[str]) -> None:
-    part, spark = uuid.uuid4().hex, rows.sparkSession
+def _add_part(rows: DataFrame, target: str, covers: list[str], part: str | None = None) -> None:
+    part, spark = part or uuid.uuid4().hex, rows.sparkSession
     rows.write.parquet(f"{target.rstrip('/')}/parts/{part}")
     spark.createDataFrame([(part, covers)], _COMMIT_SCHEMA).coalesce(1).write \
         .parquet(f"{target.rstrip('/')}/commits/{part}")
 
 
+def _unnamed(parts: list[str]) -> list[str]:
+    return [p for p in parts if "." not in p]
+
+
 def _stored_rows(spark: SparkSession, target: str, parts: list[str]) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], CUSTOMER_SCHEMA)
@@ -63,8 +70,8 @@ def _stored_rows(spark: SparkSession, target: str, parts: list[str]) -> DataFram
 
 
 def compact_customers(spark: SparkSession, target: str) -> None:
-    """Writes the winners of all visible parts as one part that replaces them."""
-    parts = visible_parts(spark, target)
+    """Writes the winners of all visible unnamed parts as one part that replaces them."""
+    parts = _unnamed(visible_parts(spark, target))
     if len(parts) > 1:
         _add_part(_latest(_stored_rows(spark, target, parts)), target, parts)
 
@@ -76,10 +83,21 @@ def merge_customers(spark: SparkSession, incoming: DataFrame, target: str, compa
     parts have piled up.
     """
     _add_part(_latest(incoming), target, [])
-    if len(visible_parts(spark, target)) > compact_above:
+    if len(_unnamed(visible_parts(spark, target))) > compact_above:
         compact_customers(spark, target)
 
 
+def merge_input(spark: SparkSession, incoming: DataFrame, target: str, name: str, state: str) -> None:
+    """Merges the customer rows of the input ``name`` as they are in ``state`` (a text that changes with them).
+
+    Nothing is written if that state is stored already.  Otherwise its rows take
+    the place of those that the same input had before; all other parts stay.
+    """
+    before = [p for p in visible_parts(spark, target) if p.startswith(f"{name}.")]
+    if not any(p.startswith(f"{name}.{state}.") for p in before):
+        _add_part(_latest(incoming), target, before, f"{name}.{state}.{uuid.uuid4().hex}")
+
+
 def read_customers(spark: SparkSession, target: str) -> DataFrame:
     """The stored customers, cleansed as in the silver layer (without the load stamp)."""
     raw = _latest(_stored_rows(spark, target, visible_parts(spark, target)))

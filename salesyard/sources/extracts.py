@@ -112,13 +112,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return split.withColumn("reason", _reason()).drop("_kinds")
 
 
-def typed_rows(classified: DataFrame, table: str, keep_position: bool = True) -> DataFrame:
-    """Good lines of one table as typed rows in the declared schema."""
+def typed_rows(classified: DataFrame, table: str, keep_position: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
+    """Good lines of one table as typed rows in the declared schema, followed by the columns ``also``."""
     schema = BRONZE_SCHEMAS[table]
     good = classified.where((F.col("table_name") == table) & F.col("reason").isNull())
     values = [_parsed_value(i, f.dataType).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     lead = [F.col("extract"), F.col("line_no")] if keep_position else []
-    return good.select(*lead, *values)
+    return good.select(*lead, *values, *also)
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesyard.operators.cleanse import silver_sales_columns
+from salesyard.plans import storage
 from salesyard.sources.extracts import classify_lines, quarantine, typed_rows
 
 LINE_SCHEMA = T.StructType([T.StructField("extract", T.StringType()),
@@ -29,7 +30,12 @@ SALES_PREFIX = "crm/sales_details"
 
 def read_line_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
                      files_per_batch: int | None = None) -> DataFrame:
-    """Extract lines of sales-detail files, read as a stream of Parquet files."""
+    """Extract lines of sales-detail files, read as a stream of Parquet files.
+
+    ``source_dir`` may also be a single file; it is then found by name in its folder.
+    """
+    if storage.is_file(spark, source_dir):
+        source_dir, file_glob = source_dir.rstrip("/").rsplit("/", 1)
     reader = spark.readStream.schema(LINE_SCHEMA).format("parquet")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -110,7 +116,7 @@ def run_monthly_sales(spark: SparkSession, source_dir: str, out_dir: str, checkp
 
 def read_monthly_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest complete snapshot of the monthly totals."""
-    snaps = spark.read.schema("month date, total_sales bigint, order_lines bigint, epoch bigint").parquet(out_dir)
-    latest = snaps.agg(F.max("epoch").alias("_last"))
-    return snaps.join(F.broadcast(latest), F.col("epoch") == F.col("_last")) \
-        .select("month", "total_sales", "order_lines")
+    schema, epochs = "month date, total_sales bigint, order_lines bigint", storage.numbered_folders(spark, out_dir, "epoch")
+    if not epochs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/epoch={epochs[-1]}")
