@@ -17,20 +17,51 @@ from salesyard.operators.gold import star_join
 from salesyard.operators.keys import Keyed
 
 
+# Each dimension of the cube with the flag of rows that sum over it.
+CUBE = {"order_year": "all_years", "country": "all_countries", "category": "all_categories"}
+_SUBSETS = [[d for i, d in enumerate(CUBE) if n >> i & 1] for n in range(2 ** len(CUBE))]
+
+
+def _orders_in_cube(lines: DataFrame) -> DataFrame:
+    """Distinct orders per row of the cube.
+
+    Every order lists the few cells that it has lines in, and counts once in each
+    row of the cube that covers one of them.
+    """
+    def row(kept: list[str]):
+        return lambda cell: F.struct(
+            *[(cell[d] if d in kept else F.lit(None).cast(lines.schema[d].dataType)).alias(d) for d in CUBE],
+            *[F.lit(d not in kept).alias(flag) for d, flag in CUBE.items()])
+
+    cells = drop_null_rows(lines, ["order_number"]).groupBy("order_number").agg(F.collect_set(F.struct(*CUBE)).alias("cells"))
+    rows = F.flatten(F.array(*[F.array_distinct(F.transform("cells", row(kept))) for kept in _SUBSETS]))
+    return cells.select(F.inline(rows)).groupBy(*CUBE, *CUBE.values()).agg(F.count("*").alias("total_orders"))
+
+
 def sales_cube(fact: DataFrame, customers: Keyed, products: Keyed) -> DataFrame:
     """Sales, quantity, orders and buyers by year, country and category, with every subtotal.
 
     A dimension that a row sums over is NULL there and its ``all_`` flag is
-    true, which tells a subtotal from a missing value.
+    true, which tells a subtotal from a missing value.  Order lines are reduced
+    to the cells of the cube once.  Buyers are bitmaps over the dense customer
+    keys, which add up from the cells to every subtotal.
     """
     named = star_join(star_join(fact, products, "product_key", ["category"]), customers, "customer_key", ["country"])
-    over = lambda c, name: F.grouping(c).cast("boolean").alias(name)
-    return (named.withColumn("order_year", F.year("order_date")).cube("order_year", "country", "category")
-            .agg(over("order_year", "all_years"), over("country", "all_countries"), over("category", "all_categories"),
-                 F.sum("sales_amount").cast("long").alias("total_sales"),
-                 F.sum("quantity").cast("long").alias("total_quantity"),
-                 F.count_distinct("order_number").alias("total_orders"),
-                 F.count_distinct("customer_key").alias("total_customers")))
+    lines = named.withColumn("order_year", F.year("order_date"))
+    cells = lines.groupBy(*CUBE, F.bitmap_bucket_number("customer_key").alias("bucket")).agg(
+        F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"),
+        F.bitmap_construct_agg(F.bitmap_bit_position("customer_key")).alias("buyers"))
+    sets = cells.groupingSets([[*kept, "bucket"] for kept in _SUBSETS], *CUBE, "bucket").agg(
+        *[F.grouping(d).cast("boolean").alias(flag) for d, flag in CUBE.items()], F.sum("sales").alias("sales"),
+        F.sum("quantity").alias("quantity"), F.bitmap_count(F.bitmap_or_agg("buyers")).alias("buyers"))
+    totals = sets.groupBy(*CUBE, *CUBE.values()).agg(
+        F.sum("sales").cast("long").alias("total_sales"), F.sum("quantity").cast("long").alias("total_quantity"),
+        F.sum("buyers").alias("total_customers"))
+    orders = _orders_in_cube(lines).withColumnsRenamed({c: f"_{c}" for c in (*CUBE, *CUBE.values())})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*CUBE, *CUBE.values())]
+    return totals.join(orders, same, "left").select(
+        *CUBE, *CUBE.values(), "total_sales", "total_quantity",
+        F.coalesce("total_orders", F.lit(0)).alias("total_orders"), "total_customers")
 
 
 def product_profit(sales: DataFrame, products: DataFrame) -> DataFrame:

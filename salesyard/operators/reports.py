@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesyard.functions.expressions import (
@@ -35,6 +35,18 @@ PRODUCT_REPORT_COLUMNS = [
     "avg_monthly_revenue"]
 
 
+def _per_key(fact: DataFrame, key: str, counted: str, name: str, *measures: Column) -> DataFrame:
+    """Dated sales per ``key``: the measures, distinct orders as total_orders, and distinct ``counted`` as ``name``.
+
+    Two distinct counts in one aggregate would copy every line for each of them;
+    one at a time needs no copies.
+    """
+    dated = drop_null_rows(fact, ["order_date"])
+    orders = dated.groupBy(key).agg(F.count_distinct("order_number").alias("total_orders"), *measures)
+    others = dated.groupBy(F.col(key).alias("_key")).agg(F.count_distinct(counted).alias(name))
+    return orders.join(others, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+
+
 def customer_report(fact: DataFrame, customers: Keyed, as_of=DEFAULT_AS_OF,
                     as_written: bool = False) -> DataFrame:
     """One row per customer key with a dated sale; unmatched facts form a NULL row.
@@ -44,13 +56,12 @@ def customer_report(fact: DataFrame, customers: Keyed, as_of=DEFAULT_AS_OF,
     real lifespan (segment and monthly spend still use the real one).
     """
     today = lit_date(as_of)
-    per_key = (drop_null_rows(fact, ["order_date"]).groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("total_orders"),
+    per_key = _per_key(
+        fact, "customer_key", "product_key", "total_products",
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
-        F.count_distinct("product_key").alias("total_products"),
         F.max("order_date").alias("last_order_date"),
-        F.min("order_date").alias("first_order_date")))
+        F.min("order_date").alias("first_order_date"))
     joined = star_join(per_key, customers, "customer_key",
                        ["customer_number", "first_name", "last_name", "birthdate"])
     base = joined.select(
@@ -80,14 +91,13 @@ def customer_report(fact: DataFrame, customers: Keyed, as_of=DEFAULT_AS_OF,
 def product_report(fact: DataFrame, products: Keyed, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per product key with a dated sale; unmatched facts form a NULL row."""
     today = lit_date(as_of)
-    per_key = (drop_null_rows(fact, ["order_date"]).groupBy("product_key").agg(
-        F.count_distinct("order_number").alias("total_orders"),
+    per_key = _per_key(
+        fact, "product_key", "customer_key", "total_customers",
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
-        F.count_distinct("customer_key").alias("total_customers"),
         F.max("order_date").alias("last_sale_date"),
         F.min("order_date").alias("first_sale_date"),
-        avg_ratio("sales_amount", "quantity", 1).alias("avg_selling_price")))
+        avg_ratio("sales_amount", "quantity", 1).alias("avg_selling_price"))
     joined = star_join(per_key, products, "product_key", ["product_name", "category", "subcategory", "cost"])
     base = joined.withColumn("lifespan", month_diff("first_sale_date", "last_sale_date").cast("int"))
     return base.select(
