@@ -12,11 +12,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesyard.functions.expressions import any_null
 from salesyard.operators import quality
-from salesyard.operators.gold import customers_enriched, fact_sales, products_enriched
+from salesyard.operators.gold import customers_enriched, products_enriched
+from salesyard.operators.row_rules import LINE_COLUMNS, flag_order_lines, orphan_keys, unmatched_facts
 from salesyard.plans import storage
-from salesyard.plans.warehouse import silver_from_bronze, star_from_silver
+from salesyard.plans.warehouse import silver_from_bronze
 
 DEFAULT_AS_OF = _dt.date(2024, 1, 1)
 
@@ -25,29 +25,39 @@ DEFAULT_AS_OF = _dt.date(2024, 1, 1)
 _ROWS, _SUM, _KIND = "rows", "sum", "kind"
 
 
+def flagged_lines(bronze: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The order lines that break any rule, each with its rules, from one pass over all lines."""
+    silver = silver_from_bronze(bronze, as_of)
+    return flag_order_lines(bronze["crm_sales_details"], silver.products,
+                            products_enriched(silver.products, silver.categories),
+                            customers_enriched(silver.customers, silver.demographics, silver.locations))
+
+
 def all_checks(bronze: dict[str, DataFrame], as_of=DEFAULT_AS_OF,
-               fact: DataFrame | None = None) -> dict[str, tuple[DataFrame, tuple]]:
-    """Every check's output with the rule that turns it into a flagged count."""
+               lines: DataFrame | None = None) -> dict[str, tuple[DataFrame, tuple]]:
+    """Every check's output with the rule that turns it into a flagged count.
+
+    ``lines`` are the stored :func:`flagged_lines`; no check reads any other order line.
+    """
     silver = silver_from_bronze(bronze, as_of)
-    if fact is None:
-        fact = star_from_silver(silver).fact
+    lines = flagged_lines(bronze, as_of) if lines is None else lines
+    sales = lines.select(*LINE_COLUMNS)
     return {
         "check_customer_ids": (quality.check_customer_ids(bronze["crm_cust_info"]), (_ROWS,)),
         "check_product_ids": (quality.check_product_ids(bronze["crm_prd_info"]), (_ROWS,)),
-        "check_name_whitespace": (quality.check_name_whitespace(bronze), (_ROWS,)),
-        "check_sales_nulls": (quality.check_sales_nulls(bronze["crm_sales_details"]), (_SUM, "null_rows")),
+        "check_name_whitespace": (quality.check_name_whitespace(bronze | {"crm_sales_details": sales}), (_ROWS,)),
+        "check_sales_nulls": (quality.check_sales_nulls(sales), (_SUM, "null_rows")),
         "check_product_dates": (quality.check_product_dates(bronze["crm_prd_info"]), (_ROWS,)),
-        "check_int_dates": (quality.check_int_dates(bronze["crm_sales_details"]), (_SUM, "occurrences")),
+        "check_int_dates": (quality.check_int_dates(sales), (_SUM, "occurrences")),
         "check_future_birthdates": (quality.check_future_birthdates(bronze["erp_cust_az12"], as_of), (_ROWS,)),
-        "check_amount_rule": (quality.check_amount_rule(bronze["crm_sales_details"]), (_ROWS,)),
-        "check_sales_orphans": (quality.check_sales_orphans(
-            bronze["crm_sales_details"], silver.products, silver.customers), (_SUM, "occurrences")),
+        "check_amount_rule": (quality.check_amount_rule(sales), (_ROWS,)),
+        "check_sales_orphans": (orphan_keys(lines), (_SUM, "occurrences")),
         "check_erp_orphans": (quality.check_erp_orphans(
             bronze["crm_cust_info"], silver.demographics, silver.locations), (_SUM, "occurrences")),
         "check_join_fanout": (quality.check_join_fanout(
             customers_enriched(silver.customers, silver.demographics, silver.locations),
             products_enriched(silver.products, silver.categories)), (_ROWS,)),
-        "check_star_integrity": (quality.check_star_integrity(fact), (_KIND, "either", "fact_rows")),
+        "check_star_integrity": (unmatched_facts(lines), (_KIND, "either", "fact_rows")),
     }
 
 
@@ -60,30 +70,20 @@ def _flagged(stored: DataFrame, rule: tuple) -> DataFrame:
         F.coalesce(F.sum(rule[2]), F.lit(0)).cast("long").alias("flagged"))
 
 
-def counted_rows(bronze: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The rows behind the checks whose own output holds only counts."""
-    silver = silver_from_bronze(bronze, as_of)
-    star, sales = star_from_silver(silver), bronze["crm_sales_details"]
-    fact = fact_sales(silver.sales, star.products, star.customers, source_keys=True)
-    return {"check_sales_nulls": sales.where(any_null(sales.columns)),
-            "check_star_integrity": fact.where("product_key IS NULL OR customer_key IS NULL")}
-
-
 def quality_summary(spark: SparkSession, bronze: dict[str, DataFrame], root: str, as_of=DEFAULT_AS_OF,
                     run_id: str | None = None) -> DataFrame:
     """Writes each check's flagged rows under ``root`` and returns one row per check.
 
-    Each check's output is published as ``quality.<check>``.  Where that holds
-    only counts, the rows themselves follow as ``quality.<check>.rows``.
+    Each check's output is published as ``quality.<check>``, and every order line
+    that breaks a rule as ``quality.order_lines``, with its rules.
     """
     run_id = run_id or storage.new_run_id()
     layer = storage.LayerWriter(spark, root, run_id)
+    lines = layer.write("quality.order_lines", lambda: flagged_lines(bronze, as_of))
     parts = []
-    for name, (df, rule) in all_checks(bronze, as_of).items():
+    for name, (df, rule) in all_checks(bronze, as_of, lines).items():
         stored = layer.write(f"quality.{name}", lambda d=df: d)
         parts.append(_flagged(stored, rule).select(F.lit(name).alias("check_name"), "flagged"))
-    for name, df in counted_rows(bronze, as_of).items():
-        layer.write(f"quality.{name}.rows", lambda d=df: d)
     layer.publish()
     out = parts[0]
     for p in parts[1:]:

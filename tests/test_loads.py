@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesyard.operators import cleanse
-from salesyard.plans import loads, storage, upsert
-from salesyard.plans.quality_run import all_checks, quality_summary
-from salesyard.sources.bronze import BRONZE_TABLES, read_bronze, read_bronze_tables, table_path
+from salesyard.plans import jobs, loads, storage, upsert
+from salesyard.plans.quality_run import all_checks, flagged_lines, quality_summary
+from salesyard.sources.bronze import BRONZE_SCHEMAS, BRONZE_TABLES, read_bronze, read_bronze_tables, table_path
 from salesyard.sources.extracts import classify_lines, quarantine, typed_rows
 from salesyard.streaming import sales_stream
 from tests.compare import normalized, spark_rows
@@ -193,25 +193,57 @@ def test_monthly_stream_equals_batch_totals(spark, base, scratch, tmp_path):
 
 
 def test_quality_summary_counts_what_each_check_returns(spark, base, scratch):
-    bronze = read_bronze_tables(spark, base)
+    """Each check on its own, over all rows, against the summary made from the flagged lines."""
     summary = {r["check_name"]: (r["flagged"], r["passed"])
-               for r in quality_summary(spark, bronze, scratch).collect()}
-    checks = all_checks(bronze)
-    assert set(summary) == set(checks)
-    assert summary["check_customer_ids"][0] == checks["check_customer_ids"][0].count()
-    nulls = checks["check_sales_nulls"][0].agg(F.sum("null_rows")).first()[0] or 0
-    assert summary["check_sales_nulls"][0] == nulls
-    either = checks["check_star_integrity"][0].where("kind = 'either'").first()["fact_rows"]
-    assert summary["check_star_integrity"] == (either, either == 0)
-    assert storage.read_published(spark, scratch, "quality.check_amount_rule").count() == \
-        summary["check_amount_rule"][0]
-    assert storage.read_published(spark, scratch, "quality.check_star_integrity.rows").count() == either
-    rows = storage.read_published(spark, scratch, "quality.check_sales_nulls.rows").collect()
-    assert sum(v is None for r in rows for v in r) == nulls
+               for r in quality_summary(spark, read_bronze_tables(spark, base), scratch).collect()}
+    sums = {"check_sales_nulls": "null_rows", "check_int_dates": "occurrences", "check_sales_orphans": "occurrences",
+            "check_erp_orphans": "occurrences"}
+    assert len(summary) == 12
+    for name, got in summary.items():
+        rows = getattr(jobs, name)(spark, base).collect()
+        if name == "check_star_integrity":
+            flagged = next(r["fact_rows"] for r in rows if r["kind"] == "either")
+        else:
+            flagged = sum(r[sums[name]] for r in rows) if name in sums else len(rows)
+            kept = storage.read_published(spark, scratch, f"quality.{name}")
+            assert spark_rows(kept) == normalized([tuple(r[c] for c in kept.columns) for r in rows])
+        assert got == (flagged, flagged == 0), name
+
+
+def test_quality_summary_of_worked_rows(spark, scratch):
+    tables = {
+        "crm_sales_details": [("S1", "BK-1", 1, 20230101, 20230102, 20230103, 10, 1, 10),  # clean
+                              ("S2", "BK-1 ", 7, 0, None, 20230103, 10, 2, 10),
+                              (None, None, 1, 20230101, 20230230, 20230103, -10, 1, -10),
+                              ("S3", "OLD-1", 2, 20230101, 20230102, 20230103, 10, 1, 10)],
+        "crm_cust_info": [(1, "C1", " Ann", "Lee", "M", "F", None), (2, "C2", "Bo", "Ek", "M", "M", None)],
+        "crm_prd_info": [(1, "AB-CD-BK-1", "Bike", 5, "M", None, None), (2, "AB-CD-OLD-1", "Old", 5, "M", None, None)],
+        "erp_cust_az12": [("C1", dt.date(2030, 1, 1), "F"), ("C9", None, "F")],
+        "erp_loc_a101": [("C-2", "DE"), ("C-2", "FR")], "erp_px_cat_g1v2": [("AB_CD", "Bikes", "Road", "Yes")]}
+    bronze = {t: spark.createDataFrame(rows, BRONZE_SCHEMAS[t]) for t, rows in tables.items()}
+    summary = {r["check_name"]: r["flagged"] for r in quality_summary(spark, bronze, scratch).collect()}
+    assert summary == {
+        "check_customer_ids": 0, "check_product_ids": 0, "check_name_whitespace": 2, "check_sales_nulls": 3,
+        "check_product_dates": 0, "check_int_dates": 2, "check_future_birthdates": 1, "check_amount_rule": 1,
+        "check_sales_orphans": 2, "check_erp_orphans": 1, "check_join_fanout": 1, "check_star_integrity": 2}
+    rules = {r["sls_ord_num"]: r["rules"] for r in storage.read_published(spark, scratch, "quality.order_lines").collect()}
+    assert rules == {
+        "S2": ["missing sls_ship_dt", "impossible sls_order_dt", "wrong amount", "padded product key", "unknown product",
+               "unknown customer", "no product in the star", "no customer in the star"],
+        None: ["missing sls_ord_num", "missing sls_prd_key", "impossible sls_ship_dt", "no product in the star"]}
+
+
+def test_checks_read_the_flagged_lines_only(spark, base, capsys):
+    bronze = read_bronze_tables(spark, base)
+    flagged_lines(bronze).explain()
+    assert capsys.readouterr().out.count("crm_sales_details.parquet") == 1
+    stored = spark.createDataFrame([], flagged_lines(bronze).schema)
+    for df, _ in all_checks(bronze, lines=stored).values():
+        df.explain()
+    assert "crm_sales_details.parquet" not in capsys.readouterr().out
 
 
 def test_views_answer_sql_like_the_jobs(spark, base):
-    from salesyard.plans import jobs
     from salesyard.plans.warehouse import register_views
     names = register_views(spark, base)
     assert {"fact_sales", "dim_customers", "dim_products", "silver_sales"} <= set(names)
