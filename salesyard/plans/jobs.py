@@ -13,10 +13,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesyard.operators import analytics, behaviour, cleanse, gold, quality, recommend, reports
+from salesyard.operators import analytics, behaviour, buyers, cleanse, gold, quality, recommend, reports
 from salesyard.operators.gold import Star, customers_enriched, products_enriched
-from salesyard.plans import loads, quality_run, upsert
-from salesyard.plans.storage import file_signature, root_for, state_folder
+from salesyard.plans import loads, monthly_sales, quality_run, upsert
+from salesyard.plans.storage import file_signature, is_complete, root_for, state_folder
 from salesyard.plans.warehouse import read_silver_inputs, session_star, silver_from_bronze
 from salesyard.sources.bronze import BRONZE_TABLES, read_bronze, read_bronze_tables, table_path
 from salesyard.sources.extracts import classify_lines, quarantine, typed_rows
@@ -519,3 +519,21 @@ def apply_extract_drop(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.apply_extract_drop(spark, _bronze(spark, base_dir), _lines(spark, base_dir),
                                     root_for(spark, base_dir, "warehouse"), AS_OF,
                                     _signature(spark, base_dir, BRONZE_TABLES), _signature(spark, base_dir, ["extract_lines"]))
+
+
+def add_sales_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adds the newer order lines to the cleansed ones stored by month; reports what each month gained."""
+    state = _signature(spark, base_dir, ["crm_sales_details"])
+    root = f"{root_for(spark, base_dir, 'sales-by-month')}/{state}"
+    monthly_sales.add_lines(spark, silver_sales(spark, base_dir), root, monthly_sales.BASE)
+    newer = cleanse.silver_sales(parse_sales_extract(spark, base_dir).drop("extract", "line_no"))
+    number = monthly_sales.add_lines(spark, newer, root, _signature(spark, base_dir, ["extract_lines"]))
+    return monthly_sales.months_of_drop(spark, root, number)
+
+
+def active_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct buyers of the last 30 and 365 days for every order date, from stored daily summaries."""
+    path = f"{root_for(spark, base_dir, 'daily-buyers')}/{_signature(spark, base_dir, BRONZE_TABLES)}"
+    if not is_complete(spark, path):
+        buyers.daily_buyers(_star(spark, base_dir).fact).write.mode("overwrite").parquet(path)
+    return buyers.active_buyers(spark.read.parquet(path))

@@ -97,10 +97,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and fs.getFileStatus(p).isFile()
 
 
-def numbered_folders(spark: SparkSession, root: str, name: str) -> list[int]:
-    """The numbers n of all complete Spark outputs ``<root>/<name>=<n>``, ascending."""
-    fs, p = _fs(spark, f"{root.rstrip('/')}/{name}=*/_SUCCESS")
-    return sorted(int(st.getPath().getParent().getName().split("=")[1]) for st in fs.globStatus(p) or [])
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The values ``v`` of all folders ``<name>=<v>`` that match ``pattern`` and hold a committed Spark write."""
+    fs, p = _fs(spark, f"{pattern}/_SUCCESS")
+    return [st.getPath().getParent().getName().split("=", 1)[1] for st in fs.globStatus(p) or []]
 
 
 _INPUTS = "_inputs"

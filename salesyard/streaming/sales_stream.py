@@ -116,7 +116,7 @@ def run_monthly_sales(spark: SparkSession, source_dir: str, out_dir: str, checkp
 
 def read_monthly_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest complete snapshot of the monthly totals."""
-    schema, epochs = "month date, total_sales bigint, order_lines bigint", storage.numbered_folders(spark, out_dir, "epoch")
+    schema, epochs = "month date, total_sales bigint, order_lines bigint", storage.complete_folders(spark, f"{out_dir}/epoch=*")
     if not epochs:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out_dir}/epoch={epochs[-1]}")
+    return spark.read.schema(schema).parquet(f"{out_dir}/epoch={max(epochs, key=int)}")
