@@ -7,6 +7,9 @@ so that no task sorts all orders of one customer.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -151,3 +154,28 @@ def customer_retention(fact: DataFrame) -> DataFrame:
     # All customers of a cohort are active in its first month.
     size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
     return active.select("cohort_month", "months_since", size.alias("cohort_size"), "active_customers", "total_sales")
+
+
+def purchase_sequences(fact: DataFrame, products: Keyed, share: float = 0.01) -> DataFrame:
+    """The orders in which at least ``share`` of all customers, and at least two, buy from the subcategories.
+
+    Each entry of a ``sequence`` is bought on a later day than the one before.
+    ``customers`` follow it, and ``confidence`` is their share among those who
+    follow it without its last entry.  Lines without customer, date or
+    subcategory are left out.
+    """
+    bought = star_join(drop_null_rows(fact, ["customer_key", "order_date"]).select("customer_key", "order_date", "product_key").distinct(),
+                       products, "product_key", ["subcategory"])
+    days = drop_null_rows(bought, ["subcategory"]).groupBy("customer_key", "order_date").agg(F.collect_set("subcategory").alias("items"))
+    histories = days.groupBy("customer_key").agg(F.array_sort(F.collect_list(F.struct("order_date", "items"))).alias("days"))
+    histories = histories.select(F.transform("days", lambda d: d["items"]).alias("sequence")).persist()
+    customers = histories.count()
+    least = max(2, math.ceil(round(customers * share, 6)))
+    spans = PrefixSpan(minSupport=min(1.0, (least - 0.5) / max(customers, 1)), maxPatternLength=2**31 - 1)
+    found = spans.findFrequentSequentialPatterns(histories)
+    single = found.where(~F.exists("sequence", lambda items: F.size(items) > 1) & (F.col("freq") >= least)).select(
+        F.flatten("sequence").alias("sequence"), F.col("freq").alias("customers"))
+    shorter = single.select(F.col("sequence").alias("start"), F.col("customers").alias("started"))
+    start = F.slice("sequence", 1, F.size("sequence") - 1)
+    return single.where(F.size("sequence") > 1).join(shorter, start == F.col("start")).select(
+        "sequence", "customers", (F.col("customers") / F.col("started")).alias("confidence"))

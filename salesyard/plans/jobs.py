@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesyard.operators import analytics, behaviour, buyers, cleanse, gold, quality, recommend, reports
+from salesyard.operators import analytics, behaviour, buyers, cleanse, forecast, gold, lines, matching, quality, recommend, reports
 from salesyard.operators.gold import Star, customers_enriched, products_enriched
 from salesyard.plans import loads, monthly_sales, quality_run, upsert
 from salesyard.plans.storage import file_signature, is_complete, root_for, state_folder
@@ -317,6 +319,23 @@ def recommend_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.recommend_products(star.fact, star.customers.df)
 
 
+def purchase_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The orders in which customers buy from the subcategories, and how often the last step follows."""
+    star = _star(spark, base_dir)
+    return behaviour.purchase_sequences(star.fact, star.products)
+
+
+def sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every category's monthly sales for the year that starts on the report day."""
+    star = _star(spark, base_dir)
+    return forecast.sales_forecast(star.product_sales, star.products, AS_OF)
+
+
+def daily_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, orders and sales that were ordered but not yet shipped, day by day."""
+    return lines.daily_backlog(silver_sales(spark, base_dir))
+
+
 # ------------------------------------------------------------ quality checks
 
 
@@ -422,6 +441,23 @@ def check_text_widths(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.check_text_widths(_bronze(spark, base_dir))
 
 
+def unusual_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw order lines whose amount per unit is far from the product's usual one."""
+    return lines.unusual_amounts(read_bronze(spark, base_dir, "crm_sales_details"))
+
+
+def match_orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The likeliest partner of every product, category and customer key that matches nothing."""
+    silver, customers = _silver(spark, base_dir), read_bronze(spark, base_dir, "crm_cust_info")
+    compared = {"crm_sales_details": (silver.sales, "sls_prd_key", silver.products, "prd_key"),
+                "crm_prd_info": (silver.products, "cat_id", silver.categories, "id"),
+                "erp_cust_az12": (silver.demographics, "cid", customers, "cst_key"),
+                "erp_loc_a101": (silver.locations, "cid", customers, "cst_key")}
+    return reduce(DataFrame.unionByName, [
+        matching.match_orphan_keys(keys, candidates, key, candidate).select(F.lit(source).alias("source"), "*")
+        for source, (keys, key, candidates, candidate) in compared.items()])
+
+
 def quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs every check, keeps the flagged rows, and reports how many each flagged."""
     root = root_for(spark, base_dir, "quality")
