@@ -157,18 +157,23 @@ def _single_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def rare_groups(sequences: DataFrame) -> DataFrame:
-    """Groups of texts that share a rare shingle: band, doc_id, size and rest.
+    """Groups of texts that share a rare shingle: band, doc_id, size, rest and early.
 
     ``size`` counts the text's shingles and ``rest`` those from the shared one
-    on, rarest first.  Every similar pair meets in a group.
+    on, rarest first.  Every similar pair meets in a group in which the shingle
+    comes ``early`` enough in its shorter text.
     """
     each = sequences.mapInPandas(_single_shingles, "doc_id bigint, band bigint")
     counted = each.join(each.groupBy("band").agg(F.count("*").alias("n")), "band")
     ordered = counted.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "band"))).alias("all"))
-    rarest = F.size("all") - F.ceil(F.size("all") * F.lit(SIMILARITY) - 1e-6) + 1
-    return (ordered.select("doc_id", F.size("all").alias("size"),
-                           F.posexplode(F.slice("all", F.lit(1), rarest.cast("int"))).alias("at", "s"))
-            .where("s.n > 1").select("s.band", "doc_id", "size", (F.col("size") - F.col("at")).alias("rest")))
+    size = F.size("all")
+    # So many of the rarest shingles hold one that a similar text shares; fewer do for the shorter of both texts.
+    rarest = lambda share: size - F.ceil(size * F.lit(share) - 1e-6) + 1
+    placed = F.transform(F.slice("all", F.lit(1), rarest(SIMILARITY).cast("int")), lambda s, at: F.struct(
+        s["n"].alias("n"), s["band"].alias("band"), (size - at).alias("rest"),
+        (at < rarest(2 * SIMILARITY / (1 + SIMILARITY))).alias("early")))
+    return ordered.select("doc_id", size.alias("size"), F.inline(F.filter(placed, lambda s: s["n"] > 1))).select(
+        "band", "doc_id", "size", "rest", "early")
 
 
 def _unsettled(groups: DataFrame, root: DataFrame) -> DataFrame:
@@ -197,7 +202,7 @@ def near_copy_links(texts: DataFrame, sketches: DataFrame) -> tuple[DataFrame, D
     groups = stored(_unsettled(groups.select("band", "doc_id"), root))
     large, seen = stored_with(groups.where(F.col("n") > LARGE_GROUP).select("doc_id").distinct())
     groups = groups.where(F.col("n") <= LARGE_GROUP).join(sequences.select("doc_id", "size"), "doc_id").select(
-        "band", "doc_id", "size", F.col("size").alias("rest"))
+        "band", "doc_id", "size", F.col("size").alias("rest"), F.lit(True).alias("early"))
     if seen["rows"]:
         groups = groups.union(stored(rare_groups(sequences.join(large, "doc_id", "left_semi"))))
     done, upto = 0, 1
@@ -212,13 +217,14 @@ def near_copy_links(texts: DataFrame, sketches: DataFrame) -> tuple[DataFrame, D
         once = F.struct("x.block", "x.doc_id") > F.struct("y.block", "y.doc_id")
         most, total = F.least("x.rest", "y.rest"), F.col("x.size") + F.col("y.size")
         similar = most >= total * F.lit(SIMILARITY / (1 + SIMILARITY)) - 1e-6
-        pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.of") != F.col("y.of")) & once & similar)
+        early = F.when(F.col("x.size") < F.col("y.size"), F.col("x.early")).otherwise(F.col("y.early"))
+        pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.of") != F.col("y.of")) & once & similar & early)
         pairs = pairs.select(F.greatest("x.doc_id", "y.doc_id"), F.least("x.doc_id", "y.doc_id")).distinct()
         found, seen = stored_with(_compare(pairs, sequences))
         if seen["rows"]:
             links = links.union(found)
             root = components(root.union(found).toDF("a", "b"))
-        groups, done, upto = open_.select("band", "doc_id", "size", "rest"), upto, 4 * upto
+        groups, done, upto = open_.select("band", "doc_id", "size", "rest", "early"), upto, 4 * upto
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:

@@ -15,6 +15,17 @@ def new_folder(spark: SparkSession) -> str:
     return shared_root(spark, "steps", spark.sparkContext.applicationId, uuid.uuid4().hex)
 
 
+SMALL_ROWS = 250_000
+
+
+def gathered(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in one partition if it has few ``rows``; Spark then groups and joins it without shuffles.
+
+    Meant for narrow tables such as pairs of ids.
+    """
+    return df.coalesce(1) if rows <= SMALL_ROWS else df
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Writes ``df`` to the shared checkpoint folder and returns the written table.
 

@@ -298,3 +298,13 @@ def test_empty_tables(empty, spark):
                 source_mix.mix_sources(empty), packing.pack_documents(empty), repeated_passages.remove_repeated(empty),
                 near_vectors.near_vector_classes(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int"))):
         assert out.count() == 0
+
+
+def test_a_shared_passage_makes_no_candidates(spark, monkeypatch):
+    """500 texts share 85 of 100 shingles: each pair is below the limit, and none is compared."""
+    rnd = random.Random(12)
+    word = lambda: "".join(rnd.choice("aeioustrnl") for _ in range(9))
+    passage = " ".join(word() for _ in range(89))
+    texts = spark.createDataFrame([(i, passage + " " + " ".join(word() for _ in range(15))) for i in range(500)], "doc_id bigint, text string")
+    groups = near_copies.rare_groups(texts.mapInPandas(near_copies._sequences, "doc_id bigint, size int, shingles binary"))
+    assert groups.where("early").count() == 0
