@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesyard.operators import analytics, behaviour, buyers, cleanse, forecast, gold, lines, matching, quality, recommend, reports
+from salesyard.operators import analytics, behaviour, buyers, cleanse, drift, forecast, gold, lines, matching, quality, recommend, reports
 from salesyard.operators.gold import Star, customers_enriched, products_enriched
 from salesyard.plans import loads, monthly_sales, quality_run, upsert
 from salesyard.plans.storage import file_signature, is_complete, root_for, state_folder
@@ -482,6 +482,21 @@ def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.profile_columns(_raw_tables(spark, base_dir))
 
 
+def column_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the values of every raw column moved between the stored tables and the newer drop."""
+    def summary(inputs: list[str], tables) -> DataFrame:
+        path = f"{root_for(spark, base_dir, 'column-summaries')}/{_signature(spark, base_dir, inputs)}"
+        if not is_complete(spark, path):
+            drift.summarize_columns(tables()).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    def newer() -> dict[str, DataFrame]:
+        classified = classify_lines(_lines(spark, base_dir))
+        return {t: typed_rows(classified, t, keep_position=False) for t in BRONZE_TABLES}
+
+    return drift.column_drift(summary(BRONZE_TABLES, lambda: _bronze(spark, base_dir)), summary(["extract_lines"], newer))
+
+
 # ------------------------------------------------------------ extract loading
 
 
