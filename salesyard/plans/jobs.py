@@ -588,3 +588,9 @@ def active_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     if not is_complete(spark, path):
         buyers.daily_buyers(_star(spark, base_dir).fact).write.mode("overwrite").parquet(path)
     return buyers.active_buyers(spark.read.parquet(path))
+
+
+def compare_extract_drop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that the newer drop would add to and remove from each silver table; the warehouse stays as it is."""
+    return loads.compare_extract_drop(spark, _bronze(spark, base_dir), _lines(spark, base_dir),
+                                      root_for(spark, base_dir, "drop-changes"), AS_OF)

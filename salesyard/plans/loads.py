@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -246,3 +246,29 @@ def apply_extract_drop(spark: SparkSession, bronze: dict[str, DataFrame], lines:
         storage.read_published(spark, root, relation).agg(F.sum(c).cast("long").alias("total_sales"))
         .select(F.lit(relation).alias("relation"), "total_sales") for relation, c in amounts.items()])
     return counts.join(totals, "relation", "left")
+
+
+def compare_extract_drop(spark: SparkSession, bronze: dict[str, DataFrame], lines: DataFrame, root: str,
+                         as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What merging a newer drop would change in the silver tables, without merging it.
+
+    Every row that would come or go is published below ``root`` as
+    ``changes.<table>``, with its number of copies in ``change`` (negative if they
+    go).  Returns ``table_name, rows_before, rows_added, rows_removed``.
+    """
+    run_id, classified = storage.new_run_id(), classify_lines(lines)
+    merged = {t: merged_with_drop(t, bronze[t], typed_rows(classified, t, keep_position=False)) for t in BRONZE_TABLES}
+    before, after = (silver_from_bronze(tables, as_of).by_bronze_name() for tables in (bronze, merged))
+    layer, rows = storage.LayerWriter(spark, root, run_id), []
+    for table in BRONZE_TABLES:
+        old, new = (side[table].drop("dwh_create_date") for side in (before, after))
+        both = old.withColumn("_old", F.lit(1)).union(new.withColumn("_old", F.lit(0)))
+        counted = both.groupBy(*old.columns).agg(F.sum("_old").alias("_old"), F.sum(1 - 2 * F.col("_old")).alias("change"))
+        seen = Observation()
+        observed = counted.observe(seen, F.coalesce(F.sum("_old"), F.lit(0)).alias("before"))
+        stored = layer.write(f"changes.{table}", lambda df=observed: df.where("change != 0").drop("_old"))
+        change = F.col("change")
+        found = stored.agg(F.sum(F.when(change > 0, change)).alias("added"), F.sum(F.when(change < 0, -change)).alias("removed")).first()
+        rows.append((table, seen.get["before"], found["added"] or 0, found["removed"] or 0))
+    layer.publish()
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_removed bigint")

@@ -65,6 +65,17 @@ def test_loads_replace_what_readers_see(spark, source):
     assert storage.read_published(spark, root, "gold.fact_sales").first()["sales_amount"] == 10
 
 
+def test_changes_of_a_drop_are_listed_before_it_is_merged(spark, source):
+    base, deliver = source
+    deliver(_extract("crm/sales_details_1", ["SO0,BK-1,1,20230101,20230102,20230103,10,1,10", SALES.format(1, 7)])
+            + _extract("erp/LOC_A101_1", ["CU1,FR"]) + _extract("crm/cust_info_1", ["1,CU1,Eva,Lee,M,F,2023-01-01", "2,CU2,Bo,Ek,S,M,"]))
+    got = {r["table_name"]: tuple(r)[1:] for r in jobs.compare_extract_drop(spark, base).collect()}
+    assert got == {"crm_cust_info": (1, 2, 1), "crm_prd_info": (1, 0, 0), "crm_sales_details": (1, 2, 0),
+                   "erp_cust_az12": (1, 0, 0), "erp_loc_a101": (1, 1, 1), "erp_px_cat_g1v2": (1, 0, 0)}
+    changes = storage.read_published(spark, storage.root_for(spark, base, "drop-changes"), "changes.erp_loc_a101")
+    assert sorted(map(tuple, changes.collect())) == [("CU1", "DE", -1), ("CU1", "FR", 1)]
+
+
 def test_every_drop_counts_once(spark, source):
     base, deliver = source
     root = storage.root_for(spark, base, "warehouse")
