@@ -8,12 +8,14 @@ same folder and so changes nothing.  Readers only see batches that were written
 in full.
 
 NULL sources and languages are groups of their own.  NULL texts have no tokens.
+Every row counts, also if it repeats another.  Texts may be of any length.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,6 +29,9 @@ from salesyard.plans.storage import glob_matches, is_complete
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 ESTIMATED_BYTES = 4
+LONG_SPACE = 1000
+# What the pattern counts as white space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 KEYS = ("source", "lang", "tokenizer")
 
 
@@ -36,6 +41,21 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def token_count(encoding: tiktoken.Encoding, text: str) -> int:
+    """The number of tokens of ``text``.
+
+    The pattern matcher overflows on very long runs of white space, so these are
+    encoded apart.  As in the pattern, the last character of a run belongs to
+    the text that follows.
+    """
+    total, at = 0, 0
+    for run in re.finditer(f"[{WHITE_SPACE}]{{{LONG_SPACE},}}", text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at:run.start()])) + len(encoding._encode_single_piece(text[run.start():end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """doc_id, source, lang, tokenizer (the file's name) and the tokens of each text.
 
@@ -46,9 +66,9 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoding(ranks.value).encode_ordinary
+        encoding = _encoding(ranks.value)
         for b in batches:
-            yield b.drop(columns="text").assign(tokens=[len(encode(t)) if t else 0 for t in b["text"]])
+            yield b.drop(columns="text").assign(tokens=[token_count(encoding, t or "") for t in b["text"]])
 
     name = os.path.splitext(os.path.basename(vocabulary))[0]
     return docs.select("doc_id", "source", "lang", F.lit(name).alias("tokenizer"), "text").mapInPandas(
