@@ -15,10 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesyard.operators import analytics, behaviour, buyers, cleanse, drift, forecast, gold, lines, matching, quality, recommend, reports
+from salesyard.operators import analytics, behaviour, buyers, cleanse, drift, forecast, gold, lines, matching, quality, recommend, repeat, reports
 from salesyard.operators.gold import Star, customers_enriched, products_enriched
 from salesyard.plans import loads, monthly_sales, quality_run, upsert
-from salesyard.plans.storage import file_signature, is_complete, root_for, state_folder
+from salesyard.plans.storage import LayerWriter, file_signature, is_complete, new_run_id, root_for, state_folder
 from salesyard.plans.warehouse import read_silver_inputs, session_star, silver_from_bronze
 from salesyard.sources.bronze import BRONZE_TABLES, read_bronze, read_bronze_tables, table_path
 from salesyard.sources.extracts import classify_lines, quarantine, typed_rows
@@ -325,6 +325,15 @@ def purchase_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     return behaviour.purchase_sequences(star.fact, star.products)
 
 
+def repeat_purchase_chance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer's chance to order again within six months; how earlier estimates held is stored beside."""
+    layer = LayerWriter(spark, root_for(spark, base_dir, "repeat-purchase"), new_run_id())
+    days = layer.write("repeat_purchase.order_days", lambda: repeat.order_days(_star(spark, base_dir).fact))
+    layer.write("repeat_purchase.measured", lambda: repeat.measured_chance(days, AS_OF))
+    layer.publish()
+    return repeat.repeat_purchase_chance(days, AS_OF)
+
+
 def sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every category's monthly sales for the year that starts on the report day."""
     star = _star(spark, base_dir)

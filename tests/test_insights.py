@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from salesyard.operators import behaviour, forecast, lines, matching
+from salesyard.operators import behaviour, forecast, lines, matching, repeat
 from salesyard.operators.keys import Keyed
 
 D = dt.date
@@ -83,3 +83,25 @@ def test_planted_amounts_stand_out(spark):
     rows += [("S", "steady", 1, 1, 10 * q, q) for q in range(1, 9)] + [("zero", "steady", 1, 1, 5, 0), (None, None, 1, 1, 5, 1)]
     got = lines.unusual_amounts(spark.createDataFrame(rows, columns)).collect()
     assert [(r["sls_ord_num"], r["unit_amount"], r["usual_amount"]) for r in got] == [("wild", 500.0, 101.0)]
+
+
+def test_chance_of_another_order_holds_later(spark):
+    """Half of the customers order every other month, the others once; made up for the test."""
+    rnd = random.Random(13)
+    rows = []
+    for c in range(1200):
+        first = D(2021, 1, 1) + dt.timedelta(rnd.randint(0, 900))
+        rows += [(c, first + dt.timedelta(60 * n)) for n in range(20 if c % 2 else 1)]
+    days = repeat.order_days(spark.createDataFrame([*rows, *rows[:50], (None, D(2022, 1, 1)), (1, None)], "customer_key bigint, order_date date"))
+    as_of = D(2023, 7, 1)
+    before = {c for c, day in rows if day < as_of}
+    got = {r["customer_key"]: r["chance"] for r in repeat.repeat_purchase_chance(days, as_of).collect()}
+    later = {c for c, day in rows if as_of <= day < D(2024, 1, 1)} & before
+    assert set(got) == before and all(0 <= p <= 1 for p in got.values())
+    assert abs(sum(got.values()) / len(later) - 1) < 0.25
+    best = sorted(got, key=got.get, reverse=True)[:len(got) // 10]
+    assert len(later & set(best)) / len(best) > 1.5 * len(later) / len(got)
+    measured = repeat.measured_chance(days, D(2024, 1, 1)).first()
+    assert (measured["customers"], measured["ordered"]) == (len(got), pytest.approx(len(later) / len(got)))
+    few = days.where("order_date = '2023-06-30'")
+    assert {r["chance"] for r in repeat.repeat_purchase_chance(few, as_of).collect()} <= {0.5}
