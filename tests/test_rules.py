@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesyard.functions.expressions import (
     AGE_BAND_DEFAULT, AGE_BANDS, COST_BAND_DEFAULT, COST_BANDS, band, decode_codes, full_name, month_diff,
     normalize_gender, parse_int_date, prefer_source, product_segment, spend_segment, strip_key_prefix,
-    strip_line_breaks, year_diff,
+    strip_line_breaks, text_length, year_diff,
 )
 from salesyard.operators import cleanse
 from salesyard.operators.windows import close_validity, latest_per_key
@@ -211,3 +211,9 @@ def test_future_dates_end_after_the_as_of_day(spark):
     from salesyard.functions.expressions import null_future_dates
     df = spark.createDataFrame([(dt.date(2024, 1, 1),), (dt.date(2024, 1, 2),)], "d date")
     assert [r[0] for r in df.select(null_future_dates("d", dt.date(2024, 1, 1))).collect()] == [dt.date(2024, 1, 1), None]
+
+
+def test_text_length_ignores_trailing_spaces(spark):
+    texts = spark.createDataFrame([(" ab  ",), ("",), ("   ",), ("é😀",), (None,)], "t string")
+    assert [r[0] for r in texts.select(text_length("t")).collect()] == [3, 0, 0, 2, None]
+    assert spark.range(1).select(text_length(F.lit(20230101))).first()[0] == 8
