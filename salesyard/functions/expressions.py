@@ -11,7 +11,7 @@ are built-in expressions and stay inside whole-stage code generation.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -285,12 +285,3 @@ def product_segment(total_sales, high: int = 50000, mid: int = 10000) -> Column:
     return (F.when(s > high, F.lit("High-Performer"))
             .when(s >= mid, F.lit("Mid-Range"))
             .otherwise(F.lit("Low-Performer")))
-
-
-def any_null(columns: Iterable) -> Column:
-    """True when any of the columns is NULL."""
-    expr = None
-    for c in columns:
-        cond = _c(c).isNull()
-        expr = cond if expr is None else (expr | cond)
-    return expr if expr is not None else F.lit(False)
