@@ -250,6 +250,31 @@ def test_archives_round_trip(spark):
     assert {i: bytes(got[i].payload).decode() for i in range(2, 7)} == {i: h or "" for i, _, h in pages[1:]}
 
 
+def test_every_row_has_a_record(spark):
+    """Repeated rows, repeated ids with other payloads and NULL ids, against plain Python."""
+    long, other = "<p>é</p>" * 300, "<b>x</b>" * 200
+    pages = [(1, "u", long), (1, "u", long), (2, "u", long), (2, None, long), (2, "v", other), (3, "u", other), (3, "u", "short"),
+             (3, "u", "short"), (None, "u", long), (None, "u", None), (4, "u", "x" * 999), (5, "u", "x" * 999)]
+    path = new_folder(spark)
+    web_archive.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), path)
+    got = [tuple(r) for r in web_archive.describe(web_archive.read_archives(spark, path)).collect()]
+    want, stored = [], set()
+    for page, _, html in pages:
+        body = (html or "").encode()
+        newest = max(p or 0 for p, _, h in pages if h == html)
+        first = len(body) < 1000 or page == newest and body not in stored
+        if first:
+            stored.add(body)
+        want.append((page, len(body), hashlib.sha1(body).hexdigest(), "response" if first else "revisit", None if first else newest))
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_no_pages_make_empty_archives(spark):
+    path = new_folder(spark)
+    web_archive.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), path)
+    assert web_archive.describe(web_archive.read_archives(spark, path)).count() == 0
+
+
 def test_vector_links_match_brute_force(spark):
     rnd = np.random.default_rng(1)
     x = rnd.normal(size=(300, 16))
