@@ -2,8 +2,8 @@
 
 Chat logs often hold a snapshot of the whole conversation after every turn, so
 most logged conversations only begin a longer one.  Each conversation gets a
-rolling hash after every turn; the hash after its last turn stands for all of
-it.  A conversation whose last hash is an earlier hash of another one is a
+rolling hash after every turn, the running total of the hashes of its turns and
+their places; the hash after its last turn stands for all of it.  A conversation whose last hash is an earlier hash of another one is a
 prefix of it and is dropped by an anti-join.  Of equal conversations the one
 with the smallest id stays.  What is left is rendered as one text.
 
@@ -14,7 +14,7 @@ empty text; the two are told apart from each other by their place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesyard.llm.stored import stored
@@ -22,14 +22,21 @@ from salesyard.llm.stored import stored
 TURN = "<|{role}|>\n{text}<|end|>\n"
 
 
-def prefix_hashes(turns: Column) -> Column:
-    """A hash of the first turn, the first two turns, and so on."""
-    def step(hashes: Column, t: Column) -> Column:
-        said = F.concat(F.sha2(t["role"], 256), F.sha2(t["text"], 256))
-        last = F.when(F.size(hashes) > 0, F.element_at(hashes, F.greatest(F.size(hashes), F.lit(1)))).otherwise("")
-        return F.concat(hashes, F.array(F.md5(F.concat(last, said))))
+def prefix_hashes(rows: DataFrame) -> DataFrame:
+    """A hash of the first turn, the first two turns, and so on: conv_id, place (from 1), n_turns, hash.
 
-    return F.aggregate(turns, F.array().cast("array<string>"), step)
+    The hash is 128 bits wide: two totals with different seeds.  Each
+    conversation is read once in order, however many turns it has.
+    """
+    said = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turns, whole = Window.partitionBy("conv_id").orderBy("said"), Window.partitionBy("conv_id")
+    so_far = turns.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.select("conv_id", said.alias("said"))
+    rows = rows.withColumn("new", (~F.col("said").eqNullSafe(F.lag("said").over(turns))).cast("int"))
+    rows = rows.where("new = 1").withColumn("place", F.row_number().over(turns))
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), "place", "said.role", F.lit(seed), "said.text").cast("decimal(20,0)")).over(so_far)
+    return rows.select("conv_id", "place", F.count("*").over(whole).alias("n_turns"),
+                       F.struct(total(1).alias("a"), total(2).alias("b")).alias("hash"))
 
 
 def render(turns: Column, turn: str = TURN) -> Column:
@@ -54,9 +61,9 @@ def maximal_conversations(rows: DataFrame, turn: str = TURN) -> DataFrame:
     are left out.
     """
     rows = rows.where(F.col("conv_id").isNotNull())
-    hashes = stored(conversations_of(rows).select("conv_id", prefix_hashes(F.col("turns")).alias("hashes")))
-    whole = hashes.groupBy(F.element_at("hashes", -1).alias("hash")).agg(F.min("conv_id").alias("conv_id"))
-    begun = hashes.select(F.explode(F.slice("hashes", 1, F.size("hashes") - 1)).alias("hash")).distinct()
+    hashes = stored(prefix_hashes(rows))
+    whole = hashes.where("place = n_turns").groupBy("hash").agg(F.min("conv_id").alias("conv_id"))
+    begun = hashes.where("place < n_turns").select("hash").distinct()
     kept = stored(whole.join(begun, "hash", "left_anti").select("conv_id"))
     return conversations_of(rows.join(kept, "conv_id", "left_semi")).select(
         "conv_id", F.size("turns").alias("n_turns"), render(F.col("turns"), turn).alias("text"))
