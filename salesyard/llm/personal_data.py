@@ -19,6 +19,7 @@ not depend on the data, come to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,25 +44,58 @@ CREDENTIAL_WORDS = "password|passwd|pwd|pass|token|secret|key|apikey|auth|login|
 KEY_FORMATS = r"^(?:A[KS]IA[0-9A-Z]{16}|gh[pousr][0-9A-Za-z]{36}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
 LEFT_CONTEXT = 24
 
+BLOCK = 256
 _MATCH = "array<struct<start:bigint,end:bigint,body:string,left:string>>"
 _SPANS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All leftmost non-overlapping matches with their positions and the text before each."""
-    def walk(gaps: Column, found: Column) -> Column:
-        def step(s: Column, i: Column) -> Column:
-            start = s["at"] + F.length(gaps[i])
-            end = start + F.length(found[i])
-            one = F.array(F.struct(start, end, found[i], F.right(gaps[i], F.lit(LEFT_CONTEXT)))).cast(_MATCH)
-            return F.struct(end.alias("at"), F.concat(s["out"], one).alias("out"))
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda a, b: a + b)
 
-        zero = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_MATCH).alias("out"))
-        return F.when(F.size(found) == 0, F.array().cast(_MATCH)).otherwise(
-            F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), zero, step, lambda s: s["out"]))
 
-    return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                lambda found: bind(F.split(text, pattern, -1), lambda gaps: walk(gaps, found)))
+def _max(values: Column) -> Column:
+    return F.coalesce(F.array_max(values), F.lit(0).cast("bigint"))
+
+
+def _block_totals(values: str, total: Callable[[Column], Column]) -> Column:
+    """The total of all values before each block of an array.
+
+    Read it through ``bind``: within a function over an array, Spark may work it out again for every item.
+    """
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / BLOCK).cast("int")),
+                       lambda b: total(F.slice(values, F.lit(1), b * BLOCK)))
+
+
+def _in_block(values: str, i: Column, total: Callable[[Column], Column]) -> Column:
+    """The total of the values before the i-th (from 0) within its block."""
+    return total(F.slice(values, i - i % BLOCK + 1, i % BLOCK))
+
+
+def _with_matches(docs: DataFrame, texts: dict[str, Column], patterns: dict[str, str]) -> DataFrame:
+    """Adds a column per pattern: its leftmost non-overlapping matches, with positions and the text before each.
+
+    ``texts`` has the text to search for each column.  Positions are running
+    totals over blocks of matches, so that no array grows match by match.
+    """
+    name = {(k, part): fresh_name(docs, f"{k}_{part}") for k in patterns for part in ("found", "gaps", "lengths", "starts")}
+    of = lambda part, value: {name[k, part]: value(k) for k in patterns}
+
+    def found(k: str) -> Column:
+        def match(starts: Column, body: Column, i: Column) -> Column:
+            gap, lengths = F.col(name[k, "gaps"])[i], name[k, "lengths"]
+            before = starts[F.floor(i / BLOCK).cast("int")] + _in_block(lengths, i, _sum)
+            return F.struct(before + F.length(gap), before + F.col(lengths)[i], body, F.right(gap, F.lit(LEFT_CONTEXT)))
+
+        return F.coalesce(bind(F.col(name[k, "starts"]), lambda starts: F.transform(
+            name[k, "found"], lambda body, i: match(starts, body, i))).cast(_MATCH), F.array().cast(_MATCH))
+
+    out = docs.withColumns(of("found", lambda k: F.regexp_extract_all(texts[k], F.lit(patterns[k]), F.lit(0)))
+                           | of("gaps", lambda k: F.split(texts[k], patterns[k], -1)))
+    out = out.withColumns(of("lengths", lambda k: F.transform(name[k, "found"], lambda body, i: (
+        F.length(F.col(name[k, "gaps"])[i]) + F.length(body)).cast("bigint"))))
+    out = out.withColumns(of("starts", lambda k: _block_totals(name[k, "lengths"], _sum)))
+    out = out.withColumns({k: found(k) for k in patterns})
+    return out.drop(*name.values())
 
 
 def _luhn(digits: Column) -> Column:
@@ -81,24 +115,48 @@ def _valid(kind: str, body: Column) -> Column:
     return F.length(digits).between(10, 15) if kind == "phone" else F.lit(True)
 
 
-def pattern_spans(text: Column) -> Column:
-    """The spans of the four fixed kinds, by start, then kind."""
+def _with_spans(docs: DataFrame, spans: str, candidates: str) -> DataFrame:
+    """Adds the spans of the four fixed kinds, by start, then kind, and the runs of letters and digits outside them."""
+    text = F.coalesce("text", F.lit(""))
     possible = {"email": F.contains(text, F.lit("@")), "ip": text.rlike(r"[0-9]\.[0-9]"),
-                "card": text.rlike(r"[0-9](?:[\x20-]?[0-9]){13}"), "phone": F.contains(text, F.lit("+"))}
+                "card": text.rlike(r"[0-9](?:[\x20-]?[0-9]){13}"), "phone": F.contains(text, F.lit("+")),
+                "credential": text.rlike(CREDENTIAL)}
+    column = {k: fresh_name(docs, k) for k in possible}
+    out = _with_matches(docs, {column[k]: F.when(p, text) for k, p in possible.items()},
+                        {column[k]: PATTERNS.get(k, CREDENTIAL) for k in possible})
 
     def of(rank: int, kind: str) -> Column:
-        valid = F.filter(matches(text, PATTERNS[kind]), lambda m: _valid(kind, m["body"]))
-        spans = F.transform(valid, lambda m: F.struct(m["start"], F.lit(rank), F.lit(kind), m["end"]))
-        return F.when(possible[kind], spans.cast(_SPANS)).otherwise(F.array().cast(_SPANS))
+        valid = F.filter(column[kind], lambda m: _valid(kind, m["body"]))
+        return F.transform(valid, lambda m: F.struct(m["start"], F.lit(rank), F.lit(kind), m["end"])).cast(_SPANS)
+
+    out = out.withColumn(spans, F.array_sort(F.concat(*[of(rank, kind) for rank, kind in enumerate(KINDS)])))
+    return _with_outside(out, column["credential"], spans, candidates).drop(*column.values())
 
-    kinds = [of(rank, kind) for rank, kind in enumerate(KINDS)]
-    return F.array_sort(F.concat(*kinds))
 
+def _with_outside(docs: DataFrame, found: str, spans: str, name: str) -> DataFrame:
+    """Adds the matches that overlap none of the spans.
 
-def _candidates(text: Column, spans: Column) -> Column:
-    """Runs of letters and digits outside all pattern matches."""
-    free = lambda m: ~F.exists(spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
-    return F.when(text.rlike(CREDENTIAL), F.filter(matches(text, CREDENTIAL), free)).otherwise(F.array().cast(_MATCH))
+    Both go into one row by start.  As matches do not overlap each other, one is
+    free if all spans before it have ended and what follows starts after it.
+    """
+    row, ends, ended = (fresh_name(docs, x) for x in ("row", "ends", "ended"))
+    item = f"struct<start:bigint,is_match:int,end:bigint,m:{_MATCH[6:-1]}>"
+    one_row = F.array_sort(F.concat(
+        F.transform(spans, lambda s: F.struct(s["start"], F.lit(0), s["end"], F.lit(None)).cast(item)),
+        F.transform(found, lambda m: F.struct(m["start"], F.lit(1), m["end"], m).cast(item))))
+
+    def free(ended: Column, x: Column, i: Column) -> Column:
+        last = F.greatest(ended[F.floor(i / BLOCK).cast("int")], _in_block(ends, i, _max))
+        following = F.coalesce(F.get(F.col(row), i + 1)["start"], x["end"])
+        return (x["is_match"] == 1) & (last <= x["start"]) & (following >= x["end"])
+
+    either = (F.size(spans) == 0) | (F.size(found) == 0)
+    out = docs.withColumn(row, F.when(~either, one_row))
+    out = out.withColumn(ends, F.transform(row, lambda x: F.when(x["is_match"] == 0, x["end"]).otherwise(0)))
+    out = out.withColumn(ended, _block_totals(ends, _max))
+    outside = bind(F.col(ended), lambda ended: F.filter(row, lambda x, i: free(ended, x, i)))
+    return out.withColumn(name, F.when(either, F.col(found)).otherwise(
+        F.transform(outside, lambda x: x["m"]))).drop(row, ends, ended)
 
 
 def _digit_share(body: Column) -> Column:
@@ -202,9 +260,7 @@ def _joined(spans: Column) -> Column:
 
 def _found(docs: DataFrame) -> DataFrame:
     """doc_id with its pattern spans and credential candidates: all that the texts are read for."""
-    text = F.coalesce("text", F.lit(""))
-    both = bind(pattern_spans(text), lambda s: F.struct(s.alias("spans"), _candidates(text, s).alias("candidates")))
-    return docs.select("doc_id", both.alias("found")).select("doc_id", "found.*")
+    return _with_spans(docs.select("doc_id", "text"), "spans", "candidates").drop("text")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -226,25 +282,32 @@ def redact(docs: DataFrame) -> DataFrame:
     NULL texts stay NULL.  A column n_chars, where there is one, is set to the
     new length.  All other columns stay as they are.
     """
-    odds = learn_credentials(stored(_found(docs).select(F.explode("candidates").alias("m"))))
-    text = F.col("text")
-
-    def rewrite(spans: Column) -> Column:
-        def step(s: Column, x: Column) -> Column:
-            cut = F.substring(text, (s["at"] + 1).cast("int"), (x["start"] - s["at"]).cast("int"))
-            return F.when(x["start"] < s["at"], F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["out"].alias("out"))) \
-                .otherwise(F.struct(x["end"].alias("at"),
-                                    F.concat(s["out"], F.array(cut, F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]"))))
-                                    .alias("out")))
-
-        zero = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("out"))
-        return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, zero, step, lambda s: F.concat(
-            F.array_join(s["out"], ""), F.substring(text, (s["at"] + 1).cast("int"), F.length(text)))))
-
-    spans = bind(pattern_spans(text), lambda s: _with_credentials(s, _candidates(text, s), odds))
-    new = fresh_name(docs, "text")
-    out = docs.withColumn(new, F.when(text.isNotNull(), bind(spans, rewrite)))
-    changed = {"text": F.col(new), "n_chars": F.when(F.col(new) == text, F.col("n_chars")).otherwise(
+    # explode would have Spark filter on the candidates' size first and so work them out twice.
+    odds = learn_credentials(stored(_found(docs).select(F.explode_outer("candidates").alias("m"))).where("m IS NOT NULL"))
+    spans, candidates, ends, ended, cuts, parts, new = (
+        fresh_name(docs, x) for x in ("spans", "candidates", "ends", "ended", "cuts", "parts", "text"))
+    out = _with_spans(docs, spans, candidates)
+    out = out.withColumn(spans, _with_credentials(F.col(spans), F.col(candidates), odds))
+    out = out.withColumn(ends, F.transform(spans, lambda s: s["end"])).withColumn(ended, _block_totals(ends, _max))
+
+    def cut(text: Column, start: Column, end: Column) -> Column:
+        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+
+    # Each span with the end of those before it; one that starts within an earlier span adds no kind of its own.
+    pieces = bind(F.col(ended), lambda ended: F.transform(spans, lambda s, i: F.struct(
+        F.greatest(ended[F.floor(i / BLOCK).cast("int")], _in_block(ends, i, _max)).alias("start"),
+        s["start"].alias("end"), s["kind"].alias("kind"))))
+    out = out.withColumn(cuts, F.filter(pieces, lambda c: c["end"] >= c["start"]))
+    # Finding a position takes a walk through the text, so each block of spans first gets its own part of it.
+    groups = F.transform(F.sequence(F.lit(1), F.greatest(F.size(cuts), F.lit(1)), F.lit(BLOCK)), lambda i: F.slice(cuts, i, F.lit(BLOCK)))
+    out = out.withColumn(parts, F.transform(groups, lambda g: F.struct(
+        g.alias("cuts"), cut(F.col("text"), g[0]["start"], F.element_at(g, -1)["end"]).alias("text"))))
+    filled = F.transform(parts, lambda p: F.array_join(F.transform(p["cuts"], lambda c: F.concat(
+        cut(p["text"], c["start"] - p["cuts"][0]["start"], c["end"] - p["cuts"][0]["start"]),
+        F.lit("["), F.upper(c["kind"]), F.lit("]"))), ""))
+    rest = F.substring("text", (F.array_max(ends) + 1).cast("int"), F.length("text"))
+    out = out.withColumn(new, F.when(F.size(spans) == 0, F.col("text")).otherwise(F.concat(F.array_join(filled, ""), rest)))
+    changed = {"text": F.col(new), "n_chars": F.when(F.col(new) == F.col("text"), F.col("n_chars")).otherwise(
         F.length(new)).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {"text": F.col(new)}
     return out.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
 
