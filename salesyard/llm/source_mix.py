@@ -1,18 +1,21 @@
 """Mixing of sources to target weights, in an order that keeps them at every point.
 
 The mixed stream is a sequence of slots, each holding one block of documents of
-one source.  Within a cycle of slots every source owns a whole number of them,
-as near to its weight as whole numbers allow.  The j-th block of a source with
+one source.  Within a cycle of slots every source owns a whole number of them.
+For given weights the cycle is as long as it takes to make these numbers exact
+(0.0015 of 20,000 slots, a third of 6); weights that would need more than
+MAX_SLOTS are rounded to that many parts.  Without given weights the rounded
+shares are the weights.  The j-th block of a source with
 share s of n slots is released at slot floor(j*n/s) and due by slot
 ceil((j+1)*n/s); each slot goes to the released block that is due first.  Such
 a schedule always meets its deadlines, so at no point of the stream is any
-source a full block away from its weight.
+source a full block away from its exact weight.
 
 Sources that weigh less than a slot or so of a cycle are rare.  They have no slots;
 their documents are spread evenly over the stream, one at a time, as often as
 their weight asks for but at least once.
 
-No document is left out.  The frequent source with the most documents for its weight is
+No document is left out, unless the caller sets a shorter length.  The frequent source with the most documents for its weight is
 used up once, and that sets the length of the stream; the others start again
 from their first document as often as their weight asks for.  ``epoch`` numbers
 these repeats.
@@ -24,6 +27,7 @@ buckets, so that no source, however large, passes through one task.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +37,7 @@ from salesyard.llm.stored import stored
 
 BLOCK = 64
 SLOTS = 1000
+MAX_SLOTS = 20_000
 BUCKET_ROWS = 10_000
 # Without given weights a source weighs its number of documents to this power: small ones gain a little.
 EVENNESS = 0.85
@@ -56,19 +61,30 @@ def _earliest_deadline_first(shares: Column, slots: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0).cast("long"), slots - 1), zero, slot, lambda s: s["order"])
 
 
-def schedule(sources: DataFrame, block: int = BLOCK, slots: int = SLOTS) -> DataFrame:
+def exact_slots(weights: list[float], limit: int = MAX_SLOTS) -> int:
+    """The length of a cycle in which every weight owns a whole number of slots, at least two; at most ``limit``."""
+    parts = [Fraction(w).limit_denominator(limit) for w in weights if w > 0]
+    # Weights such as 1/3 add up to one only nearly; a whole sum is meant then.
+    total = Fraction(sum(weights)).limit_denominator(limit)
+    return min(limit, 2 * math.lcm(*((p / total).denominator for p in parts)))
+
+
+def schedule(sources: DataFrame, block: int = BLOCK, slots: int = SLOTS, length: int | None = None,
+             rare_below: float | None = None) -> DataFrame:
     """The place of each source in the stream; ``sources`` has key, n (documents) and weight, one row per source.
 
     Returns key, n, share (slots of each cycle), ``at`` (which ones), ``slots``
     (length of a cycle), ``placed`` (documents of the source in the whole
     stream, repeats included) and ``frequent`` (those of all sources with
     slots).  Rare sources have the share 0.  Weights need not add up to one.
+    ``length`` is the least number of documents of sources with slots.  Sources
+    that weigh less than ``rare_below`` are rare, by default 1.5 slots.
     """
     everything, upto = Window.partitionBy(), Window.orderBy("key")  # one row per source
-    size = F.greatest(F.lit(slots), 4 * F.count("*").over(everything)).cast("long")
+    size = (slots * F.ceil(F.greatest(F.lit(1), 4 * F.count("*").over(everything) / slots))).cast("long")
     rows = sources.withColumn("slots", size)
     rows = rows.withColumn("w", F.col("weight") / F.sum("weight").over(everything))
-    is_rare = F.col("w") < 1.5 / F.col("slots")
+    is_rare = F.col("w") < (1.5 / F.col("slots") if rare_below is None else F.lit(rare_below))
     rare, rows = rows.where(is_rare), rows.where(~is_rare)
     rows = rows.withColumn("all_w", F.sum("w").over(everything)).withColumn("w", F.col("w") / F.col("all_w"))
     rows = rows.withColumn("end", F.round(F.sum("w").over(upto) * F.col("slots")).cast("long"))
@@ -79,7 +95,8 @@ def schedule(sources: DataFrame, block: int = BLOCK, slots: int = SLOTS) -> Data
         "slots", "all_w", "s.*", F.filter(F.transform("order", lambda x, t: F.when(x == F.col("i"), t)),
                                  lambda t: t.isNotNull()).alias("at"))
     last = F.ceil(F.col("n") / block) - 1
-    each = each.withColumn("end", F.max(_slot(last, "share", "at", "slots") + 1).over(everything))
+    in_full = F.max(_slot(last, F.element_at("at", (last % F.col("share") + 1).cast("int")), "share", "slots") + 1).over(everything)
+    each = each.withColumn("end", in_full if length is None else F.lit(-(-length // block)).cast("long"))
     rest = F.col("end") % F.col("slots")
     blocks = F.floor(F.col("end") / F.col("slots")) * F.col("share") + F.size(F.filter("at", lambda t: t < rest))
     each = stored(each.withColumn("placed", blocks * block).withColumn("frequent", F.col("end") * block))
@@ -91,21 +108,25 @@ def schedule(sources: DataFrame, block: int = BLOCK, slots: int = SLOTS) -> Data
     return each.select(names).unionByName(rare.select(names))
 
 
-def _slot(k: Column, share: str, at: str, slots: str) -> Column:
-    """The slot of a source's k-th block."""
-    return F.floor(k / F.col(share)) * F.col(slots) + F.element_at(at, (k % F.col(share) + 1).cast("int"))
+def _slot(k: Column, at: Column, share: str, slots: str) -> Column:
+    """The slot of a source's k-th block, which is at ``at`` within its cycle."""
+    return F.floor(k / F.col(share)) * F.col(slots) + at
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, block: int = BLOCK,
-                slots: int = SLOTS) -> DataFrame:
+                slots: int = SLOTS, length: int | None = None) -> DataFrame:
     """``docs`` in mixed order: all columns, ``position`` in the stream (from 0) and ``epoch``.
 
     ``docs`` needs doc_id and source.  ``weights`` maps sources to target
-    weights; documents of sources that it leaves out come once.  A NULL source is a source of its own.  A column named
-    position or epoch in ``docs`` is replaced.
+    weights; documents of sources that it leaves out come once.  ``slots`` is the length of a
+    cycle without given weights; what weighs less than 1.5 of as many parts is rare.  ``length`` sets the number of documents in the stream, which
+    then repeats or leaves out documents of every source as needed.
+
+    A NULL source is a source of its own.  Repeated rows count as documents of
+    their own.  A column named position or epoch in ``docs`` is replaced.
     """
-    docs = docs.drop("position", "epoch")
-    key, bucket, row, plan = (fresh_name(docs, x) for x in ("source", "bucket", "row", "plan"))
+    docs, rare_below = docs.drop("position", "epoch"), None
+    key, bucket, row, plan, turn = (fresh_name(docs, x) for x in ("source", "bucket", "row", "plan", "turn"))
     of = lambda source: F.coalesce(F.concat(F.lit("="), source), F.lit(""))
     buckets = max(1, -(-docs.count() // BUCKET_ROWS))
     keyed = docs.withColumn(key, of(F.col("source"))).withColumn(
@@ -116,28 +137,38 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         sources = sources.withColumn("weight", F.pow("n", F.lit(EVENNESS)))
     else:
         table = F.create_map(*[x for s, w in weights.items() for x in (F.lit("" if s is None else f"={s}"), F.lit(float(w)))])
-        sources = sources.withColumn("weight", F.coalesce(F.try_element_at(table, F.col("key")), F.lit(0.0)) + 1e-12)
+        known = sources.withColumn("weight", F.try_element_at(table, F.col("key")))
+        present = [x["weight"] for x in known.where("weight > 0").select("weight").collect()]  # no more than were given
+        rare_below = 1.5 / max(slots, 4 * len(present))
+        slots = exact_slots([w for w in present if w >= rare_below * sum(present)] or [1.0])
+        sources = known.withColumn("weight", F.coalesce("weight", F.lit(0.0)) + 1e-12)
     before = F.sum("rows").over(Window.partitionBy("key").orderBy("bucket")) - F.col("rows")
     placed_rare = F.when(F.col("share") == 0, F.col("placed")).otherwise(0)
-    planned = stored(schedule(sources, block, slots).withColumn(  # one row per source
+    planned = stored(schedule(sources, block, slots, length, rare_below).withColumn(  # one row per source
         "earlier", F.sum(placed_rare).over(Window.orderBy("key")) - placed_rare).withColumn(
         "rare", F.sum(placed_rare).over(Window.partitionBy())))
     places = stored(counts.withColumn("before", before).join(planned, "key").select(
         F.col("key").alias(key), F.col("bucket").alias(bucket),
-        F.struct("before", "n", "share", "at", "slots", "placed", "frequent", "earlier", "rare").alias(plan)))
+        F.struct("before", "n", "share", "slots", "placed", "frequent", "earlier", "rare").alias(plan)))
     order = Window.partitionBy(key, bucket).orderBy(F.xxhash64("doc_id"), "doc_id")
     numbered = keyed.withColumn(row, F.row_number().over(order)).join(places, [key, bucket])
     p = lambda f: f"{plan}.{f}"
     first = F.col(p("before")) + F.col(row) - 1
     repeats = F.floor((F.col(p("placed")) - 1 - first) / F.col(p("n")))
-    out = numbered.select(*docs.columns, plan, first.alias(row), F.explode(F.sequence(F.lit(0).cast("long"), repeats)).alias("epoch"))
+    out = numbered.where(repeats >= 0).select(*docs.columns, key, plan, first.alias(row), F.explode(F.sequence(F.lit(0).cast("long"), repeats)).alias("epoch"))
     at = F.col(row) + F.col("epoch") * F.col(p("n"))
-    slot = _slot(F.floor(at / block), p("share"), p("at"), p("slots"))
+    # One row for each slot of a cycle: their number does not depend on the documents.
+    cycle = planned.select(F.col("key").alias(key), F.posexplode("at").alias(turn, "at"))
+    cycle = cycle.select(key, turn, F.col("at").alias(f"{turn}_at"))
+    out = out.withColumn(turn, F.when(F.col(p("share")) > 0, F.floor(at / block) % F.col(p("share"))).otherwise(-1).cast("int"))
+    out = out.join(F.broadcast(cycle), [key, turn], "left")
+    slot = F.when(F.col(p("share")) > 0, _slot(F.floor(at / block), F.col(f"{turn}_at"), p("share"), p("slots")))
     rare = planned.agg(F.max("rare")).first()[0] or 0
     among_frequent = _after_rare((slot * block + at % block).cast("long"), F.col(p("frequent")), rare)
     among_rare = _place_of_rare(F.col(p("earlier")) + at, F.col(p("frequent")), rare)
     position = F.when(F.col(p("share")) == 0, among_rare).otherwise(among_frequent)
-    return out.select(*docs.columns, position.cast("long").alias("position"), "epoch")
+    out = out.select(*docs.columns, position.cast("long").alias("position"), "epoch")
+    return out if length is None else out.where(F.col("position") < length)
 
 
 def _place_of_rare(k: Column, frequent: Column, rare: int) -> Column:

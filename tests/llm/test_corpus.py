@@ -178,8 +178,20 @@ def test_mix_keeps_weights_at_every_block(spark):
     seen = dict.fromkeys(weights, 0)
     for i, r in enumerate(got, 1):
         seen[r.source] += 1
-        if i % 10 == 0:
-            assert all(abs(seen[s] - w * i) < 10 + 0.002 * i for s, w in weights.items())
+        assert all(abs(seen[s] - w * i) < 10 for s, w in weights.items())
+
+
+@pytest.mark.parametrize("weights", [{"a": 0.6667, "b": 0.3318, "c": 0.0015}, {"a": 1 / 3, "b": 1 / 3, "c": 1 / 3}])
+@pytest.mark.parametrize("length", [None, 700, 30_000])
+def test_mix_is_never_a_block_away_from_exact_weights(spark, weights, length):
+    docs = spark.createDataFrame([(i, "c" if i < 12 else "a" if i % 3 else "b") for i in range(3000)], "doc_id bigint, source string")
+    got = source_mix.mix_sources(docs, weights, block=1, length=length).orderBy("position").collect()
+    assert [r.position for r in got] == list(range(length or len(got)))
+    assert length or len({r.doc_id for r in got}) == 3000
+    seen = dict.fromkeys(weights, 0)
+    for i, r in enumerate(got, 1):
+        seen[r.source] += 1
+        assert all(abs(seen[s] - w * i) < 1 for s, w in weights.items())
 
 
 def test_mix_keeps_small_weights(spark):
