@@ -73,6 +73,19 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
+def test_dense_keys_compute_their_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    df = _people(spark, 1000).mapInPandas(counted, "a int, b string, c date, id int")
+    assert add_surrogate_key(df, ["id"], "k", rows_per_range=100).df.count() == 1000
+    assert computed.value == 1000
+
+
 def test_salted_join_equals_plain_join(spark):
     # One key holds a third of the fact rows; the dimension repeats one key.
     fact = spark.createDataFrame([(7 if i % 3 == 0 else i % 50, i) for i in range(3000)] + [(None, -1)],
