@@ -26,6 +26,7 @@ from salesyard.llm.hashing import windows, word_bounds, word_hashes
 from salesyard.llm.stored import stored
 
 WINDOW = 13
+_KEYS = "key bigint, doc_id bigint"
 _CLEANED = "doc_id bigint, n_words bigint, n_removed bigint, text string"
 
 
@@ -68,22 +69,24 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document doc_id, n_words, n_removed and the text that is left.
 
     The words left are joined by single spaces.  ``docs`` needs doc_id and
-    text; other columns are ignored.
+    text; other columns are ignored.  It is read three times, so store it first
+    if it takes long to compute.
     """
+    def key_rows(docs: pd.Series, keys: list[np.ndarray]) -> pd.DataFrame:
+        return pd.DataFrame({"key": np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64),
+                             "doc_id": np.repeat(docs.to_numpy(), [len(k) for k in keys])})
+
     def first_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            keys = [_distinct(halves(word_hashes(t), window)) for t in b["text"]]
-            yield pd.DataFrame({"key": np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64),
-                                "doc_id": np.repeat(b["doc_id"].to_numpy(), [len(k) for k in keys])})
+            yield key_rows(b["doc_id"], [_distinct(halves(word_hashes(t), window)) for t in b["text"]])
 
     def second_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
             for text, keys in zip(b["text"], b["keys"], strict=True):
                 words = word_hashes(text)
-                full = windows(words, window)[_among(halves(words, window), keys)] if keys is not None else words[:0]
-                out.append(np.unique(full).view(np.int64))
-            yield b[["doc_id", "text"]].assign(keys=out)
+                out.append(_distinct(windows(words, window)[_among(halves(words, window), keys)]))
+            yield key_rows(b["doc_id"], out)
 
     def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -102,15 +105,11 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "text"])
 
     texts = docs.select("doc_id", "text")
-    near = _per_document(_repeated_at(texts.mapInPandas(first_level, "key bigint, doc_id bigint")))
-    # Texts move once here; afterwards only those with candidates do.
-    level = stored(texts.join(near, "doc_id", "left")
-                   .mapInPandas(second_level, "doc_id bigint, text string, keys array<bigint>"))
-    open_ = level.where(F.size("keys") > 0).drop("keys")
-    found = _repeated_at(level.select(F.explode("keys").alias("key"), "doc_id")).where("doc_id > first")
-    rest = level.where(F.size("keys") == 0)
-    return (rest.union(open_.join(_per_document(found), "doc_id", "left").select("doc_id", "text", "keys"))
-            .mapInPandas(clean, _CLEANED))
+    near = _per_document(_repeated_at(texts.mapInPandas(first_level, _KEYS)))
+    # Only keys are stored between the levels; the texts are read again from where they came.
+    level = stored(texts.join(near, "doc_id").mapInPandas(second_level, _KEYS))
+    found = _per_document(_repeated_at(level).where("doc_id > first"))
+    return texts.join(found, "doc_id", "left").select("doc_id", "text", "keys").mapInPandas(clean, _CLEANED)
 
 
 def cleaned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

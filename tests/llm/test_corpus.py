@@ -251,6 +251,13 @@ def test_repeated_passages_match_brute_force(docs, rows):
         assert (got[doc].n_words, got[doc].n_removed) == (len(w), len(gone))
 
 
+def test_passage_search_stores_no_texts(docs, monkeypatch):
+    seen, stored = [], repeated_passages.stored
+    monkeypatch.setattr(repeated_passages, "stored", lambda df: seen.extend(df.columns) or stored(df))
+    repeated_passages.remove_repeated(docs)
+    assert "key" in seen and "text" not in seen
+
+
 def test_archives_round_trip(spark):
     long = "é\r\n\r\n<p>" * 9000
     pages = [(1, "http://a.example/x y", long), (2, None, long), (3, "u", None), (4, "u", "short"), (5, "u", "short"),
