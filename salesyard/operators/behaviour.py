@@ -96,15 +96,17 @@ def product_profit(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum(F.col("lines") - F.when(F.col("known"), F.col("whole_lines")).otherwise(0)).alias("uncosted_lines"))
 
 
-def products_bought_together(sales: DataFrame, products: DataFrame) -> DataFrame:
+def products_bought_together(sales: DataFrame, products: DataFrame, lines_per_task: int = 1_000_000) -> DataFrame:
     """Every pair of known products that share an order, with the lift over chance.
 
     ``sales`` and ``products`` are the silver tables.  Lines are dealt by order
-    number once; making them distinct and pairing them reuse that.
+    number once; making them distinct and pairing them reuse that.  A task gets
+    about ``lines_per_task`` lines, so its memory does not grow with the table.
     """
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, math.ceil(sales.count() / lines_per_task))
     lines = sales.select(F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("prd_key"))
     baskets = (drop_null_rows(lines, ["order_number"]).join(products.select("prd_key"), "prd_key", "left_semi")
-               .repartition("order_number").distinct())
+               .repartition(tasks, "order_number").distinct())
     side = lambda name: baskets.select("order_number", F.col("prd_key").alias(name))
     pairs = (side("product_a").join(side("product_b"), "order_number").where("product_a < product_b")
              .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -67,6 +68,17 @@ def test_pairs_count_each_order_once(spark):
     assert got == {("a", "b", 2, 3, 2, 2 * 4 / 6), ("a", "c", 1, 3, 2, 4 / 6), ("b", "c", 1, 2, 2, 1.0)}
 
 
+def test_pairs_are_found_in_more_tasks_when_there_are_more_lines(spark, capsys):
+    sales = spark.range(400).selectExpr("string(id div 4) sls_ord_num", "string(id % 4) sls_prd_key")
+    products = spark.range(4).selectExpr("string(id) prd_key")
+    few = behaviour.products_bought_together(sales, products)
+    many = behaviour.products_bought_together(sales, products, lines_per_task=10)
+    assert sorted(many.collect()) == sorted(few.collect()) and many.count() == 6
+    capsys.readouterr()
+    many.explain()
+    assert re.search(r"hashpartitioning\(order_number#\d+, 40\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
 def test_product_sales_equal_the_fact_without_customers(spark):
     day = D(2022, 1, 1)
     sales = spark.createDataFrame([(o, "P", c, day, day, day, 5, 1, 5) for o, c in
