@@ -152,6 +152,21 @@ def test_shuffled_lookup_lets_adaptive_execution_split_a_hot_key(spark, capsys):
                 spark.conf.set(k, v)
 
 
+def test_shuffled_lookup_of_a_known_dimension_does_not_sort_the_fact(spark, capsys):
+    fact = spark.createDataFrame([(1, 10), (1, 11), (2, 12), (9, 13), (None, 14)], "k long, v int")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "k long, name string")
+    got = lookup_left(fact, dim, "k", "k", dim_rows=4, broadcast_limit=0)
+    assert sorted((r["v"], r["name"]) for r in got.collect()) == [
+        (10, "a"), (11, "a"), (12, "b"), (12, "c"), (13, None), (14, None)]
+    capsys.readouterr()
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    # A dimension too large for the memory of its tasks is sorted, since a sort can spill.
+    lookup_left(fact, dim, "k", "k", dim_rows=10**12).explain()
+    assert "ShuffledHashJoin" not in capsys.readouterr().out
+
+
 def test_star_join_of_a_top_n_cuts_a_large_dimension_first(spark):
     from salesyard.operators.gold import star_join
     from salesyard.operators.keys import Keyed
