@@ -27,21 +27,21 @@ def order_days(fact: DataFrame) -> DataFrame:
     return drop_null_rows(fact, ["customer_key", "order_date"]).select("customer_key", "order_date").distinct()
 
 
-def customers_as_of(days: DataFrame, day: _dt.date) -> DataFrame:
-    """Every customer with an order before ``day``, with traits of the order history up to then."""
-    ago = F.date_diff(lit_date(day), F.col("order_date"))
-    traits = days.where(ago > 0).groupBy("customer_key").agg(
-        F.min(ago).alias("since_last"), F.max(ago).alias("since_first"), F.count("*").alias("days"),
-        F.count_if(ago <= 180).alias("days_180"), F.count_if(ago <= 365).alias("days_365"))
-    pace = F.col("days") * 180 / F.greatest(F.col("since_first"), F.lit(180))
-    return traits.withColumn("pace", pace).select("customer_key", *[F.log1p(t).alias(t) for t in _TRAITS])
-
+def customers_as_of(days: DataFrame, day: _dt.date, months: int = 0) -> DataFrame:
+    """Every customer with an order before ``day``, with traits of the order history up to then.
 
-def _with_outcome(days: DataFrame, day: _dt.date, months: int) -> DataFrame:
-    """The customers as of ``day``, and whether they ordered (``again``) in the ``months`` from it on."""
-    until = F.add_months(lit_date(day), months)
-    later = days.where((F.col("order_date") >= lit_date(day)) & (F.col("order_date") < until)).select("customer_key").distinct()
-    return customers_as_of(days, day).join(later.withColumn("again", F.lit(1.0)), "customer_key", "left").fillna(0.0, ["again"])
+    With ``months``, ``again`` is 1 for those who ordered in that many months from
+    ``day`` on, else 0.
+    """
+    ago, until = F.date_diff(lit_date(day), F.col("order_date")), F.add_months(lit_date(day), months)
+    earlier = F.when(ago > 0, ago)
+    later = [F.max(F.when(ago <= 0, 1.0).otherwise(0.0)).alias("again")] if months else []
+    traits = days.where(F.col("order_date") < until).groupBy("customer_key").agg(
+        F.min(earlier).alias("since_last"), F.max(earlier).alias("since_first"), F.count(earlier).alias("days"),
+        F.count_if(earlier <= 180).alias("days_180"), F.count_if(earlier <= 365).alias("days_365"), *later).where("days > 0")
+    pace = F.col("days") * 180 / F.greatest(F.col("since_first"), F.lit(180))
+    return traits.withColumn("pace", pace).select(
+        "customer_key", *[F.log1p(t).alias(t) for t in _TRAITS], *(["again"] if months else []))
 
 
 def _months_before(day: _dt.date, months: int) -> _dt.date:
@@ -55,14 +55,21 @@ def repeat_purchase_chance(days: DataFrame, as_of: _dt.date, months: int = MONTH
     ``days`` comes from :func:`order_days`; orders from ``as_of`` on are not used.
     Without any earlier customer to learn from, the chance is one half.
     """
-    past = days.where(F.col("order_date") < lit_date(as_of))
-    known, customers = _with_outcome(past, _months_before(as_of, months), months), customers_as_of(past, as_of)
-    if known.isEmpty():
-        return customers.select("customer_key", F.lit(0.5).alias("chance"))
+    return _with_chance(customers_as_of(days, as_of), days, as_of, months).select("customer_key", "chance")
+
+
+def _with_chance(customers: DataFrame, days: DataFrame, as_of: _dt.date, months: int) -> DataFrame:
+    """``customers`` as of ``as_of`` with their ``chance``, learned from the orders before that day."""
+    before = _months_before(as_of, months)
+    if days.where(F.col("order_date") < lit_date(before)).isEmpty():
+        return customers.withColumn("chance", F.lit(0.5))
+    known = customers_as_of(days.where(F.col("order_date") < lit_date(as_of)), before, months).persist()
     traits = VectorAssembler(inputCols=_TRAITS, outputCol="traits").transform(known)
+    # Training reads its rows several times; without the cache each time would shuffle all days again.
     model = LogisticRegression(featuresCol="traits", labelCol="again", regParam=1e-4).fit(traits)
+    known.unpersist()
     score = sum((F.col(t) * float(w) for t, w in zip(_TRAITS, model.coefficients, strict=True)), F.lit(float(model.intercept)))
-    return customers.select("customer_key", (1 / (1 + F.exp(-score))).alias("chance"))
+    return customers.withColumn("chance", 1 / (1 + F.exp(-score)))
 
 
 def measured_chance(days: DataFrame, as_of: _dt.date, months: int = MONTHS) -> DataFrame:
@@ -72,8 +79,8 @@ def measured_chance(days: DataFrame, as_of: _dt.date, months: int = MONTHS) -> D
     the tenth with the highest chance.
     """
     day = _months_before(as_of, months)
-    outcome = _with_outcome(days.where(F.col("order_date") < lit_date(as_of)), day, months).select("customer_key", "again")
-    held = repeat_purchase_chance(days, day, months).join(outcome, "customer_key")
+    customers = customers_as_of(days.where(F.col("order_date") < lit_date(as_of)), day, months)
+    held = _with_chance(customers, days, day, months)
     limit = held.agg(F.percentile_approx("chance", 0.9, 10_000).alias("limit"))
     return held.join(F.broadcast(limit)).agg(
         F.count("*").alias("customers"), F.avg("chance").alias("mean_chance"), F.avg("again").alias("ordered"),

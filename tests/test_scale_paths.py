@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from salesyard.operators import repeat
 from salesyard.operators.joins import hot_keys, lookup_left, salt_count
 from salesyard.operators.keys import add_surrogate_key
 from salesyard.operators.windows import latest_per_key
@@ -185,3 +186,17 @@ def test_broadcast_needs_both_a_row_and_a_byte_bound(spark):
     wide = spark.createDataFrame([], ", ".join(f"c{i} string" for i in range(40)))
     assert estimated_bytes(narrow, 2_000_000) <= BROADCAST_BYTE_LIMIT
     assert estimated_bytes(wide, 2_000_000) > BROADCAST_BYTE_LIMIT
+
+
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_traits_and_outcome_of_customers_take_one_shuffle(spark, capsys):
+    days = spark.createDataFrame([(1, dt.date(2022, 1, 5)), (1, dt.date(2022, 8, 1)), (2, dt.date(2022, 1, 5)),
+                                  (2, dt.date(2023, 8, 1)), (3, dt.date(2022, 8, 1))], "customer_key bigint, order_date date")
+    got = repeat.customers_as_of(days, dt.date(2022, 7, 1), 6)
+    assert _plan(got, capsys).count("Exchange hashpartitioning") == 1
+    assert {r["customer_key"]: r["again"] for r in got.collect()} == {1: 1.0, 2: 0.0}
