@@ -19,6 +19,7 @@ from salesyard.functions.expressions import (
 )
 from salesyard.operators.cleanse import drop_null_rows
 from salesyard.operators.gold import star_join
+from salesyard.operators.joins import dealt
 from salesyard.operators.keys import Keyed
 
 DEFAULT_AS_OF = _dt.date(2024, 1, 1)
@@ -35,29 +36,35 @@ PRODUCT_REPORT_COLUMNS = [
     "avg_monthly_revenue"]
 
 
-def _per_key(fact: DataFrame, key: str, counted: str, name: str, *measures: Column) -> DataFrame:
+def _per_key(fact: DataFrame, lines: int | None, key: str, counted: str, name: str, *measures: Column) -> DataFrame:
     """Dated sales per ``key``: the measures, distinct orders as total_orders, and distinct ``counted`` as ``name``.
 
     Two distinct counts in one aggregate would copy every line for each of them;
-    one at a time needs no copies.
+    one at a time needs no copies.  Each is dealt by what it counts, so that no task
+    holds more than its share of the ``lines``.
     """
     dated = drop_null_rows(fact, ["order_date"])
-    orders = dated.groupBy(key).agg(F.count_distinct("order_number").alias("total_orders"), *measures)
-    others = dated.groupBy(F.col(key).alias("_key")).agg(F.count_distinct(counted).alias(name))
+    lines = dated.count() if lines is None else lines
+    orders = dealt(dated, key, "order_number", rows=lines).groupBy(key).agg(
+        F.count_distinct("order_number").alias("total_orders"), *measures)
+    others = dealt(dated, key, counted, rows=lines).groupBy(key).agg(
+        F.count_distinct(counted).alias(name)).withColumnRenamed(key, "_key")
     return orders.join(others, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def customer_report(fact: DataFrame, customers: Keyed, as_of=DEFAULT_AS_OF,
-                    as_written: bool = False) -> DataFrame:
+                    as_written: bool = False, lines: int | None = None) -> DataFrame:
     """One row per customer key with a dated sale; unmatched facts form a NULL row.
 
+    ``lines`` is the number of order lines, if it is known.
+
     ``as_written`` reproduces the original column list, in which a missing
     comma emits the product count under the name ``lifespan`` and drops the
     real lifespan (segment and monthly spend still use the real one).
     """
     today = lit_date(as_of)
     per_key = _per_key(
-        fact, "customer_key", "product_key", "total_products",
+        fact, lines, "customer_key", "product_key", "total_products",
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.max("order_date").alias("last_order_date"),
@@ -88,11 +95,14 @@ def customer_report(fact: DataFrame, customers: Keyed, as_of=DEFAULT_AS_OF,
     return out.select(*CUSTOMER_REPORT_COLUMNS)
 
 
-def product_report(fact: DataFrame, products: Keyed, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One row per product key with a dated sale; unmatched facts form a NULL row."""
+def product_report(fact: DataFrame, products: Keyed, as_of=DEFAULT_AS_OF, lines: int | None = None) -> DataFrame:
+    """One row per product key with a dated sale; unmatched facts form a NULL row.
+
+    ``lines`` is the number of order lines, if it is known.
+    """
     today = lit_date(as_of)
     per_key = _per_key(
-        fact, "product_key", "customer_key", "total_customers",
+        fact, lines, "product_key", "customer_key", "total_customers",
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.max("order_date").alias("last_sale_date"),

@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salesyard.operators import repeat
+from salesyard.operators import repeat, reports
 from salesyard.operators.joins import hot_keys, lookup_left, salt_count
-from salesyard.operators.keys import add_surrogate_key
+from salesyard.operators.keys import Keyed, add_surrogate_key
 from salesyard.operators.windows import latest_per_key
 
 
@@ -188,12 +188,32 @@ def test_broadcast_needs_both_a_row_and_a_byte_bound(spark):
     assert estimated_bytes(wide, 2_000_000) > BROADCAST_BYTE_LIMIT
 
 
+def _lines(spark):
+    return spark.createDataFrame([
+        ("A", 1, 1, dt.date(2022, 1, 5), 10, 1, 10), ("A", 2, 1, dt.date(2022, 1, 4), 5, 2, 3), ("B", 1, 1, dt.date(2022, 1, 5), None, 1, 9),
+        ("C", 2, 2, dt.date(2022, 3, 1), 20, 1, 20), (None, 1, 2, dt.date(2022, 2, 1), 4, 1, 4), ("D", None, None, None, 1, 1, None)],
+        "order_number string, product_key bigint, customer_key bigint, order_date date, sales_amount int, quantity int, price int")
+
+
 def _plan(df, capsys) -> str:
     capsys.readouterr()
     df.explain()
     return capsys.readouterr().out
 
 
+def test_reports_count_distinct_values_in_as_many_tasks_as_the_lines_need(spark, capsys):
+    people = Keyed(spark.createDataFrame([(1, "n1", "a", "b", None), (2, "n2", "c", "d", None)],
+                                         "customer_key bigint, customer_number string, first_name string, last_name string, birthdate date"), 2)
+    goods = Keyed(spark.createDataFrame([(1, "p", "c", "s", 1), (2, "q", "c", "s", 1)],
+                                        "product_key bigint, product_name string, category string, subcategory string, cost int"), 2)
+    for report, dim, others, counts in ((reports.customer_report, people, "total_products", [(1, 2), (2, 2)]),
+                                        (reports.product_report, goods, "total_customers", [(2, 2), (2, 2)])):
+        got = report(_lines(spark), dim, lines=10_000_000)
+        assert _plan(got, capsys).count(", 20), REPARTITION_BY_NUM") == 2
+        assert sorted(tuple(r) for r in got.select("total_orders", others).collect()) == counts
+        assert sorted(map(str, got.collect())) == sorted(map(str, report(_lines(spark), dim).collect()))
+
+
 def test_traits_and_outcome_of_customers_take_one_shuffle(spark, capsys):
     days = spark.createDataFrame([(1, dt.date(2022, 1, 5)), (1, dt.date(2022, 8, 1)), (2, dt.date(2022, 1, 5)),
                                   (2, dt.date(2023, 8, 1)), (3, dt.date(2022, 8, 1))], "customer_key bigint, order_date date")
