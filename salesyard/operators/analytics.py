@@ -20,6 +20,7 @@ from salesyard.functions.expressions import (
 )
 from salesyard.operators.cleanse import drop_null_rows
 from salesyard.operators.gold import star_join
+from salesyard.operators.joins import dealt
 from salesyard.operators.keys import Keyed
 from salesyard.operators.windows import (
     compare_to_average, compare_to_previous, rank_top_n, running_average, running_total, share_of_total, top_n,
@@ -92,11 +93,20 @@ def sales_measure_columns() -> list[Column]:
             F.count("order_number").alias("order_lines")]
 
 
-def sales_measures(fact: DataFrame) -> DataFrame:
-    """Revenue, items, truncated mean price, lines, distinct orders and distinct buyers."""
-    return fact.agg(*sales_measure_columns(),
-                    F.count_distinct("order_number").alias("total_orders"),
-                    F.count_distinct("customer_key").alias("customers_placed_orders"))
+def _distinct_orders(fact: DataFrame, lines: int | None, name: str) -> DataFrame:
+    """The number of distinct orders as one row; each task looks at its share of the ``lines``."""
+    numbers = drop_null_rows(fact.select("order_number"), ["order_number"])
+    return dealt(numbers, "order_number", rows=lines).agg(F.count_distinct("order_number").alias(name))
+
+
+def sales_measures(fact: DataFrame, lines: int | None = None) -> DataFrame:
+    """Revenue, items, truncated mean price, lines, distinct orders and distinct buyers.
+
+    ``lines`` is the number of order lines, if it is known.
+    """
+    measures = fact.agg(*sales_measure_columns(), F.count_distinct("customer_key").alias("customers_placed_orders"))
+    row = combine_single_rows([measures, _distinct_orders(fact, lines, "total_orders")])
+    return row.select("total_sales", "items_sold", "avg_price", "order_lines", "total_orders", "customers_placed_orders")
 
 
 # Relative standard deviation of the HyperLogLog++ distinct counts: 8,192
@@ -129,16 +139,15 @@ KEY_MEASURES = ["Total Sales", "Items Sold", "Avg Sell Price", "Total Orders", "
                 "Total Customers", "Customers Placed Orders"]
 
 
-def key_measures(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The seven key measures as a name-value list."""
+def key_measures(fact: DataFrame, customers: DataFrame, products: DataFrame, lines: int | None = None) -> DataFrame:
+    """The seven key measures as a name-value list; ``lines`` is the number of order lines, if it is known."""
     f = fact.agg(F.sum("sales_amount").cast("long").alias("Total Sales"),
                  F.sum("quantity").cast("long").alias("Items Sold"),
                  int_avg("price").alias("Avg Sell Price"),
-                 F.count_distinct("order_number").alias("Total Orders"),
                  F.count_distinct("customer_key").alias("Customers Placed Orders"))
     p = products.agg(F.count_distinct("product_key").alias("Total Products"))
     c = customers.agg(F.count("customer_key").alias("Total Customers"))
-    row = combine_single_rows([f, p, c])
+    row = combine_single_rows([f, _distinct_orders(fact, lines, "Total Orders"), p, c])
     stacked = row.unpivot([], [F.col(f"`{m}`").cast("long").alias(m) for m in KEY_MEASURES],
                           "measures", "measure_value")
     return stacked
