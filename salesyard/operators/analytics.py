@@ -229,13 +229,14 @@ def ranked_products(fact: DataFrame, products: Keyed, n: int = 5) -> DataFrame:
     return rank_top_n(revenue_by_product_name(fact, products), _top_order(), n, "rank_products")
 
 
-def least_active_customers(fact: DataFrame, customers: Keyed, n: int = 3) -> DataFrame:
+def least_active_customers(fact: DataFrame, customers: Keyed, n: int = 3, lines: int | None = None) -> DataFrame:
     """The ``n`` customers with the fewest distinct orders among those with facts.
 
     Facts without a customer form one group that competes like any other;
-    ties go to the smaller key, NULL first.
+    ties go to the smaller key, NULL first.  ``lines`` is the number of order
+    lines, if it is known.
     """
-    per_key = fact.groupBy("customer_key").agg(F.count_distinct("order_number").alias("total_orders"))
+    per_key = dealt(fact, "customer_key", "order_number", rows=lines).groupBy("customer_key").agg(F.count_distinct("order_number").alias("total_orders"))
     best = top_n(per_key, [F.asc("total_orders"), F.asc_nulls_first("customer_key")], n)
     named = star_join(best, customers, "customer_key", ["first_name", "last_name"], left_rows=n)
     return named.select("customer_key", "first_name", "last_name", "total_orders") \

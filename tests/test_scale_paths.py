@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salesyard.operators import repeat, reports
+from salesyard.operators import analytics, repeat, reports
 from salesyard.operators.joins import hot_keys, lookup_left, salt_count
 from salesyard.operators.keys import Keyed, add_surrogate_key
 from salesyard.operators.windows import latest_per_key
@@ -214,6 +214,20 @@ def test_reports_count_distinct_values_in_as_many_tasks_as_the_lines_need(spark,
         assert sorted(map(str, got.collect())) == sorted(map(str, report(_lines(spark), dim).collect()))
 
 
+def test_measures_count_orders_in_as_many_tasks_as_the_lines_need(spark, capsys):
+    got = analytics.sales_measures(_lines(spark), 10_000_000)
+    assert ", 20), REPARTITION_BY_NUM" in _plan(got, capsys)
+    assert tuple(got.first()) == (40, 7, 9, 5, 4, 2)
+    people = Keyed(spark.createDataFrame([(1, "a", "b"), (2, "c", "d")], "customer_key bigint, first_name string, last_name string"), 2)
+    least = analytics.least_active_customers(_lines(spark), people, lines=10_000_000)
+    assert ", 20), REPARTITION_BY_NUM" in _plan(least, capsys)
+    assert [tuple(r) for r in least.collect()] == [(None, None, None, 1), (2, "c", "d", 1), (1, "a", "b", 2)]
+    goods = spark.createDataFrame([(1,), (2,)], "product_key bigint")
+    key = analytics.key_measures(_lines(spark), people.df, goods, 10_000_000)
+    assert ", 20), REPARTITION_BY_NUM" in _plan(key, capsys)
+    assert [r["measure_value"] for r in key.collect()] == [40, 7, 9, 4, 2, 2, 2]
+
+
 def test_traits_and_outcome_of_customers_take_one_shuffle(spark, capsys):
     days = spark.createDataFrame([(1, dt.date(2022, 1, 5)), (1, dt.date(2022, 8, 1)), (2, dt.date(2022, 1, 5)),
                                   (2, dt.date(2023, 8, 1)), (3, dt.date(2022, 8, 1))], "customer_key bigint, order_date date")
